@@ -81,7 +81,7 @@ class TrainingData:
         """The rows dealt into even, shuffled shards that depend on the seed and not on file layout."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         smallest, largest = ROWS_PER_SHARD
-        shards = max(math.ceil(n_rows / min(max(n_rows / cores, smallest), largest)), 2)
+        shards = max(math.ceil(n_rows / min(max(n_rows / cores, smallest), largest)), 1)
         drawn = rows.selectExpr("*", f"xxhash64({self.seed}, payment_id) AS _draw")
         return checkpoint(drawn.repartition(shards, "_draw").sortWithinPartitions("_draw").drop("_draw"))
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,25 @@ HOLDOUT_ONE_IN = 10
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Training ends ``patience`` trees after the lowest loss on a tenth of TRAIN, or on VALID.
+    """The loss is watched on a tenth of TRAIN (``stop_on`` 'holdout') or on VALID ('valid').
 
-    A patience of 1 is MLlib's own rule and needs one fit. MLlib cannot resume a fit, so a longer
-    patience refits with more trees. ``min_leaf_share`` of the total weight keeps deep trees from
-    fitting single frauds, in place of a penalty on leaf values.
+    MLlib stops at the first tree that does not lower it. Before ``trust_after`` trees that is more
+    often noise than a minimum, so training then goes on until ``patience`` trees have brought
+    nothing. MLlib cannot resume, so going on means fitting again.
+
+    ``min_leaf_share`` of the total weight keeps deep trees from fitting single frauds.
     """
 
     max_trees: int
     depth: int
     learning_rate: float
-    bins: int = 64
+    bins: int = 32
     min_leaf_share: float = 0.0
     subsample: float = 1.0
     balanced: bool = True
     stop_on: str = "holdout"
-    patience: int = 1
+    patience: int = 10
+    trust_after: int = 10
 
     def __post_init__(self) -> None:
         if self.stop_on not in ("holdout", "valid") or self.patience < 1:
@@ -69,12 +73,12 @@ class BoostedTrees(Model):
             return cls(grow(1))
         flagged = learning.selectExpr("*", "FALSE AS watched").union(watched.selectExpr("*", "TRUE"))
         trees = grow(settings.max_trees, flagged, validationIndicatorCol="watched", validationTol=0.0)
-        best = trees.getNumTrees
-        tried = best + 1
-        while tried < min(best + settings.patience, settings.max_trees):
-            tried = min(max(best + settings.patience, 2 * tried), settings.max_trees)
-            best = best_iteration(grow(tried).evaluateEachIteration(watched), settings.patience)
-        return cls(trees if best == trees.getNumTrees else grow(best))
+        best, tried = trees.getNumTrees, trees.getNumTrees + 1
+        while best < settings.trust_after and tried < min(best + settings.patience, settings.max_trees):
+            tried = min(best + settings.patience, settings.max_trees)
+            trees = grow(tried)
+            best = int(np.argmin(trees.evaluateEachIteration(watched))) + 1
+        return cls(_first_trees(trees, best))
 
     @property
     def n_trees(self) -> int:
@@ -101,15 +105,18 @@ class BoostedTrees(Model):
         return cls(GBTClassificationModel.read().session(spark).load(f"{folder}/trees"))
 
 
-def best_iteration(losses: list[float], patience: int) -> int:
-    """The number of trees at the lowest loss reached before patience runs out."""
-    best = 0
-    for index, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = index
-        elif index - best >= patience:
-            break
-    return best + 1
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model without its later trees. Only the Scala class has a constructor for this."""
+    if count == model.getNumTrees:
+        return model
+    gateway, whole = SparkSession.active().sparkContext._gateway, model._java_obj
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(gateway.jvm.double, count)
+    gateway.jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
+    gateway.jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, count)
+    shorter = ml.classification.GBTClassificationModel(whole.uid(), trees, weights, model.numFeatures)
+    return GBTClassificationModel(shorter).setFeaturesCol("_vector")
 
 
 def _learning_and_watched_rows(

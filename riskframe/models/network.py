@@ -31,8 +31,12 @@ _STATE = ("parameter", "momentum", "variance")
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Without a better VALID average precision, the learning rate is cut every ``plateau_epochs``
-    and training ends after ``patience`` epochs."""
+    """A network's shape and training.
+
+    While VALID average precision does not improve, the learning rate is cut every
+    ``plateau_epochs``, and after ``patience`` epochs training ends. Shards step side by side, so an
+    epoch has fewer steps than on one machine and the rate starts higher than is usual there.
+    """
 
     hidden_layers: tuple[int, ...]
     cross_layers: int = 0
@@ -40,7 +44,7 @@ class NetworkSettings:
     dropout: float = 0.0
     batch_size: int = 512
     max_epochs: int = 100
-    learning_rate: float = 1e-3
+    learning_rate: float = 4e-3
     weight_decay: float = 1e-5
     balanced: bool = True
     patience: int = 10

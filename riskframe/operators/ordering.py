@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.sql import literal, named
 from riskframe.sources.scratch import materialize
 
-ROWS_PER_RANGE = (10_000, 500_000)
+ROWS_PER_RANGE = (150_000, 500_000)
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
 
@@ -66,19 +66,23 @@ def running_sums(
     unless ``stored`` says that they already are a table.
     """
     rows = rows if stored else materialize(rows)
-    ranged = rows.selectExpr("*", f"{KeyRanges.of(rows, by, key).number} AS _range")
-
+    ranges = KeyRanges.of(rows, by, key)
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    range_sums = ranged.groupBy(*by, "_range").agg(*named(**{m: f"sum({m})" for m in measures}))
-    carried_in = range_sums.selectExpr(
-        *by,
-        "_range",
-        "TRUE AS _carried",
-        *(f"coalesce(sum({m}) OVER ({group} ORDER BY _range {earlier}), 0) AS {m}" for m in measures),
-        *(f"sum({m}) OVER ({group}) AS {m}_total" for m in measures),
-    )
 
+    def sums_in_group(order: str, suffix: str) -> list[str]:
+        window = f"{group} ORDER BY {order}"
+        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        before = [f"coalesce(sum({m}) OVER ({window} {earlier}), 0) AS {m}{suffix}" for m in measures]
+        return before + [f"sum({m}) OVER ({window} {whole}) AS {m}_total" for m in measures]
+
+    if by and ranges.count == 1:
+        # The rows were counted, and all groups together fit in one range.
+        return rows.selectExpr("*", *sums_in_group(key, "_before"))
+
+    ranged = rows.selectExpr("*", f"{ranges.number} AS _range")
+    range_sums = ranged.groupBy(*by, "_range").agg(*named(**{m: f"sum({m})" for m in measures}))
+    carried_in = range_sums.selectExpr(*by, "_range", "TRUE AS _carried", *sums_in_group("_range", ""))
     # Each range starts with one carried row, so the offsets need neither a join nor a broadcast.
     in_range = f"PARTITION BY {', '.join([*by, '_range'])} ORDER BY _carried NULLS LAST, {key}"
     return (

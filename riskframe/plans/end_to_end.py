@@ -10,7 +10,6 @@ from riskframe.plans.promotion import bundle_in_service, is_in_service, promote_
 from riskframe.plans.scoring import score_requests
 from riskframe.plans.workspace import Workspace
 from riskframe.sources.extracts import Extracts
-from riskframe.sources.storage import unique_name
 
 
 def extracts_to_decisions(
@@ -35,5 +34,4 @@ def extracts_to_decisions(
     run_id = experiment.finished_run(model_name) or experiment.run(model_name).run_id
     if not is_in_service(workspace, run_id, policy):
         promote_trained_run(workspace, dataset, policy, override=run_id)
-    folder = f"{workspace.root}/scored/{unique_name('batch')}"
-    return score_requests(requests, bundle_in_service(workspace), folder)
+    return score_requests(requests, bundle_in_service(workspace), workspace.new_folder("scored"))

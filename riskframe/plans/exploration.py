@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.concurrency import in_parallel
 from riskframe.config import DataContract, ExplorationSettings
-from riskframe.operators.profiling import association, distributions, drift, overview
+from riskframe.operators.profiling import association, distributions, drift, overview, rates
 from riskframe.operators.reshape import constant_table
 from riskframe.sources.storage import write_csv, write_table
 
@@ -39,3 +39,30 @@ def write_exploration_report(
     stored = write_table(table, f"{folder}/evidence")
     write_csv(stored, f"{folder}/decisions")
     return stored
+
+
+def write_chart_tables(
+    payments: DataFrame, contract: DataContract, settings: ExplorationSettings, folder: str
+) -> None:
+    """Write the small Parquet tables from which the exploration's charts are drawn."""
+    label, time, numeric = contract.target, contract.timestamp, settings.numeric
+    segments, deciles, support = settings.segments, settings.deciles, settings.min_support
+
+    def chart(name: str, operator: Callable[..., DataFrame], *args: object) -> None:
+        write_table(operator(payments, *args), f"{folder}/{name}")
+
+    charts = [
+        ("summary", overview.table_summary, contract),
+        ("cold_start", overview.cold_start, settings.entity, time, settings.recent_days),
+        ("histograms", distributions.histograms, numeric),
+        ("class_histograms", distributions.histograms_by_class, numeric, label),
+        ("densities", distributions.density_curves, numeric),
+        ("decile_rates", rates.rate_by_decile, deciles, label),
+        ("category_rates", rates.rate_by_category, segments, label),
+        ("markets", rates.largest_categories, settings.market, label, settings.top_markets, support),
+        ("interactions", rates.interaction_panel, segments, deciles, label, support),
+        ("calendar_rates", rates.calendar_rates, time, label),
+        ("daily_series", rates.daily_series, time, label),
+        ("rank_correlations", association.rank_correlations, numeric),
+    ]
+    in_parallel(payments.sparkSession, [partial(chart, *entry) for entry in charts])

@@ -11,7 +11,7 @@ from riskframe.config import DataContract
 from riskframe.errors import MissingArtifact
 from riskframe.sources.score_log import ScoreLog
 from riskframe.sources.scratch import scratch_folder
-from riskframe.sources.storage import find
+from riskframe.sources.storage import find, unique_name
 from riskframe.sources.tables import SCHEMAS
 
 
@@ -46,6 +46,10 @@ class Workspace:
         """The document that names the bundle in service."""
         return f"{self.root}/promoted/current.json"
 
+    def new_folder(self, area: str) -> str:
+        """An unused folder for one job's output, such as a batch of decisions."""
+        return f"{self.root}/{area}/{unique_name('job')}"
+
     def cache_folder(self, feature_version: str, cache_id: str) -> str:
         return f"{self.root}/features/{feature_version}/{cache_id}"
 

@@ -123,6 +123,14 @@ class StreamJob:
         self.start(name, aggregate, table.upsert, "update")
         return table
 
+    def wait(self) -> None:
+        """Block while all queries run. When one ends, stop the others and raise its failure."""
+        try:
+            while self.queries and not any(query.awaitTermination(1) for query in self.queries):
+                continue
+        finally:
+            self.stop()
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
