@@ -14,3 +14,7 @@ def equivalent_sql(name: str) -> str:
         return text
     parts = ",\n".join(f"{part} AS (\n{equivalent_sql(part)})" for part in uses.split(", "))
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"
+
+
+def has_equivalent(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()

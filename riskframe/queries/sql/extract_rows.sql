@@ -2,7 +2,8 @@
 WITH split AS (
     SELECT file_name, line_no, line_text,
            [CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+            IF line_text <> ''] AS fields
     FROM extract_lines
 ),
 headers AS (

@@ -101,8 +101,9 @@ class StreamJob:
         self, rows: DataFrame, key: str, time: str, **routes: Callable[[DataFrame], DataFrame]
     ) -> list[LandingTable]:
         """Keep one table of distinct rows per route, which picks that table's rows from a batch."""
+        no_rows = rows.sparkSession.createDataFrame([], rows.schema)
         tables = [
-            LandingTable(route(rows), f"{self.folder}/{name}", key, time) for name, route in routes.items()
+            LandingTable(route(no_rows), f"{self.folder}/{name}", key, time) for name, route in routes.items()
         ]
 
         def store(batch: DataFrame, batch_id: int) -> None:
