@@ -10,7 +10,8 @@ _OPENS_OBJECT = r"\A\s*\{"
 
 def non_finite_as_null(text: str) -> str:
     """JSON text with the bare NaN and Infinity that Python writes replaced by null."""
-    return f"regexp_replace({text}, {literal(_NEXT_NON_FINITE)}, '$1null')"
+    replaced = f"regexp_replace({text}, {literal(_NEXT_NON_FINITE)}, '$1null')"
+    return f"if(contains({text}, 'NaN') OR contains({text}, 'Infinity'), {replaced}, {text})"
 
 
 def parse_object(text: str) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import ratio
-from riskframe.functions.sql import literal, named
+from riskframe.functions.sql import array_of, literal, named
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import running_sums
 
@@ -78,9 +78,9 @@ def top_k_metrics(
     The score levels show where each cut falls. Only rows that tie at a cut are ranked one by one.
     """
     levels = score_levels(scores, by) if levels is None else levels
-    size = "greatest(bigint(rint(n_rows_total * k / 100)), 1)"
-    tops = f"transform({literal([*map(float, percents)])}, k -> struct(k AS k_percent, {size} AS n_top))"
-    cuts = levels.select(
+    sizes = {k: f"greatest(bigint(rint(n_rows_total * {k} / 100)), 1)" for k in map(literal, map(float, percents))}
+    holds_a_cut = " OR ".join(f"({size} > tp + fp - n_rows AND {size} <= tp + fp)" for size in sizes.values())
+    cuts = levels.where(holds_a_cut).select(
         *by,
         "y_score",
         *named(
@@ -88,9 +88,9 @@ def top_k_metrics(
             frauds_above="tp - n_frauds",
             all_rows="n_rows_total",
             all_frauds="n_frauds_total",
-            tops=f"filter({tops}, top -> top.n_top BETWEEN tp + fp - n_rows + 1 AND tp + fp)",
+            tops=array_of(f"struct({k} AS k_percent, {size} AS n_top)" for k, size in sizes.items()),
         ),
-    ).where("size(tops) > 0")
+    )
     level = [*by, "y_score"]
     tied = Lookup(cuts, level).join(scores.selectExpr(*level, "payment_id", "y_true", "1L AS one"))
     caught = "frauds_above + y_true_before + y_true"

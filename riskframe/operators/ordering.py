@@ -19,7 +19,7 @@ from riskframe.sources.scratch import materialize
 
 ROWS_PER_RANGE = (150_000, 500_000)
 MAX_RANGES = 50_000
-SAMPLES_PER_RANGE = 20
+SAMPLES_PER_RANGE = 40
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,12 @@ def running_sums(
     in_range = f"PARTITION BY {', '.join([*by, '_range'])} ORDER BY _carried NULLS LAST, {key}"
     return (
         ranged.unionByName(carried_in, allowMissingColumns=True)
+        .repartitionById(ranges.count, "_range")
         .selectExpr(
             *rows.columns,
             "_carried",
             *(f"sum({m}) OVER ({in_range} {earlier}) AS {m}_before" for m in measures),
-            *(f"first({m}_total) OVER ({in_range} {earlier}) AS {m}_total" for m in measures),
+            *(f"max({m}_total) OVER ({in_range} {earlier}) AS {m}_total" for m in measures),
         )
         .where("_carried IS NULL")
         .drop("_carried")

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` holds all distinct values in a single task. Here a sample brackets each
 wanted rank. One scan then counts the values between the brackets and keeps only those inside, so
-about a percent of the data is shuffled and ranked. The sample decides the cost, never the result.
+a few percent of the data is shuffled and ranked. The sample decides the cost, never the result.
 """
 
 import math
@@ -105,7 +105,7 @@ def _brackets(
     numbers: DataFrame, n_rows: int, sizes: dict[str, int], wanted: dict[str, list[int]]
 ) -> dict[str, list[float]]:
     """Per column, ascending cuts that alternately open and close a bracket."""
-    fraction = min(min(max(n_rows ** (2 / 3), SAMPLE_ROWS[0]), SAMPLE_ROWS[1]) / n_rows, 1.0)
+    fraction = min(min(max(n_rows**0.8, SAMPLE_ROWS[0]), SAMPLE_ROWS[1]) / n_rows, 1.0)
     shares: dict[str, list[float]] = {column: [] for column in wanted}
     for column, ranks in wanted.items():
         sampled = sizes[column] * fraction

@@ -22,8 +22,9 @@ def unpivot(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and entry of ``values``, which maps a name to an expression."""
-    entries = (f"struct({literal(key)} AS key, {sql} AS value)" for key, sql in values.items())
-    return rows.selectExpr(*keep, f"inline({array_of(entries)}) AS ({name}, {value})")
+    wide = rows.selectExpr(*keep, *(f"{sql} AS _entry_{i}" for i, sql in enumerate(values.values())))
+    kept = [quoted(column) for column in wide.columns[: -len(values)]]
+    return wide.unpivot(kept, named(**{key: f"_entry_{i}" for i, key in enumerate(values)}), name, value)
 
 
 def fill_gaps(

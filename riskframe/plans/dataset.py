@@ -12,7 +12,7 @@ from riskframe.concurrency import in_parallel
 from riskframe.config import DataContract
 from riskframe.errors import MissingArtifact, UnfitData
 from riskframe.functions.sql import named, quoted
-from riskframe.operators.contract import VIOLATION, WARNING, contract_findings, tally_rows
+from riskframe.operators.contract import VIOLATION, WARNING, contract_findings, distinct_rows, tally_rows
 from riskframe.operators.fingerprint import digest, fingerprint, row_hash
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.reshape import constant_table
@@ -84,7 +84,7 @@ def build_dataset(workspace: Workspace, extracts: Extracts, *, force: bool = Fal
     tally = materialize(tally_rows(extracts.fields(contract), contract))
     findings = materialize(contract_findings(tally, extracts.layouts, contract))
     refused = findings.where(f"severity = '{VIOLATION}'").select("file_name").distinct()
-    accepted = Lookup(refused, ["file_name"], stored=True).join(tally, "left_anti")
+    accepted = Lookup(refused, ["file_name"], stored=True).join(distinct_rows(tally), "left_anti")
     verdicts, split = in_parallel(
         spark, [lambda: _report(findings, folder), lambda: _usable_split(accepted, contract)]
     )

@@ -10,6 +10,7 @@ from riskframe.config import DataContract, ExplorationSettings, FeatureSet, Metr
 from riskframe.errors import UnfitData
 from riskframe.functions.sql import named, quoted
 from riskframe.operators.reshape import constant_table
+from riskframe.session import tune
 from riskframe.sources.scratch import scratch_folder
 from riskframe.sources.storage import write_csv, write_table
 
@@ -34,7 +35,7 @@ def returns(schema: str) -> Callable[[Query], Query]:
         @wraps(query)
         def run(spark: SparkSession, folder: str) -> DataFrame:
             try:
-                return query(spark, folder).select(named(**typed))
+                return query(tune(spark), folder).select(named(**typed))
             except UnfitData as reason:
                 log.warning("%s gives no rows: %s", query.__name__, reason)
                 return constant_table(spark, [], schema)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings the command line uses. The library accepts any session."""
+"""Session settings. Results are the same in any session; these only make them come sooner."""
 
 from collections.abc import Mapping
 
@@ -15,10 +15,22 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Wide tables make Spark generate methods that the JVM refuses to compile and runs two to five times
+# slower. With the JVM's own limit, Spark generates such a stage as many short methods instead.
+JIT_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``JIT_METHOD_LIMIT`` to a running session, unless its owner has set that option."""
+    option, value = JIT_METHOD_LIMIT
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, value)
+    return spark
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("riskframe").config(map={**DEFAULTS, **(conf or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return tune(builder.getOrCreate())
