@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 
 from riskframe.config import ExplorationSettings, FeatureSet, PromotionPolicy
 from riskframe.errors import RiskframeError
+from riskframe.operators.evaluation.alignment import require_parity
 from riskframe.operators.runs.histories import inspect_epochs
 from riskframe.operators.runs.importance import variable_importance
 from riskframe.operators.runs.selection import compare_latest_runs
+from riskframe.operators.splitting import VALID
 from riskframe.plans.dataset import Dataset, build_dataset, manifest_table
 from riskframe.plans.end_to_end import extracts_to_decisions
 from riskframe.plans.experiment import Experiment, Versions
 from riskframe.plans.exploration import write_chart_tables, write_exploration_report
 from riskframe.plans.feature_cache import build_feature_cache
-from riskframe.plans.promotion import bundle_in_service, promote_trained_run
+from riskframe.plans.promotion import bundle_in_service, folder_in_service, promote_trained_run
 from riskframe.plans.scoring import backtest, score_requests
 from riskframe.plans.workspace import Workspace
+from riskframe.serving.export import export_tree_tables
 from riskframe.session import build_session
 from riskframe.sources.extracts import Extracts
 from riskframe.sources.tables import read_table, spread, stream_table
@@ -145,8 +148,19 @@ def score(workspace: Workspace, args: Args) -> None:
 @_command("--data", "--policy-version")
 def replay(workspace: Workspace, args: Args) -> None:
     """Show what the bundle in service would have earned on labelled payments."""
-    payments, economics = read_table(workspace.spark, args.data, "payments"), _policy(workspace, args).economics
-    _show(backtest(payments, bundle_in_service(workspace), workspace.contract, economics).orderBy("payment_date"))
+    payments, bundle = read_table(workspace.spark, args.data, "payments"), bundle_in_service(workspace)
+    days = backtest(payments, bundle, workspace.contract, _policy(workspace, args).economics)
+    _show(days.orderBy("payment_date"))
+
+
+@_command()
+def export(workspace: Workspace, args: Args) -> None:
+    """Export the trees in service to portable tables, and check them on VALID."""
+    source, folder = folder_in_service(workspace), workspace.new_folder("exported")
+    tables = export_tree_tables(workspace.spark, source, folder)
+    served = bundle_in_service(workspace).decide(Dataset.load(workspace).split(VALID))
+    require_parity(tables.score(served, "exported"), "raw_score", "exported", "the export")
+    print(folder)
 
 
 @_command("--extracts", "--data", "--model", *_VERSIONS, "--policy-version", "--seed")
@@ -200,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description="Fraud screening on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS:
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--workspace", required=True, help="shared folder for all results")
         command.add_argument("--config", help="local folder with further settings versions")

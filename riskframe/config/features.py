@@ -74,7 +74,7 @@ class Feature:
         """Refuse a chain that would not turn a column of this type into numbers."""
         if (self.role == "datetime") != (column_type == "timestamp_ntz"):
             self._refuse("timestamps, and only they, take the role datetime")
-        is_text = column_type == "string"
+        is_text = column_type == "string" or self.role.startswith("categorical")
         for transform in self.transforms:
             if transform == "passthrough":
                 continue

@@ -65,5 +65,12 @@ def by_key(key: str, results: Mapping[object, str]) -> str:
 
 
 def named(**expressions: str) -> list[Column]:
-    """Expressions as named columns, for ``select``, ``groupBy`` and ``agg``."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+    """Expressions as named columns, for ``select``, ``groupBy`` and ``agg``.
+
+    A plain name is parsed with its expression, which saves calls to the JVM. Any other name may
+    come from the data and is kept away from the parser.
+    """
+    return [
+        F.expr(f"{sql} AS {quoted(name)}") if name.isidentifier() else F.expr(sql).alias(name)
+        for name, sql in expressions.items()
+    ]

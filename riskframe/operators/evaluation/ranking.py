@@ -78,7 +78,8 @@ def top_k_metrics(
     The score levels show where each cut falls. Only rows that tie at a cut are ranked one by one.
     """
     levels = score_levels(scores, by) if levels is None else levels
-    sizes = {k: f"greatest(bigint(rint(n_rows_total * {k} / 100)), 1)" for k in map(literal, map(float, percents))}
+    shares = [literal(float(percent)) for percent in percents]
+    sizes = {k: f"greatest(bigint(rint(n_rows_total * {k} / 100)), 1)" for k in shares}
     holds_a_cut = " OR ".join(f"({size} > tp + fp - n_rows AND {size} <= tp + fp)" for size in sizes.values())
     cuts = levels.where(holds_a_cut).select(
         *by,

@@ -97,4 +97,5 @@ def _counts(train: DataFrame, value: str, **more: str) -> DataFrame:
 
 
 def _encoder(table: DataFrame, code: str, step: Codes) -> Encoder:
-    return Encoder(step, Lookup(table.select("_category", *named(_code=code, _n_train="n_rows")), ["_category"]))
+    codes = table.select("_category", *named(_code=code, _n_train="n_rows"))
+    return Encoder(step, Lookup(codes, ["_category"]))

@@ -67,6 +67,8 @@ def _fit_feature(
     # The indicator fills with zero only where no median does the filling.
     idle = {"passthrough", "missing_indicator" if "median_imputer" in feature.transforms else None}
     chain = Chain(name, name)
+    if feature.role.startswith("categorical") and contract.column(name).is_number:
+        chain = chain.then(steps.NumberAsText())
     for transform in (t for t in feature.transforms if t not in idle):
         if transform in _FIXED_STEPS:
             step = _FIXED_STEPS[transform]

@@ -82,6 +82,15 @@ class Scale(Step):
         return (value - self.centre) / self.spread
 
 
+@dataclass(frozen=True)
+class NumberAsText(Step):
+    """Spell a number that serves as a category, alike for a table's 4 and a request's 4.0."""
+
+    def sql(self, value: str) -> str:
+        whole = f"try_cast({value} AS bigint)"
+        return f"if({value} = {whole}, string({whole}), string({value}))"
+
+
 @dataclass(frozen=True)
 class Token(Step):
     """Make a missing category a category of its own."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from riskframe.functions.sql import is_in, quoted
+from riskframe.functions.sql import is_in, named, quoted
 from riskframe.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -52,11 +52,12 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_key_test(self, rows: DataFrame, reducers: int) -> str:
-        """A test for the keys that would fill more than half of one reducer's fair share."""
+        """A test for the keys with over one reducer's fair share; they are fewer than the reducers."""
         key_hash = f"xxhash64({', '.join(map(quoted, self.keys))})"
-        hashes = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash")
-        (hot,) = hashes.freqItems(["key_hash"], max(0.5 / reducers, 1e-4)).first()
-        return is_in(key_hash, hot)
+        sample = rows.sample(PROBE_FRACTION, seed=0)
+        counts = materialize(sample.groupBy(named(key_hash=key_hash)).agg(*named(n="count(*)")))
+        (total,) = counts.selectExpr("coalesce(sum(n), 0)").first()
+        return is_in(key_hash, [row.key_hash for row in counts.where(f"n > {total // reducers}").collect()])
 
 
 def _field_size(field: StructField) -> str:

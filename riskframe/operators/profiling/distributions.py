@@ -21,7 +21,7 @@ CELLS_PER_BANDWIDTH = 32
 # Beyond nine bandwidths the kernel is below 1e-17 of its peak.
 KERNEL_REACH = 9
 
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 
 
 def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

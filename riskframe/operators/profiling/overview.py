@@ -9,8 +9,8 @@ from riskframe.functions.numeric import ratio
 from riskframe.functions.sql import literal, named, quoted
 from riskframe.operators.reshape import for_every_column, unpivot
 
-# 2^15 registers give a distinct count a standard error of about 0.6%.
-SKETCH_BITS = 15
+# 2^14 registers give a distinct count a standard error of about 0.8%.
+SKETCH_BITS = 14
 
 
 def class_counts(rows: DataFrame, label: str) -> tuple[int, int]:

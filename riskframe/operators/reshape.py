@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sql import array_of, literal, named, quoted, typed_literal
+from riskframe.functions.sql import literal, named, quoted, typed_literal
 
 
 def constant_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:

@@ -35,11 +35,15 @@ def best_epochs(histories: DataFrame) -> DataFrame:
     )
 
 
-def rank_runs(runs: DataFrame, histories: DataFrame) -> DataFrame:
-    """All runs that have metadata and a usable history, numbered from the best."""
+def rank_runs(runs: DataFrame, histories: DataFrame, override: str | None = None) -> DataFrame:
+    """All runs that have metadata and a usable history, numbered from the best.
+
+    ``is_winner`` marks the first, or the run that ``override`` names.
+    """
     scored = _usable(runs.select("run_id", "model", *VERSIONS), histories)
     ranked = number_rows(scored, [], ["-valid_average_precision", "run_id"], "place")
-    return ranked.selectExpr("*", "place = 1 AS is_winner")
+    winning_place = 1 if override is None else pick_winner(ranked, override).place
+    return ranked.selectExpr("*", f"place = {winning_place} AS is_winner")
 
 
 def compare_latest_runs(runs: DataFrame, histories: DataFrame, **versions: str) -> DataFrame:

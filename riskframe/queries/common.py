@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from riskframe.sources.storage import write_csv, write_table
 
 log = logging.getLogger(__name__)
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[Concatenate[SparkSession, str, ...], DataFrame]
 
 CONTRACT = DataContract.load()
 FEATURES = FeatureSet.load()
@@ -33,9 +34,9 @@ def returns(schema: str) -> Callable[[Query], Query]:
 
     def declare(query: Query) -> Query:
         @wraps(query)
-        def run(spark: SparkSession, folder: str) -> DataFrame:
+        def run(spark: SparkSession, folder: str, **options: object) -> DataFrame:
             try:
-                return query(tune(spark), folder).select(named(**typed))
+                return query(tune(spark), folder, **options).select(named(**typed))
             except UnfitData as reason:
                 log.warning("%s gives no rows: %s", query.__name__, reason)
                 return constant_table(spark, [], schema)

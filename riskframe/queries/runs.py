@@ -21,9 +21,9 @@ TOP_FEATURES = 20
 @returns("""run_id string, model string, model_version string, hyperparameters_version string,
     feature_version string, best_epoch string, valid_average_precision double, valid_roc_auc double,
     valid_brier double, place bigint, is_winner boolean""")
-def winner_selection(spark: SparkSession, folder: str) -> DataFrame:
+def winner_selection(spark: SparkSession, folder: str, override: str | None = None) -> DataFrame:
     """The whole catalog of runs ranked by validation average precision at their best epoch."""
-    return rank_runs(read_table(spark, folder, "runs"), _histories(spark, folder))
+    return rank_runs(read_table(spark, folder, "runs"), _histories(spark, folder), override)
 
 
 @returns("""model string, run_id string, created_at timestamp_ntz, best_epoch string,

@@ -12,14 +12,16 @@ from riskframe.serving.requests import RequestContract
 from riskframe.sources.scratch import scratch_folder
 from riskframe.sources.tables import read_table, spread
 
-_DECISION = "request_id bigint, raw_score double, fraud_probability double, threshold double, decision boolean"
+_DECISION = """request_id bigint, raw_score double, fraud_probability double, threshold double,
+    decision boolean"""
 
 
 @returns("request_id bigint, accepted boolean, reason string, column_name string")
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each request keeps the serving contract, and if not, its first failure."""
     rules, output = RequestContract.of(CONTRACT, FEATURES), scratch_folder(spark, "requests")
-    return sort_requests(_requests(spark, folder), rules, output).selectExpr("*", "reason IS NULL AS accepted")
+    checked = sort_requests(_requests(spark, folder), rules, output)
+    return checked.selectExpr("*", "reason IS NULL AS accepted")
 
 
 @returns("request_id bigint, feature string, feature_value double")

@@ -14,7 +14,8 @@ _VALID = "split = 'valid'"
 _RATES = "precision_rate double, recall double, fpr double, f1 double"
 
 
-@returns(f"run_id string, epoch string, threshold double, tp bigint, fp bigint, tn bigint, fn bigint, {_RATES}")
+@returns(f"""run_id string, epoch string, threshold double, tp bigint, fp bigint, tn bigint, fn bigint,
+    {_RATES}""")
 def threshold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Validation confusion and rates at the thresholds 0.01 to 0.99, also stored as CSV."""
     return stored(_grid(spark, folder), "threshold-table", also_csv=True)

@@ -182,9 +182,10 @@ def run_tables() -> dict[str, list[dict]]:
     runs = [run("rich", "voting"), run("net", "mlp"), run("net-tied", "mlp"), run("old", "trees", 5)]
     runs += [run(name, "trees") for name in ("cut", "tail", "empty", "array", "quoted", "undocumented")]
     features = ["b_0", "b_1", "b", "g__XA", "g____other__", "x_1_2", "_3", *ODD_TEXT, *"qrstuvwxyz"]
+    kinds = [("a", "coefficient", 0.1, 0.5), ("b", "native", 0.3, 0), ("c", "native", 0.0, 0)]
     weights = [
         {"run_id": run_id, "feature": name, "weight_kind": kind, "weight": scale * ((i % 5) - shift)}
-        for run_id, kind, scale, shift in [("a", "coefficient", 0.1, 0.5), ("b", "native", 0.3, 0), ("c", "native", 0.0, 0)]
+        for run_id, kind, scale, shift in kinds
         for i, name in enumerate(features)
     ]
     return {

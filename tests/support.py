@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import lookup, ordering
 from riskframe.queries.equivalents import equivalent_sql
+from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -41,7 +42,9 @@ def frame(spark: SparkSession, **columns) -> DataFrame:
     """A DataFrame from lists or arrays; a single string fills its whole column."""
     size = max(len(values) for values in columns.values() if not isinstance(values, str))
     filled = {name: [x] * size if isinstance(x, str) else x for name, x in columns.items()}
-    return spark.createDataFrame(pa.table(filled))
+    rows = spark.createDataFrame(pa.table(filled))
+    # Rows inside the query plan would be copied to the tasks of every job.
+    return materialize(rows) if size > 10_000 else rows
 
 
 def records(rows: DataFrame) -> list[dict]:

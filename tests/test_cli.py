@@ -31,7 +31,8 @@ def command(root: Path, *arguments: str) -> int:
 
 def test_the_chain_decides_every_accepted_request_with_the_stored_bundle(spark, root, awkward_folder):
     decisions = pd.read_parquet(next(root.glob("work/scored/*/decisions")))
-    accepted = [row["request_id"] for row in sql_records("request_validation", awkward_folder) if row["accepted"]]
+    verdicts = sql_records("request_validation", awkward_folder)
+    accepted = [row["request_id"] for row in verdicts if row["accepted"]]
     assert sorted(decisions["request_id"]) == sorted(accepted)
 
     curve = json.loads(next(root.glob("work/promoted/gradient*/*/calibrator.json")).read_text())
@@ -46,7 +47,7 @@ def test_the_chain_decides_every_accepted_request_with_the_stored_bundle(spark,
 
 def test_a_second_call_only_scores(root, awkward_folder):
     def finished_work():
-        return {path for area in ("dataset", "features", "runs", "promoted") for path in root.glob(f"work/{area}/**/*")}
+        return {path for path in root.glob("work/**/*") if "scored" not in path.parts}
 
     before = finished_work()
     assert command(root, "run-all", "--extracts", f"{root}/raw", "--data", awkward_folder) == 0
@@ -60,6 +61,7 @@ def test_a_second_call_only_scores(root, awkward_folder):
         ("freeze --extracts {root}/raw", "unchanged"),
         ("features", "reused"),
         ("explore", "investigate"),
+        ("export", "exported"),
         ("train --model logistic_regression", "logistic_regression-v1-v1-v1-seed42"),
         ("benchmark --models dummy", "|ok"),
         ("compare", "gradient_boosting"),

@@ -88,7 +88,8 @@ def test_stored_runs_feed_the_catalog_operators(experiment, ranking):
 def test_an_override_must_exist_and_is_noted_if_not_the_best(spark, awkward_folder, caplog):
     ranked = winner_selection(spark, awkward_folder)
     with caplog.at_level(logging.WARNING):
-        assert pick_winner(ranked, "old").run_id == "old"
+        overridden = winner_selection(spark, awkward_folder, override="old")
+    assert [row.run_id for row in overridden.where("is_winner").collect()] == ["old"]
     assert "the best is net-tied" in caplog.text
     with pytest.raises(MissingArtifact):
         pick_winner(ranked, "cut")

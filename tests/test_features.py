@@ -61,6 +61,8 @@ def test_any_permitted_chain_fits_step_by_step_and_survives_storage(spark, tmp_p
     unseen = payments_frame(spark, [payment(1, 0, a=9, g="new", p="?")])
     new = fitted.transform(unseen, []).selectExpr("a", "g", "p", f"size({fitted.vector})").first()
     assert tuple(new) == ([0, 0, 0, 0], 0, -1, len(fitted.names))
+    as_in_a_request = unseen.selectExpr("* EXCEPT (a)", "2D AS a")
+    assert fitted.transform(as_in_a_request, []).first().a == [0, 1, 0, 0]
 
 
 def test_one_hot_refuses_an_unbounded_number_of_levels(spark):

@@ -75,7 +75,8 @@ def test_estimated_ranking_metrics_keep_their_bounds_wherever_scores_crowd(spark
         "near_one": 1 - (1 - scores) * 1e-9,
         "in_one_bin": 0.5 + scores * 1e-9,
     }
-    log = log_of(spark, np.tile(labels, 5), np.concatenate(list(shapes.values())), np.repeat(list(shapes), 40_000))
+    runs = np.repeat(list(shapes), len(labels))
+    log = log_of(spark, np.tile(labels, len(shapes)), np.concatenate(list(shapes.values())), runs)
     exact = {row.run_id: row for row in ranking_metrics(log, RUN).collect()}
     estimates = approx_ranking_metrics(log, RUN).collect()
     assert len(estimates) == len(shapes)

@@ -28,7 +28,7 @@ RECIPES = Recipes(
         "logistic_regression": {},
         "gradient_boosting": {"max_trees": 6, "depth": 3, "learning_rate": 0.2},
         "mlp": {"hidden_layers": [16, 8], "batch_size": 64, "max_epochs": 12, "patience": 3, "dropout": 0.1},
-        "dcnv2": {"hidden_layers": [8], "cross_layers": 2, "cross_rank": 3, "batch_size": 64, "max_epochs": 8},
+        "dcnv2": {"hidden_layers": [8], "cross_layers": 2, "batch_size": 64, "max_epochs": 8},
         "voting_ensemble": {"members": ["logistic_regression", "gradient_boosting"]},
         "stacking_ensemble": {"members": ["logistic_regression", "gradient_boosting"], "folds": 2},
     },
@@ -107,7 +107,8 @@ def test_votes_weigh_by_validation_precision(data, fitted):
 
 
 def test_stacking_combines_predictions_for_unseen_rows(data):
-    recipes = Recipes("v1", RECIPES.hyperparameters | {"stacking_ensemble": {"members": ["logistic_regression"]}})
+    linear_only = {"stacking_ensemble": {"members": ["logistic_regression"]}}
+    recipes = Recipes("v1", RECIPES.hyperparameters | linear_only)
     combiner = Trainer(data, recipes).fit("stacking_ensemble").combiner
     rows = stratified_folds(data.train, 5, data.seed).toPandas()
     assert (np.ptp(pd.crosstab(rows["fold"], rows["y_true"]).to_numpy(), axis=0) <= 1).all()

@@ -17,7 +17,8 @@ def folder(request, data_root, awkward_folder):
 
 def test_density_curves_stay_close_to_the_exact_kernel_sum(spark, folder):
     exact = pd.DataFrame(sql_records("exact_density_curves", folder))
-    both = exploration.density_curves(spark, folder).toPandas().merge(exact, "outer", ["column_name", "point_no"])
+    pooled = exploration.density_curves(spark, folder).toPandas()
+    both = pooled.merge(exact, "outer", ["column_name", "point_no"])
     peak = both.groupby("column_name")["density_y"].transform("max")
     np.testing.assert_allclose(both["x_x"], both["x_y"], atol=1e-9)
     assert ((both["density_x"] - both["density_y"]).abs() <= 0.001 * both["density_y"] + 1e-5 * peak).all()
@@ -25,7 +26,7 @@ def test_density_curves_stay_close_to_the_exact_kernel_sum(spark, folder):
 
 def test_sketched_cardinality_is_within_three_percent(spark, folder):
     exact = {row["column_name"]: row["n_distinct"] for row in sql_records("cardinality_profile", folder)}
-    estimates = {row.column_name: row.n_distinct for row in exploration.approx_cardinality(spark, folder).collect()}
+    estimates = dict(exploration.approx_cardinality(spark, folder)["column_name", "n_distinct"].collect())
     assert estimates == pytest.approx(exact, rel=0.03, abs=1)
 
 

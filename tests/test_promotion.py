@@ -27,7 +27,8 @@ def catalog(folder, edit=lambda row: row):
     """Three runs. The best logged no test scores, so 'trees' should win."""
     scores = score_rows("best", "final", "valid", SPLITS["valid"], score)
     for split, keys in SPLITS.items():
-        scores += score_rows("trees", "final", split, keys, score) + score_rows("net", "2", split, keys, score)
+        scores += score_rows("trees", "final", split, keys, score)
+        scores += score_rows("net", "2", split, keys, score)
     documents = {"best": {"final": 0.9}, "trees": {"final": 0.8}, "net": {1: 0.1, 2: 0.7}}
     return write_tables(
         folder,
@@ -41,7 +42,8 @@ def catalog(folder, edit=lambda row: row):
 def promote(workspace, folder, policy=POLICY, **options):
     spark = workspace.spark
     tables = (read_table(spark, folder, name) for name in ("run_scores", "payments"))
-    return promote_logged_run(workspace, winner_selection(spark, folder), *tables, FEATURES, policy, **options)
+    ranking = winner_selection(spark, folder)
+    return promote_logged_run(workspace, ranking, *tables, FEATURES, policy, **options)
 
 
 def test_the_figures_equal_a_row_by_row_promotion(spark, tmp_path):
@@ -80,7 +82,8 @@ def test_test_is_evaluated_again_only_if_forced_or_the_threshold_moves(workspace
     assert forced.threshold == pytest.approx(first.threshold, 1e-12)
     assert (forced.test_reused, forced.metrics["test"]["roc_auc"]) == (False, 0.5)
 
-    moved = promote(workspace, other_test, replace(POLICY, threshold_policy="cost_based", calibration="isotonic"))
+    other_policy = replace(POLICY, threshold_policy="cost_based", calibration="isotonic")
+    moved = promote(workspace, other_test, other_policy)
     assert not moved.test_reused
     assert json.loads(Path(moved.folder, "threshold.json").read_text())["calibration"] == "isotonic"
 

@@ -60,7 +60,8 @@ def test_payment_streams_survive_crashes_and_late_repeats(spark, awkward_folder,
     def catch_up():
         job = StreamJob(str(tmp_path / "out"))
         landed = ingest_payments(job, feed.stream(), CONTRACT)
-        return landed, track_daily_rates(job, landed, CONTRACT), track_market_rates(job, landed, CONTRACT, "g", 50)
+        daily = track_daily_rates(job, landed, CONTRACT)
+        return landed, daily, track_market_rates(job, landed, CONTRACT, "g", 50)
 
     feed.send()
     catch_up()
