@@ -72,7 +72,7 @@ class LogisticModel(Model):
             regParam=1 / (settings.inverse_penalty * balance.n_rows),
             standardization=False,
             maxIter=settings.max_iterations,
-            tol=1e-12,
+            tol=1e-10,
         ).fit(rows)
         return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 

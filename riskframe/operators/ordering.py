@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.sql import literal, named
 from riskframe.sources.scratch import materialize
 
-ROWS_PER_RANGE = (150_000, 500_000)
+ROWS_PER_RANGE = (50_000, 500_000)
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 40
 
