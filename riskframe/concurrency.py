@@ -1,5 +1,6 @@
-"""Submit independent Spark jobs side by side, so that short stages do not leave cores idle."""
+"""Keep the cluster busy: size stages to it, and submit independent jobs side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +13,12 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 8
 
 
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """One task per core, unless that would give each too few rows to be worth it or too many."""
+    share = n_rows / spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / min(max(math.ceil(share), fewest_rows), most_rows)), 1)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run the jobs in threads that keep the caller's job group; return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -1,6 +1,5 @@
 """What every model is trained on, and what every fitted model can do."""
 
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,14 +7,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.concurrency import task_count
 from riskframe.errors import UnfitData
 from riskframe.functions.sql import literal
 from riskframe.operators.profiling.overview import class_counts
 from riskframe.operators.runs.histories import FINAL_EPOCH
 from riskframe.sources.scratch import checkpoint
 
-ROWS_PER_SHARD = (20_000, 500_000)
-
 
 @dataclass(frozen=True)
 class ClassBalance:
@@ -77,11 +75,9 @@ class TrainingData:
         train = self.train.selectExpr("payment_id", "y_true", "features", "'train' AS split")
         return train.union(self.valid.selectExpr(*train.columns[:-1], "'valid' AS split"))
 
-    def sharded(self, rows: DataFrame, n_rows: int) -> DataFrame:
+    def sharded(self, rows: DataFrame, n_rows: int, rows_per_shard: tuple[int, int]) -> DataFrame:
         """The rows dealt into even, shuffled shards that depend on the seed and not on file layout."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        smallest, largest = ROWS_PER_SHARD
-        shards = max(math.ceil(n_rows / min(max(n_rows / cores, smallest), largest)), 1)
+        shards = task_count(rows.sparkSession, n_rows, *rows_per_shard)
         drawn = rows.selectExpr("*", f"xxhash64({self.seed}, payment_id) AS _draw")
         return checkpoint(drawn.repartition(shards, "_draw").sortWithinPartitions("_draw").drop("_draw"))
 

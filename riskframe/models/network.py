@@ -23,6 +23,7 @@ from riskframe.models.layers import Architecture
 from riskframe.operators.evaluation.ranking import ranking_metrics
 from riskframe.operators.features.numeric import fit_standard_scales
 
+ROWS_PER_SHARD = (20_000, 500_000)
 MOMENTUM_DECAY, VARIANCE_DECAY = 0.9, 0.999
 MAX_GRADIENT_NORM = 10.0
 
@@ -130,7 +131,8 @@ class _Descent:
             settings.cross_rank,
         )
         weight = balance.balanced_weight() if settings.balanced else "1D"
-        self.shards = data.sharded(data.train.selectExpr("*", f"{weight} AS weight"), balance.n_rows)
+        weighted = data.train.selectExpr("*", f"{weight} AS weight")
+        self.shards = data.sharded(weighted, balance.n_rows, ROWS_PER_SHARD)
         initial = self.architecture.initial_parameters(data.seed)
         self.state = np.stack([initial, np.zeros_like(initial), np.zeros_like(initial)])
         self.settings, self.seed, self.epoch, self.steps = settings, data.seed, 0, 0

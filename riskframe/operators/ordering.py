@@ -7,13 +7,13 @@ ranking metrics, profit curves, exact quantiles, rank correlations and ordinal c
 """
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 
+from riskframe.concurrency import task_count
 from riskframe.functions.sql import literal, named
 from riskframe.sources.scratch import materialize
 
@@ -37,10 +37,8 @@ class KeyRanges:
     def of(cls, rows: DataFrame, by: Sequence[str], key: str) -> Self:
         """Cut stored rows that are unique in ``by`` and ``key``; all groups share the cuts."""
         n_rows = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        smallest, largest = ROWS_PER_RANGE
-        wanted = min(math.ceil(n_rows / min(max(n_rows / cores, smallest), largest)), MAX_RANGES)
-        if wanted <= 1:
+        wanted = min(task_count(rows.sparkSession, n_rows, *ROWS_PER_RANGE), MAX_RANGES)
+        if wanted == 1:
             return cls(1, "0")
         stride = max(n_rows // (wanted * SAMPLES_PER_RANGE), 1)
         sample = rows.where(f"pmod(xxhash64({', '.join([*by, key])}), {stride}) = 0")

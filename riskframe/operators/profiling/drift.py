@@ -15,8 +15,8 @@ BAND_EDGES, BANDS = (0.1, 0.25), ("stable", "moderate", "severe")
 
 def population_stability(rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
     """The population stability index over the deciles of the rows before the median time."""
-    epoch = "TIMESTAMP_NTZ '1970-01-01'"
-    timed = rows.selectExpr("*", f"double(timestampdiff(MICROSECOND, {epoch}, {quoted(time)})) AS _at")
+    microseconds = f"({quoted(time)} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND"
+    timed = rows.selectExpr("*", f"double({microseconds}) AS _at")
     times = sorted_columns(timed, ["_at"], [0.5])["_at"]
     # No time lies strictly between the median's two neighbours, so the upper one cuts alike.
     early = f"_at < {literal(times.neighbours(0.5)[1] if times.n_values else None)}"

@@ -9,7 +9,6 @@ import pytest
 
 from riskframe.concurrency import in_parallel
 from riskframe.errors import UnfitData
-from riskframe.models import base
 from riskframe.models.base import TrainingData
 from riskframe.models.boosting import BoostedTrees, BoostingSettings
 from riskframe.models.ensembles import stratified_folds
@@ -126,7 +125,7 @@ def balanced(labels):
 
 
 def test_sharded_training_keeps_its_best_epoch_and_stops_after_the_patience(data, monkeypatch):
-    monkeypatch.setattr(base, "ROWS_PER_SHARD", (500, 500))
+    monkeypatch.setattr("riskframe.models.network.ROWS_PER_SHARD", (500, 500))
     settings = NetworkSettings((16,), batch_size=32, learning_rate=0.1, patience=4, plateau_epochs=2)
     network = Network.fit(data, settings)
     scores = network.score_epochs(data.valid).toPandas().astype({"epoch": int}).groupby("epoch")
