@@ -19,7 +19,13 @@ from riskframe.plans.end_to_end import extracts_to_decisions
 from riskframe.plans.experiment import Experiment, Versions
 from riskframe.plans.exploration import write_chart_tables, write_exploration_report
 from riskframe.plans.feature_cache import build_feature_cache
-from riskframe.plans.promotion import bundle_in_service, folder_in_service, promote_trained_run
+from riskframe.plans.promotion import (
+    bundle_in_service,
+    folder_in_service,
+    promote_logged_run,
+    promote_trained_run,
+)
+from riskframe.plans.release import Promotion
 from riskframe.plans.scoring import backtest, score_requests
 from riskframe.plans.workspace import Workspace
 from riskframe.serving.export import export_tree_tables
@@ -133,7 +139,25 @@ def promote(workspace: Workspace, args: Args) -> None:
     promotion = promote_trained_run(
         workspace, dataset, policy, override=args.winner, force_test=args.force_test
     )
-    print(f"threshold {promotion.threshold:.6f}; see {promotion.folder}/model_card.md")
+    _announce(promotion)
+
+
+@_command("--data", "--feature-version", "--policy-version", "--winner", "--force-test")
+def promote_logged(workspace: Workspace, args: Args) -> None:
+    """The same for runs trained elsewhere, from tables of their histories and scores."""
+    names = ("runs", "run_histories", "run_scores", "payments")
+    runs, histories, scores, payments = (read_table(workspace.spark, args.data, name) for name in names)
+    promotion = promote_logged_run(
+        workspace,
+        rank_runs(runs, spread(histories)),
+        scores,
+        payments,
+        FeatureSet.load(args.feature_version, workspace.config_root),
+        _policy(workspace, args),
+        override=args.winner,
+        force_test=args.force_test,
+    )
+    _announce(promotion)
 
 
 @_command("--data")
@@ -246,5 +270,9 @@ def _requests(workspace: Workspace, args: Args) -> DataFrame:
     return spread(read_table(workspace.spark, args.data, "score_requests"))
 
 
+def _announce(promotion: Promotion) -> None:
+    print(f"threshold {promotion.threshold:.6f}; see {promotion.folder}/model_card.md")
+
+
 def _show(report: DataFrame) -> None:
     report.show(SHOWN_ROWS, truncate=False)

@@ -14,6 +14,9 @@ from riskframe.operators.profiling.overview import class_counts
 from riskframe.operators.runs.histories import FINAL_EPOCH
 from riskframe.sources.scratch import checkpoint
 
+# MLlib runs a job per step or tree level, so smaller shards would spend their time starting tasks.
+ROWS_PER_SHARD = (60_000, 1_000_000)
+
 
 @dataclass(frozen=True)
 class ClassBalance:
@@ -75,9 +78,9 @@ class TrainingData:
         train = self.train.selectExpr("payment_id", "y_true", "features", "'train' AS split")
         return train.union(self.valid.selectExpr(*train.columns[:-1], "'valid' AS split"))
 
-    def sharded(self, rows: DataFrame, n_rows: int, rows_per_shard: tuple[int, int]) -> DataFrame:
+    def sharded(self, rows: DataFrame, n_rows: int, sizes: tuple[int, int] = ROWS_PER_SHARD) -> DataFrame:
         """The rows dealt into even, shuffled shards that depend on the seed and not on file layout."""
-        shards = task_count(rows.sparkSession, n_rows, *rows_per_shard)
+        shards = task_count(rows.sparkSession, n_rows, *sizes)
         drawn = rows.selectExpr("*", f"xxhash64({self.seed}, payment_id) AS _draw")
         return checkpoint(drawn.repartition(shards, "_draw").sortWithinPartitions("_draw").drop("_draw"))
 

@@ -15,9 +15,6 @@ from riskframe.operators.runs.importance import NATIVE
 
 HOLDOUT_ONE_IN = 10
 
-# Every level of every tree is a Spark job, so small shards would spend their time on starting tasks.
-ROWS_PER_SHARD = (60_000, 1_000_000)
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -131,7 +128,7 @@ def _learning_and_watched_rows(
     def prepared(rows: DataFrame, n_rows: int) -> DataFrame:
         vector = array_to_vector("features").alias("_vector")
         instances = rows.select("payment_id", vector, *named(label="y_true", weight=weight))
-        return data.sharded(instances, n_rows, ROWS_PER_SHARD)
+        return data.sharded(instances, n_rows)
 
     train = prepared(data.train, balance.n_rows)
     if settings.stop_on == "valid":

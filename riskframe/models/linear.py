@@ -6,13 +6,16 @@ from typing import Self
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.errors import UnfitData
 from riskframe.functions.numeric import sigmoid
-from riskframe.functions.sql import literal, named
+from riskframe.functions.sql import array_of, literal, named
 from riskframe.models.base import Model, TrainingData
 from riskframe.operators.runs.importance import COEFFICIENT
 
+NEGLIGIBLE_RANGE = 1e-9
+
 
 @dataclass(frozen=True)
 class PriorSettings:
@@ -63,17 +66,16 @@ class LogisticModel(Model):
         balance = data.train_balance
         balance.require(1, "TRAIN")
         weight = balance.balanced_weight() if settings.balanced else "1D"
-        rows = data.train.select(
-            array_to_vector("features").alias("features"), *named(label="y_true", weight=weight)
-        )
+        vector = array_to_vector(F.expr(_without_constants(data))).alias("features")
+        rows = data.train.select("payment_id", vector, *named(label="y_true", weight=weight))
         # MLlib penalises the mean loss, and the weights add up to the number of rows.
         fitted = LogisticRegression(
             weightCol="weight",
             regParam=1 / (settings.inverse_penalty * balance.n_rows),
             standardization=False,
             maxIter=settings.max_iterations,
-            tol=1e-10,
-        ).fit(rows)
+            tol=1e-12,
+        ).fit(data.sharded(rows, balance.n_rows))
         return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
@@ -93,3 +95,13 @@ class LogisticModel(Model):
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> Self:
         return cls(**state)
+
+
+def _without_constants(data: TrainingData) -> str:
+    """The features with those that do not vary set to zero, which is also their best coefficient.
+
+    MLlib divides by each feature's deviation, and gives up if that is a mere rounding error.
+    """
+    inputs = [f"features[{i}]" for i in range(len(data.feature_names))]
+    ranges = data.train.selectExpr(*(f"max({x}) - min({x})" for x in inputs)).first()
+    return array_of(x if span > NEGLIGIBLE_RANGE else "0D" for x, span in zip(inputs, ranges, strict=True))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskframe.errors import UnfitData
+from riskframe.errors import ConfigError
 from riskframe.functions.sql import array_of, literal, named, quoted
 from riskframe.operators.features.steps import Codes, KeepFrequent, OneHot, Token
 from riskframe.operators.lookup import Lookup
@@ -47,7 +47,7 @@ def fit_one_hot(train: DataFrame, value: str) -> OneHot:
     """One level per training category, in code point order."""
     levels = _counts(train, value).select("_category").take(MAX_ONE_HOT_LEVELS + 1)
     if len(levels) > MAX_ONE_HOT_LEVELS:
-        raise UnfitData(f"over {MAX_ONE_HOT_LEVELS} one-hot levels: merge rare categories first")
+        raise ConfigError(f"over {MAX_ONE_HOT_LEVELS} one-hot levels: merge rare categories first")
     return OneHot(sorted(level for (level,) in levels))
 
 

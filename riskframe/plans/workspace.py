@@ -11,7 +11,7 @@ from riskframe.config import DataContract
 from riskframe.errors import MissingArtifact
 from riskframe.sources.score_log import ScoreLog
 from riskframe.sources.scratch import scratch_folder
-from riskframe.sources.storage import find, unique_name
+from riskframe.sources.storage import has_match, unique_name
 from riskframe.sources.tables import SCHEMAS
 
 
@@ -77,7 +77,7 @@ class Workspace:
 
     def _run_files(self, name: str) -> str:
         pattern = f"{self.root}/runs/*/{name}"
-        if not find(self.spark, pattern):
+        if not has_match(self.spark, pattern):
             raise MissingArtifact(f"no run in {self.root} has {name}")
         return pattern
 

@@ -36,8 +36,7 @@ class ScoreLog:
         earlier = find(self.spark, f"{self.folder}/ledger/delivery=*")
         number = int(earlier[-1].rpartition("=")[2].partition("-")[0]) + 1 if earlier else 1
         delivery = f"delivery={number:09d}-{uuid.uuid4().hex[:8]}"
-        grouped = scores.select(*_COLUMNS).hint("rebalance", *RUN_EPOCH_SPLIT)
-        stored = write_table(grouped, f"{self.folder}/rows/{delivery}", *RUN_EPOCH_SPLIT)
+        stored = write_table(scores.select(*_COLUMNS), f"{self.folder}/rows/{delivery}", *RUN_EPOCH_SPLIT)
         stored.select("run_id").distinct().write.parquet(f"{self.folder}/ledger/{delivery}")
         return stored
 

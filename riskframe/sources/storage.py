@@ -27,6 +27,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = hadoop_path(spark, pattern)

@@ -40,9 +40,9 @@ def stream_table(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
+    """Give every core a share of a small scan, ahead of costly per-row work.
 
-    A table with as many splits as the cluster has cores is left alone.
+    A table of at most one split per core may be a single row group. A larger one is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -107,7 +107,8 @@ class StreamJob:
         ]
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
+            if len(routes) > 1:
+                batch.persist()
             try:
                 targets = zip(tables, routes.values(), strict=True)
                 adds = [partial(table.add_unseen, route(batch)) for table, route in targets]

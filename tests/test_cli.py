@@ -1,6 +1,7 @@
 """The whole chain through the command line, on one workspace."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 
 from riskframe.cli import main
+from riskframe.concurrency import in_parallel
 from riskframe.plans.dataset import Dataset
 from riskframe.plans.promotion import bundle_in_service
 from riskframe.plans.workspace import Workspace
@@ -55,28 +57,30 @@ def test_a_second_call_only_scores(root, awkward_folder):
     assert len(list(root.glob("work/scored/*"))) == 2
 
 
-@pytest.mark.parametrize(
-    ("arguments", "shown"),
-    [
-        ("freeze --extracts {root}/raw", "unchanged"),
-        ("features", "reused"),
-        ("explore", "investigate"),
-        ("export", "exported"),
-        ("train --model logistic_regression", "logistic_regression-v1-v1-v1-seed42"),
-        ("benchmark --models dummy", "|ok"),
-        ("compare", "gradient_boosting"),
-        ("inspect", "by_top_k"),
-        ("importance", "|score"),
-        ("promote", "model_card.md"),
-        ("score --data {data}", "scored"),
-        ("replay --data {data}", "2025-03-20"),
-        ("stream-payments --data {data}", "streams/payments"),
-        ("stream-requests --data {data}", "streams/requests"),
-    ],
-)
-def test_each_command(root, awkward_folder, capsys, arguments, shown):
-    assert command(root, *arguments.format(root=root, data=awkward_folder).split()) == 0
-    assert shown in capsys.readouterr().out
+def test_the_single_steps_work_on_the_same_workspace(spark, root, sample_folder, capsys):
+    # Each stage's commands, which can run side by side, with something that they print.
+    stages = [
+        {
+            f"freeze --extracts {root}/raw": "unchanged",
+            "features": "reused",
+            "explore": "investigate",
+            "export": "/exported/",
+            "train --model logistic_regression": "logistic_regression-v1-v1-v1-seed42",
+            "benchmark --models dummy": "|ok",
+            f"promote-logged --data {sample_folder}": "model_card.md",
+            f"stream-payments --data {sample_folder}": "streams/payments",
+        },
+        {"compare": "|place", "inspect": "by_top_k", "importance": "|score", "promote": "model_card.md"},
+        {
+            f"score --data {sample_folder}": "/scored/",
+            f"replay --data {sample_folder}": "2025-03-20",
+            f"stream-requests --data {sample_folder}": "streams/requests",
+        },
+    ]
+    for stage in stages:
+        assert not any(in_parallel(spark, [partial(command, root, *line.split()) for line in stage]))
+        printed = capsys.readouterr().out
+        assert not [text for text in stage.values() if text not in printed]
 
 
 def test_a_refusal_is_a_message_and_an_exit_status(spark, tmp_path, capsys):

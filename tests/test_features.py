@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from riskframe.config import Feature, FeatureSet
-from riskframe.errors import MissingArtifact, UnfitData
+from riskframe.errors import ConfigError, MissingArtifact
 from riskframe.operators.features import categories
 from riskframe.operators.features.fitted import FittedFeatures
 from riskframe.operators.features.fitting import fit_features
@@ -66,7 +66,7 @@ def test_any_permitted_chain_fits_step_by_step_and_survives_storage(spark, tmp_p
 
 
 def test_one_hot_refuses_an_unbounded_number_of_levels(spark):
-    with pytest.raises(UnfitData, match="rare categories"):
+    with pytest.raises(ConfigError, match="rare categories"):
         categories.fit_one_hot(spark.range(categories.MAX_ONE_HOT_LEVELS + 1), "id")
 
 

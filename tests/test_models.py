@@ -150,6 +150,15 @@ def test_the_network_gradient_equals_finite_differences():
     np.testing.assert_allclose(gradient(probability - labels), slopes, atol=1e-5)
 
 
+def test_features_that_vary_only_by_rounding_do_not_derail_the_regression(spark):
+    x = np.column_stack([np.linspace(-1, 1, 10), [0.1 + 0.2, 0.3] * 5, np.full(10, 0.7818314824680298)])
+    labels = np.array([0, 0, 0, 1, 0, 0, 0, 0, 1, 1])
+    rows = frame(spark, payment_id=range(10), y_true=labels, features=x.tolist())
+    model = Trainer(TrainingData(rows, rows, list("xyz"), 42), RECIPES).fit("logistic_regression")
+    w, b = exact_logistic(x, labels, balanced(labels))
+    assert (*model.coefficients, model.intercept) == pytest.approx((*w, b), abs=1e-6)
+
+
 def test_the_logistic_query_reaches_the_exact_optimum(spark, sample_folder):
     table = pd.DataFrame(sql_records("feature_cache_build", sample_folder)).set_index("payment_id")
     x = pd.get_dummies(table.drop(columns=["dataset_type", "fraude"]), dtype=float)
