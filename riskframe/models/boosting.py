@@ -15,6 +15,9 @@ from riskframe.operators.runs.importance import NATIVE
 
 HOLDOUT_ONE_IN = 10
 
+# Every level of every tree is a Spark job, so small shards would spend their time on starting tasks.
+ROWS_PER_SHARD = (60_000, 1_000_000)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -49,6 +52,10 @@ class BoostedTrees(Model):
 
     trees: GBTClassificationModel
 
+    def __post_init__(self) -> None:
+        self.trees.setFeaturesCol("_vector").setProbabilityCol("_both")
+        self.trees.setRawPredictionCol("").setPredictionCol("")
+
     @classmethod
     def fit(cls, data: TrainingData, settings: BoostingSettings) -> Self:
         data.train_balance.require(1, "TRAIN")
@@ -85,9 +92,7 @@ class BoostedTrees(Model):
         return self.trees.getNumTrees
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        trees = self.trees
-        outputs = {trees.probabilityCol: "_both", trees.rawPredictionCol: "", trees.predictionCol: ""}
-        scored = trees.transform(rows.withColumn("_vector", array_to_vector("features")), outputs)
+        scored = self.trees.transform(rows.withColumn("_vector", array_to_vector("features")))
         return scored.select(*map(quoted, rows.columns), vector_to_array("_both")[1].alias(output))
 
     def details(self, epoch: str) -> dict:
@@ -116,7 +121,7 @@ def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassification
     gateway.jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
     gateway.jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, count)
     shorter = ml.classification.GBTClassificationModel(whole.uid(), trees, weights, model.numFeatures)
-    return GBTClassificationModel(shorter).setFeaturesCol("_vector")
+    return GBTClassificationModel(shorter)
 
 
 def _learning_and_watched_rows(
@@ -128,7 +133,7 @@ def _learning_and_watched_rows(
     def prepared(rows: DataFrame, n_rows: int) -> DataFrame:
         vector = array_to_vector("features").alias("_vector")
         instances = rows.select("payment_id", vector, *named(label="y_true", weight=weight))
-        return data.sharded(instances, n_rows)
+        return data.sharded(instances, n_rows, ROWS_PER_SHARD)
 
     train = prepared(data.train, balance.n_rows)
     if settings.stop_on == "valid":

@@ -67,15 +67,15 @@ class LogisticModel(Model):
         balance.require(1, "TRAIN")
         weight = balance.balanced_weight() if settings.balanced else "1D"
         vector = array_to_vector(F.expr(_without_constants(data))).alias("features")
-        rows = data.train.select("payment_id", vector, *named(label="y_true", weight=weight))
+        rows = data.train.select(vector, *named(label="y_true", weight=weight))
         # MLlib penalises the mean loss, and the weights add up to the number of rows.
         fitted = LogisticRegression(
             weightCol="weight",
             regParam=1 / (settings.inverse_penalty * balance.n_rows),
             standardization=False,
             maxIter=settings.max_iterations,
-            tol=1e-12,
-        ).fit(data.sharded(rows, balance.n_rows))
+            tol=1e-10,
+        ).fit(rows)
         return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:

@@ -19,7 +19,7 @@ def reliability_table(
 
 
 def probability_metrics(scores: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
-    """Log loss, Brier score, expected calibration error, and the confusion at one half."""
+    """Log loss, Brier score, calibration error with its ``reliability`` bins, and confusion at one half."""
     binned = reliability_table(
         scores,
         by,
@@ -36,6 +36,7 @@ def probability_metrics(scores: DataFrame, by: Sequence[str], bins: int = 10) ->
             log_loss="sum(loss) / sum(n_rows)",
             brier="sum(squared_error) / sum(n_rows)",
             ece="sum(n_rows * abs(mean_predicted - mean_observed)) / sum(n_rows)",
+            reliability="sort_array(collect_list(struct(bin_no, n_rows, mean_predicted, mean_observed)))",
             **{cell: f"sum({cell})" for cell in ("tp", "fp", "tn", "fn")},
         )
     )

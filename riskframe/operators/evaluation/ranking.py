@@ -8,6 +8,7 @@ from riskframe.functions.numeric import ratio
 from riskframe.functions.sql import array_of, literal, named
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import running_sums
+from riskframe.sources.scratch import materialize
 
 COUNTS = {"n_rows": "count(*)", "n_frauds": "count_if(y_true = 1)"}
 BOTH_CLASSES = "sum(n_frauds) NOT IN (0, sum(n_rows))"
@@ -70,30 +71,30 @@ def ranking_curves(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return Lookup(areas, by).join(points)
 
 
-def top_k_metrics(
-    scores: DataFrame, by: Sequence[str], percents: Sequence[float], levels: DataFrame | None = None
-) -> DataFrame:
-    """What analysts catch in the highest-scoring ``k_percent`` of rows; ties by ``payment_id``.
-
-    The score levels show where each cut falls. Only rows that tie at a cut are ranked one by one.
-    """
-    levels = score_levels(scores, by) if levels is None else levels
+def ranking_with_cuts(scores: DataFrame, by: Sequence[str], percents: Sequence[float]) -> DataFrame:
+    """The stored ranking metrics, and from the same sort the ``cuts``: the scores where each top ends."""
     shares = [literal(float(percent)) for percent in percents]
     sizes = {k: f"greatest(bigint(rint(n_rows_total * {k} / 100)), 1)" for k in shares}
     holds_a_cut = " OR ".join(f"({size} > tp + fp - n_rows AND {size} <= tp + fp)" for size in sizes.values())
-    cuts = levels.where(holds_a_cut).select(
-        *by,
-        "y_score",
-        *named(
-            rows_above="tp + fp - n_rows",
-            frauds_above="tp - n_frauds",
-            all_rows="n_rows_total",
-            all_frauds="n_frauds_total",
-            tops=array_of(f"struct({k} AS k_percent, {size} AS n_top)" for k, size in sizes.items()),
-        ),
-    )
+    tops = array_of(f"struct({k} AS k_percent, {size} AS n_top)" for k, size in sizes.items())
+    cut = f"""struct(y_score, tp + fp - n_rows AS rows_above, tp - n_frauds AS frauds_above,
+                     n_rows_total AS all_rows, n_frauds_total AS all_frauds, {tops} AS tops)"""
+    cuts = f"collect_list({cut}) FILTER (WHERE holds_a_cut)"
+    levels = score_levels(scores, by).selectExpr("*", f"{holds_a_cut} AS holds_a_cut")
+    return materialize(summarize_levels(levels, by, cuts=cuts))
+
+
+def top_k_metrics(scores: DataFrame, by: Sequence[str], percents: Sequence[float]) -> DataFrame:
+    """What analysts catch in the highest-scoring ``k_percent`` of rows; ties by ``payment_id``."""
+    return resolve_cuts(scores, by, ranking_with_cuts(scores, by, percents))
+
+
+def resolve_cuts(scores: DataFrame, by: Sequence[str], ranking: DataFrame) -> DataFrame:
+    """The top-k metrics from known ``cuts``. Only rows that tie at a cut are ranked one by one."""
+    cuts = ranking.selectExpr(*by, "inline(cuts)")
     level = [*by, "y_score"]
-    tied = Lookup(cuts, level).join(scores.selectExpr(*level, "payment_id", "y_true", "1L AS one"))
+    rows = scores.selectExpr(*level, "payment_id", "y_true", "1L AS one")
+    tied = Lookup(cuts, level, stored=True).join(rows)
     caught = "frauds_above + y_true_before + y_true"
     return (
         running_sums(tied, level, "payment_id", ["one", "y_true"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskframe.config import MetricSettings
 from riskframe.functions.sql import named
 from riskframe.operators.evaluation.probability import probability_metrics
-from riskframe.operators.evaluation.ranking import score_levels, summarize_levels, top_k_metrics
+from riskframe.operators.evaluation.ranking import ranking_with_cuts, resolve_cuts
 from riskframe.operators.evaluation.thresholds import metrics_at
 
 NESTED_TABLES = ("by_threshold", "by_top_k")
@@ -15,12 +15,12 @@ NESTED_TABLES = ("by_threshold", "by_top_k")
 
 def metric_records(scores: DataFrame, by: Sequence[str], settings: MetricSettings) -> DataFrame:
     """One row per group: every scalar metric, and two maps from a setting to its figures."""
-    levels = score_levels(scores, by)
+    ranking = ranking_with_cuts(scores, by, settings.top_k_percent)
     thresholds = metrics_at(scores, by, settings.thresholds)
-    tops = top_k_metrics(scores, by, settings.top_k_percent, levels)
+    tops = resolve_cuts(scores, by, ranking)
     return (
-        summarize_levels(levels, by)
-        .join(probability_metrics(scores, by, settings.calibration_bins), list(by))
+        ranking.drop("cuts")
+        .join(probability_metrics(scores, by, settings.calibration_bins).drop("reliability"), list(by))
         .join(_as_map(thresholds, by, "threshold", "by_threshold"), list(by))
         .join(_as_map(tops, by, "k_percent", "by_top_k"), list(by))
     )

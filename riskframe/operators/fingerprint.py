@@ -18,7 +18,11 @@ def row_hash(columns: list[str]) -> str:
     return f"xxhash64({', '.join(f'{quoted(c)}, {quoted(c)} IS NULL' for c in sorted(columns))})"
 
 
+def content_sum(columns: list[str]) -> str:
+    """An aggregate of row hashes that ignores their order."""
+    return f"sum(CAST({row_hash(columns)} AS decimal(20, 0)))"
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A hash of a table's content, taken in one scan and blind to row order and partitioning."""
-    hashes = f"sum(CAST({row_hash(rows.columns)} AS decimal(20, 0)))"
-    return digest(sorted(rows.dtypes), *rows.selectExpr("count(*)", hashes).first())
+    return digest(sorted(rows.dtypes), *rows.selectExpr("count(*)", content_sum(rows.columns)).first())

@@ -17,8 +17,9 @@ PROBE_FRACTION = 0.01
 class Lookup:
     """A table with one row per key, such as category codes or per-run calibrators.
 
-    It is stored once and measured. Within ``BROADCAST_BYTES`` it is broadcast; beyond that the
-    join shuffles, and the rows of each hot key are salted over all reducers.
+    It is measured before it is joined. Within ``BROADCAST_BYTES`` it is broadcast; beyond that the
+    join shuffles, and the rows of each hot key are salted over all reducers. As it is read twice, it
+    is written to scratch space first, unless it comes cheaply from a ``stored`` table.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, stored: bool = False):

@@ -21,6 +21,9 @@ ROWS_PER_RANGE = (50_000, 500_000)
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 40
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 @dataclass(frozen=True)
 class KeyRanges:
@@ -49,48 +52,42 @@ class KeyRanges:
         n_cuts = len(json.loads(cuts))
         array_type = f"array<{rows.schema[key].dataType.simpleString()}>"
         cut = f"get(from_json({literal(cuts)}, {literal(array_type)}), passed + step - 1)"
+        # A binary search: take each ever smaller step unless it would pass the key.
         steps = literal([2**power for power in range(n_cuts.bit_length(), -1, -1)])
         search = f"aggregate({steps}, 0, (passed, step) -> passed + if({cut} <= {key}, step, 0))"
         return cls(n_cuts + 1, search)
 
 
-def running_sums(
-    rows: DataFrame, by: Sequence[str], key: str, measures: Sequence[str], *, stored: bool = False
-) -> DataFrame:
+def running_sums(rows: DataFrame, by: Sequence[str], key: str, measures: Sequence[str]) -> DataFrame:
     """Add ``<measure>_before``, the sum over the group's lower keys, and ``<measure>_total``.
 
     The rows must be unique in ``by`` and ``key``: aggregate ties first, which also folds a hot
-    value into one row. They are read several times, and so are written to scratch space first
-    unless ``stored`` says that they already are a table.
+    value into one row.
     """
-    rows = rows if stored else materialize(rows)
+    rows = materialize(rows)
     ranges = KeyRanges.of(rows, by, key)
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def sums_in_group(order: str, suffix: str) -> list[str]:
-        window = f"{group} ORDER BY {order}"
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        before = [f"coalesce(sum({m}) OVER ({window} {earlier}), 0) AS {m}{suffix}" for m in measures]
-        return before + [f"sum({m}) OVER ({window} {whole}) AS {m}_total" for m in measures]
-
     if by and ranges.count == 1:
         # The rows were counted, and all groups together fit in one range.
-        return rows.selectExpr("*", *sums_in_group(key, "_before"))
+        return _sums_in_one_window(rows, by, key, measures)
 
     ranged = rows.selectExpr("*", f"{ranges.number} AS _range")
     range_sums = ranged.groupBy(*by, "_range").agg(*named(**{m: f"sum({m})" for m in measures}))
-    carried_in = range_sums.selectExpr(*by, "_range", "TRUE AS _carried", *sums_in_group("_range", ""))
+    carried_in = (
+        _sums_in_one_window(range_sums, by, "_range", measures)
+        .drop(*measures)
+        .withColumnsRenamed({f"{m}_before": m for m in measures})
+        .selectExpr("*", "TRUE AS _carried")
+    )
     # Each range starts with one carried row, so the offsets need neither a join nor a broadcast.
-    in_range = f"PARTITION BY {', '.join([*by, '_range'])} ORDER BY _carried NULLS LAST, {key}"
+    earlier = f"PARTITION BY {', '.join([*by, '_range'])} ORDER BY _carried NULLS LAST, {key} {_EARLIER}"
     return (
         ranged.unionByName(carried_in, allowMissingColumns=True)
         .repartitionById(ranges.count, "_range")
         .selectExpr(
             *rows.columns,
             "_carried",
-            *(f"sum({m}) OVER ({in_range} {earlier}) AS {m}_before" for m in measures),
-            *(f"max({m}_total) OVER ({in_range} {earlier}) AS {m}_total" for m in measures),
+            *(f"sum({m}) OVER ({earlier}) AS {m}_before" for m in measures),
+            *(f"max({m}_total) OVER ({earlier}) AS {m}_total" for m in measures),
         )
         .where("_carried IS NULL")
         .drop("_carried")
@@ -104,3 +101,12 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     return running_sums(keyed, by, "_key", ["_row"]).selectExpr(
         *rows.columns, f"_row_before + 1 AS {name}"
     )
+
+
+def _sums_in_one_window(few: DataFrame, by: Sequence[str], key: str, measures: Sequence[str]) -> DataFrame:
+    window = f"PARTITION BY {', '.join(by)} ORDER BY {key}" if by else f"ORDER BY {key}"
+    return few.selectExpr(
+        "*",
+        *(f"coalesce(sum({m}) OVER ({window} {_EARLIER}), 0) AS {m}_before" for m in measures),
+        *(f"sum({m}) OVER ({window} {_WHOLE}) AS {m}_total" for m in measures),
+    )

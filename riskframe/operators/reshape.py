@@ -23,8 +23,10 @@ def unpivot(
 ) -> DataFrame:
     """One row per input row and entry of ``values``, which maps a name to an expression."""
     wide = rows.selectExpr(*keep, *(f"{sql} AS _entry_{i}" for i, sql in enumerate(values.values())))
-    kept = [quoted(column) for column in wide.columns[: -len(values)]]
-    return wide.unpivot(kept, named(**{key: f"_entry_{i}" for i, key in enumerate(values)}), name, value)
+    kept, entries = wide.columns[: -len(values)], wide.dtypes[-len(values) :]
+    # Spark takes the nullability of struct fields from the first entry, and would read a later null as 0.
+    nullable = (f"CAST({entry} AS {kind})" if kind.startswith("struct") else entry for entry, kind in entries)
+    return wide.unpivot([*map(quoted, kept)], named(**dict(zip(values, nullable, strict=True))), name, value)
 
 
 def fill_gaps(

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from riskframe.concurrency import in_parallel
 from riskframe.functions.sql import is_in, literal, named, quoted
+from riskframe.operators.lookup import Lookup
 from riskframe.sources.storage import make_folder
 
 
@@ -27,14 +28,12 @@ class LandingTable:
 
     def add_unseen(self, batch: DataFrame) -> None:
         """Append the rows whose key is not stored yet. A repeated call adds nothing."""
-        key = quoted(self.key)
         dated = batch.selectExpr(*map(quoted, self.columns), f"date({quoted(self.time)}) AS day")
-        days, lowest, highest = dated.selectExpr("collect_set(day)", f"min({key})", f"max({key})").first()
-        if lowest is None:
-            return
-        touched = f"({is_in('day', days)} OR day IS NULL)"
-        stored = self._scan().where(f"{touched} AND {key} BETWEEN {literal(lowest)} AND {literal(highest)}")
-        unseen = dated.distinct().join(stored.select(key), self.key, "left_anti")
+        unseen, nearby = dated.distinct(), self._keys_near(dated)
+        if not nearby.isEmpty():
+            # A batch is small beside the days it touches, so its keys go to them, not the reverse.
+            arriving = Lookup(dated.select(quoted(self.key)).distinct(), [self.key], stored=True)
+            unseen = unseen.join(arriving.join(nearby), self.key, "left_anti")
         unseen.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -44,6 +43,14 @@ class LandingTable:
         """Every stored row exactly once, as it lands."""
         return self.spark.readStream.schema(self.schema).parquet(self.path).drop("day")
 
+    def _keys_near(self, dated: DataFrame) -> DataFrame:
+        """The stored keys in the batch's days and key range; the scan skips all other files."""
+        key = quoted(self.key)
+        days, lowest, highest = dated.selectExpr("collect_set(day)", f"min({key})", f"max({key})").first()
+        in_days = f"{is_in('day', days)} OR day IS NULL"
+        in_range = f"{key} >= {literal(lowest)} AND {key} <= {literal(highest)}"
+        return self._scan().where(in_days).where(in_range).select(key)
+
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
