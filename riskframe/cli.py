@@ -91,6 +91,7 @@ def features(workspace: Workspace, args: Args) -> None:
     """Fit the features on TRAIN and cache them."""
     feature_set = FeatureSet.load(args.feature_version, workspace.config_root)
     cache = build_feature_cache(workspace, Dataset.load(workspace), feature_set, force=args.force)
+    cache.check()
     print("reused" if cache.reused else "built", cache.folder)
 
 

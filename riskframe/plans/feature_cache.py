@@ -57,6 +57,12 @@ class FeatureCache:
             "dataset_type", *named(**columns, features=self.features.vector)
         )
 
+    def check(self) -> None:
+        """Load every split back, and refuse a cache whose rows are not those its metadata counted."""
+        for split, found in _split_sizes(self.matrix(*SPLITS), "y_true").items():
+            if found["n_rows"] != self.metadata["splits"][split]["n_rows"]:
+                raise MissingArtifact(f"{split} of feature cache {self.cache_id} is damaged; force a rebuild")
+
     def training_data(self, seed: int) -> TrainingData:
         train, valid = (self.matrix(split).drop("dataset_type") for split in (TRAIN, VALID))
         return TrainingData(train, valid, self.features.names, seed)
@@ -86,7 +92,7 @@ def build_feature_cache(
     if not force and (metadata := read_json(spark, f"{home}/metadata.json")):
         return FeatureCache(workspace, metadata, reused=True)
 
-    splits = _split_sizes(dataset, contract.target)
+    splits = _split_sizes(dataset.rows, contract.target)
     if not splits[TRAIN]["n_rows"]:
         raise UnfitData("TRAIN is empty")
     fitted = fit_features(dataset.split(TRAIN), features.enabled, contract)
@@ -117,9 +123,9 @@ def build_feature_cache(
     return FeatureCache(workspace, read_json(spark, f"{home}/metadata.json"), reused=False)
 
 
-def _split_sizes(dataset: Dataset, label: str) -> dict[str, dict]:
+def _split_sizes(rows: DataFrame, label: str) -> dict[str, dict]:
     figures = f"struct(count(*) AS n_rows, avg({quoted(label)}) AS prevalence)"
-    found = dataset.rows.groupBy("dataset_type").agg(*named(figures=figures)).collect()
+    found = rows.groupBy("dataset_type").agg(*named(figures=figures)).collect()
     empty = {split: {"n_rows": 0, "prevalence": None} for split in SPLITS}
     return empty | {split: figures.asDict() for split, figures in found}
 

@@ -26,28 +26,27 @@ _NUMERIC = [feature for feature in FEATURES.enabled if feature.role == "numeric"
 _NUMBERS = [feature.name for feature in _NUMERIC]
 _CALENDAR_COLUMNS = """hour_of_day double, day_of_week double, is_weekend double,
     hour_sin double, hour_cos double, day_sin double, day_cos double"""
+_NUMERIC_STATE = """column_name string, n_missing bigint, fill_value double, clip_low double,
+    clip_high double, centre double, spread double"""
 
 
-@returns("""column_name string, n_missing bigint, fill_value double, clip_low double,
-    clip_high double, centre double, spread double""")
+@returns(_NUMERIC_STATE)
 def numeric_fit_state(spark: SparkSession, folder: str) -> DataFrame:
     """The constants of each numeric chain: median fill, quantile clip and robust scale."""
     _, train = _payments_and_train(spark, folder, _NUMBERS)
-    n_rows, *present = train.selectExpr("count(*)", *(f"count({name})" for name in _NUMBERS)).first()
+    n_rows, *missing = train.selectExpr("count(*)", *(f"count_if({x} IS NULL)" for x in _NUMBERS)).first()
     if not n_rows:
         raise UnfitData("TRAIN is empty")
     fitted = fit_features(train, _NUMERIC, CONTRACT)
     fitted.save(spark, scratch_folder(spark, "numeric-state"))
     steps = {chain.output: chain.steps for chain in fitted.chains}
-    state = []
-    for name, n_values in zip(_NUMBERS, present, strict=True):
+
+    def state(name: str, n_missing: int) -> dict:
         fill, clip, *_, scale = steps[name]
-        state.append(
-            {"column_name": name, "n_missing": n_rows - n_values, "fill_value": fill.value}
-            | {"clip_low": clip.low, "clip_high": clip.high, **vars(scale)}
-        )
-    figures = ", ".join(f"{name} double" for name in list(state[0])[2:])
-    return constant_table(spark, state, f"column_name string, n_missing bigint, {figures}")
+        constants = {"fill_value": fill.value, "clip_low": clip.low, "clip_high": clip.high, **vars(scale)}
+        return {"column_name": name, "n_missing": n_missing, **constants}
+
+    return constant_table(spark, list(map(state, _NUMBERS, missing)), _NUMERIC_STATE)
 
 
 @returns("column_name string, q double, n_values bigint, estimate double")
@@ -164,6 +163,8 @@ def feature_cache_reuse(spark: SparkSession, folder: str) -> DataFrame:
     attempts = []
     for attempt, (features, force) in enumerate(asked, start=1):
         cache = build_feature_cache(workspace, dataset, features, force=force)
+        if cache.reused:
+            cache.check()
         attempts.append({"attempt": attempt, "reused": cache.reused, **cache.metadata})
     schema = """attempt int, reused boolean, cache_id string, n_features int,
         splits map<string, struct<n_rows bigint, prevalence double>>"""

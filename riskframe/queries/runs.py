@@ -86,11 +86,11 @@ _PROMOTED = """split string, run_id string, epoch string, calibration string, th
 
 
 @returns(_PROMOTED)
-def promote_winner(spark: SparkSession, folder: str) -> DataFrame:
+def promote_winner(spark: SparkSession, folder: str, override: str | None = None) -> DataFrame:
     """Promote the best run that logged its scores; its results on valid and on test."""
     scores, payments = read_table(spark, folder, "run_scores"), read_table(spark, folder, "payments")
     ranking, workspace = winner_selection(spark, folder), Workspace.temporary(spark)
-    promotion = promote_logged_run(workspace, ranking, scores, payments, FEATURES, POLICY)
+    promotion = promote_logged_run(workspace, ranking, scores, payments, FEATURES, POLICY, override=override)
     winner = promotion.winner
     run = {"run_id": winner.run_id, "epoch": winner.best_epoch, "calibration": promotion.calibration}
     results = [

@@ -1,11 +1,14 @@
 -- uses: split_payments
-WITH levelled AS (
-    SELECT payment_id, dataset_type,
-           CASE WHEN count(*) FILTER (dataset_type = 'TRAIN') OVER (PARTITION BY coalesce(g, '__missing__'))
-                     * 100 >= greatest(count(*) FILTER (dataset_type = 'TRAIN') OVER (), 1)
-                THEN coalesce(g, '__missing__') ELSE '__other__' END AS g_level
+WITH marked AS (
+    SELECT *, coalesce(g, '__missing__') AS market, if(dataset_type = 'TRAIN', 1, NULL) AS in_train
     FROM split_payments
 ),
+levelled AS (
+    SELECT payment_id, dataset_type,
+           if(100 * count(in_train) OVER (PARTITION BY market) >= greatest(count(in_train) OVER (), 1),
+              market, '__other__') AS g_level
+    FROM marked
+),
 known AS (
     SELECT coalesce(list_sort(list(DISTINCT g_level)), []) AS levels
     FROM levelled WHERE dataset_type = 'TRAIN'

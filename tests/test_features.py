@@ -108,6 +108,12 @@ def test_a_cache_is_found_by_content_and_only_when_complete(spark, workspace):
     assert len(valid) == cache.metadata["splits"]["VALID"]["n_rows"]
     assert all(row["features"][0] == rows[row["payment_id"]]["a"] for row in valid)
 
+    cache.check()
+    strays = cache.table.drop("dataset_type").limit(1)
+    strays.write.mode("append").parquet(f"{cache.folder}/matrix/dataset_type=VALID")
+    with pytest.raises(MissingArtifact, match="VALID .* is damaged"):
+        find_feature_cache(workspace, dataset(rows), SMALL).check()
+
     # Metadata cut short on purpose, as a stop would leave it.
     write_text(spark, str(Path(cache.folder).parent / "metadata.json"), '{"cache_id": ')
     assert not build_feature_cache(workspace, dataset(rows), SMALL).reused
