@@ -1,6 +1,6 @@
 """Measure, calibrate and threshold scores.
 
 Every operator takes rows of a score log, with the label ``y_true`` (1 is fraud) and the
-probability ``y_score``, and a list ``by`` of non-null grouping columns. All groups are handled by
-the same Spark jobs, and no group has to fit in one task.
+probability ``y_score``, and ``by``, one or more grouping columns with plain names and no nulls. All
+groups are handled by the same Spark jobs, and no group has to fit in one task.
 """

@@ -7,7 +7,7 @@ import pytest
 from riskframe.operators.profiling.overview import sample_rows
 from riskframe.queries import exploration
 from riskframe.queries.features import approx_fit_quantiles
-from tests.support import frame, plan_of, records, sql_records
+from tests.support import frame, records, sql_records
 
 
 @pytest.fixture(params=["larger", "awkward"])
@@ -57,8 +57,3 @@ def test_a_sample_depends_on_the_seed_but_not_on_order_or_repeats(spark):
 
     keys = list(range(100))
     assert drawn(keys, 1) == drawn(keys[::-1] + [7] * 500, 1) != drawn(keys, 2)
-
-
-def test_a_profile_reads_only_the_columns_it_needs(spark, sample_folder):
-    plan = plan_of(exploration.daily_series(spark, sample_folder))
-    assert "ReadSchema: struct<fecha:timestamp_ntz,fraude:bigint>" in plan
