@@ -8,6 +8,8 @@ from riskframe.config.loading import read_settings, record
 
 @dataclass(frozen=True)
 class ExplorationSettings:
+    """Columns by the way they are profiled, the thresholds of the profiles, and the verdicts."""
+
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
     segments: tuple[str, ...]

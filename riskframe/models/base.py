@@ -45,6 +45,7 @@ class ClassBalance:
         return f"if({label} = 1, {literal(max(self.legitimate, 1) / max(self.frauds, 1))}, 1D)"
 
     def require(self, rows_per_class: int, split: str) -> None:
+        """Refuse to go on unless both classes have enough rows."""
         if min(self.legitimate, self.frauds) < rows_per_class:
             raise UnfitData(f"{split} needs {rows_per_class} or more rows of each class: {self}")
 

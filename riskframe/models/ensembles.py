@@ -24,6 +24,8 @@ FitMembers = Callable[[TrainingData], Members]
 
 @dataclass(frozen=True)
 class EnsembleSettings:
+    """The members by name, and the number of folds that stacking cross-validates them on."""
+
     members: tuple[str, ...]
     folds: int = 5
 

@@ -23,6 +23,7 @@ class Architecture:
     cross_rank: int
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
+        """The name and shape of every parameter, in the order of the flat vector."""
         width = len(self.centre)
         shapes: dict[str, tuple[int, ...]] = {}
         for i, (inputs, units) in enumerate(pairwise([width, *self.hidden_layers])):

@@ -78,6 +78,7 @@ class Trainer:
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
     def fit(self, name: str) -> Model:
+        """The fitted model. A thread that asks for one in training waits for it."""
         kind, settings = self.recipes.resolve(name)
         with self._locks[name]:
             if name not in self._fitted:
@@ -103,6 +104,7 @@ def save_model(spark: SparkSession, model: Model, feature_names: list[str], fold
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
+    """Read a model of any kind that ``save_model`` wrote."""
     document = read_json(spark, f"{folder}/model.json")
     if document is None:
         raise MissingArtifact(f"no model in {folder}")

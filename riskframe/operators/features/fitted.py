@@ -99,6 +99,7 @@ class FittedFeatures:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``save`` wrote. The code tables stay where they are."""
         document = read_json(spark, f"{folder}/features.json")
         if document is None:
             raise MissingArtifact(f"no fitted features in {folder}")

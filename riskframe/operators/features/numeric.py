@@ -12,16 +12,19 @@ FIT_LEVELS = CLIP_LOW, LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE, CLIP_HIGH = (0.01
 
 
 def fit_median_fill(column: SortedColumn) -> Fill:
+    """Fill with the median, or with 0 if the column has no values."""
     return Fill(column.quantile(MEDIAN) or 0.0)
 
 
 def fit_clip(column: SortedColumn) -> Clip:
+    """Clip to the 1% and 99% quantiles, so that a few extreme rows cannot steer a model."""
     if not column.n_values:
         return Clip(-math.inf, math.inf)
     return Clip(column.quantile(CLIP_LOW), column.quantile(CLIP_HIGH))
 
 
 def fit_robust_scale(column: SortedColumn) -> Scale:
+    """Centre on the median and divide by the interquartile range, or by 1 if that is zero."""
     if not column.n_values:
         return Scale(None, 1.0)
     spread = column.quantile(UPPER_QUARTILE) - column.quantile(LOWER_QUARTILE)

@@ -1,4 +1,5 @@
 """Exploratory analysis of a labelled table. ``label`` names a column that is 1 for fraud, else 0.
 
-An operator handles all its columns in the same scans and shuffles counts, not rows.
+An operator handles all its columns in the same scans and shuffles counts, not rows. A missing value
+is null; doubles must be finite.
 """

@@ -64,6 +64,7 @@ class FeatureCache:
                 raise MissingArtifact(f"{split} of feature cache {self.cache_id} is damaged; force a rebuild")
 
     def training_data(self, seed: int) -> TrainingData:
+        """TRAIN and VALID in the form that the models take."""
         train, valid = (self.matrix(split).drop("dataset_type") for split in (TRAIN, VALID))
         return TrainingData(train, valid, self.features.names, seed)
 

@@ -17,4 +17,5 @@ def equivalent_sql(name: str) -> str:
 
 
 def has_equivalent(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return (_FOLDER / f"{name}.sql").is_file()

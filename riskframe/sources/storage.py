@@ -28,6 +28,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
     file_system, location = hadoop_path(spark, pattern)
     return bool(file_system.globStatus(location))
 
@@ -44,6 +45,7 @@ def unique_name(label: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location)
     try:

@@ -68,6 +68,7 @@ class UpsertTable:
         make_folder(self.spark, path)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch changed."""
         changed = batch.selectExpr("*", f"{batch_id}L AS batch_id")
         changed.write.mode("append").parquet(self.path)
 
@@ -92,6 +93,7 @@ class StreamJob:
     def start(
         self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
+        """Start a query whose ``sink`` must take a repeated batch without harm."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             rows.writeStream.outputMode(mode)
