@@ -27,7 +27,7 @@ BITS = 64
 BLOCKS = 6
 
 # A word is one kana or Chinese character, or else a run of letters and digits.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[A-Z\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++|[{_UNSPACED}]"
 
 _WINDOW = ["doc_key", "start", "size"]

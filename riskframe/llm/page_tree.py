@@ -90,7 +90,7 @@ def parse_page(html: str) -> Element:
     """The page's body, without scripts, styles, controls, hidden elements and reader comments."""
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment; the standard parser may reject it.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
     builder.close()
     return builder.open_elements[0]
 

@@ -31,9 +31,9 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.3
     min_chars_to_judge: int = 200
-    max_word_distance: float = 0.4
+    max_word_distance: float = 0.3
     min_words_to_judge: int = 100
     min_reference_words: int = 1000
     common_words: int = 24

@@ -13,6 +13,7 @@ from riskframe.llm.quality_classifier import fit_quality_model
 from riskframe.llm.quality_rules import judge_quality
 from riskframe.llm.repeats import remove_repeats
 from riskframe.llm.token_counts import count_tokens
+from riskframe.llm.toxicity import fit_toxicity_model
 from riskframe.llm.vocabulary import read_sentencepiece, read_word_pieces
 
 
@@ -47,6 +48,14 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read_corpus_table(spark, folder, "pages"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, learned without the labels of one fold in three."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), fold(3) == 1
+    model = fit_toxicity_model(docs, _labels(spark, folder, "toxic").where(~held_out))
+    predicted = F.expr("int(score >= 0.7D) AS predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group at a similarity of 0.85 on five-word shingles, and whether it is kept."""
     return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), threshold=0.85)

@@ -58,6 +58,23 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, keep_first: bool = Tru
     )
 
 
+def cut_later_copies(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+    """The rows with ``remove_repeats`` applied to their text, without those that it leaves blank.
+
+    A column ``n_chars`` is counted anew where the text changed. All else stays as it is.
+    """
+    is_cut = F.size("removed_spans") > 0
+    cut = F.col("document").withField("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
+    remaining = remove_repeats(docs, min_bytes).select(
+        F.when(is_cut, cut).otherwise(F.col("document")).alias("document"),
+        (is_cut & ~F.col("kept_text").rlike(r"\S")).alias("is_emptied"),
+    )
+    # A filter would be pushed below the cut and repeat it; inlining an empty array drops the row instead.
+    return remaining.select(F.inline(F.when(~F.col("is_emptied"), F.array("document"))))
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, keep_first: bool = True) -> DataFrame:
     """``doc_key`` and sorted ``spans`` of the documents that ``remove_repeats`` shortens."""
     if not 1 <= min_bytes <= MAX_MIN_BYTES:
