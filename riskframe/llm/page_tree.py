@@ -46,6 +46,7 @@ _FURNITURE_WORDS = set(
 # Names such as "has-sidebar" or "tag-cookies" describe the content and not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -89,8 +90,9 @@ class Element:
 def parse_page(html: str) -> Element:
     """The page's body, without scripts, styles, controls, hidden elements and reader comments."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment; the standard parser may reject it.
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    # The standard parser rejects some marked sections and huge numbers; read both as browsers do.
+    readable = _HUGE_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-[")
+    builder.feed(readable.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     return builder.open_elements[0]
 
