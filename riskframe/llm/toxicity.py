@@ -2,8 +2,9 @@
 
 Most of a toxic document is ordinary text, and dictionaries trained on whole documents differ by little but
 noise. So the toxic Zstandard dictionary is trained on the windows that toxic documents hold far more often
-than others, and the ordinary one on the commonest windows of the rest. Documents that neither dictionary
-has seen then set the two length thresholds that flag a window, and turn flags into a probability.
+than others, and the ordinary one on the commonest windows of the rest. A trial pair of dictionaries, tried
+on documents that it has not seen, sets the two length thresholds that flag a window and the curve that
+turns flags into a probability. The final pair is then trained on all documents.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Memo, map_texts
@@ -20,7 +21,6 @@ from riskframe.llm.shuffles import store
 from riskframe.llm.training_sample import binary_labels, draw, labelled_sample
 
 DICTIONARY_BYTES = 2**16
-COMPRESSION_LEVEL = 4
 CALIBRATION_SHARE = 0.25
 # Training text per dictionary: so many windows of so many bytes, each repeated once per document.
 TRAINING_WINDOWS = 20_000
@@ -30,6 +30,11 @@ TRAINING_REPEATS = 8
 MIN_LIFT = 16
 MIN_EVIDENCE = 6.0
 
+# A deep search in large tables, so that a length tells what the dictionary holds and not what was overlooked.
+_SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "hash_log": 18, "chain_log": 18, "search_log": 6, "min_match": 5}
+# Zstandard seeks no match that starts in the last sixteen bytes of its input.
+_TAIL = bytes(range(16))
+
 # The calibration curve starts from these coefficients; see ``_evidence``.
 _PRIOR_CURVE = np.array([-3.0, 2.0, 2.0])
 _PRIOR_STRENGTH = 0.25
@@ -44,23 +49,24 @@ class Thresholds(NamedTuple):
 
 
 class Codec:
-    """Measures compressed lengths under one dictionary. It travels to tasks as the dictionary alone."""
+    """Measures compressed lengths under one dictionary. It travels to tasks as the dictionary alone.
+
+    Only the dictionary's content is used: its entropy tables would make partial matches look like whole ones.
+    """
 
     def __init__(self, dictionary: bytes):
         self.dictionary = dictionary
-        self._compressor = zstandard.ZstdCompressor(
-            COMPRESSION_LEVEL,
-            zstandard.ZstdCompressionDict(dictionary),
-            write_content_size=False,
-            write_dict_id=False,
-        )
+        settings = zstandard.ZstdCompressionParameters(window_log=17, write_content_size=0, **_SEARCH)
+        content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(compression_params=settings)
+        self._compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
     def __reduce__(self) -> tuple:
         return type(self), (self.dictionary,)
 
     def length(self, window: bytes) -> int:
         """The bytes that a window compresses to."""
-        return len(self._compressor.compress(_padded(window)))
+        return len(self._compressor.compress(_padded(window) + _TAIL))
 
 
 @dataclass(frozen=True)
@@ -104,13 +110,16 @@ def fit_toxicity_model(
     """
     sample = labelled_sample(docs, binary_labels(labels), max_docs)
     calibrates = draw("doc_id", F.lit("calibration")) < CALIBRATION_SHARE
-    telling, common = _training_windows(sample.where(~calibrates), window_words)
-    toxic, ordinary = Codec(train_dictionary(telling)), Codec(train_dictionary(common))
+    counts = _window_counts(sample.withColumn("calibrates", calibrates), window_words)
 
-    shortest = min(map(toxic.length, telling), default=0)
-    grid = [Thresholds(shortest + slack, saving) for slack, saving in product(range(5), (7, 5, 3, 1))]
+    trial_text = _training_text(counts.where("NOT calibrates"))
+    toxic, ordinary = (Codec(train_dictionary(text)) for text in trial_text)
+    shortest = min(map(toxic.length, trial_text[0]), default=0)
+    grid = [Thresholds(shortest + slack, saving) for slack, saving in product(range(1, 5), (5, 4, 3, 2))]
     fits = _calibrated(sample.where(calibrates), toxic, ordinary, window_words, grid)
     thresholds, (_, curve) = min(zip(grid, fits, strict=True), key=lambda choice: choice[1][0])
+
+    toxic, ordinary = (Codec(train_dictionary(text)) for text in _training_text(counts))
     return ToxicityModel(toxic, ordinary, window_words, thresholds, curve)
 
 
@@ -122,32 +131,39 @@ def windows(text: bytes, window_words: int) -> list[bytes]:
 
 
 def train_dictionary(counts: dict[bytes, int]) -> bytes:
-    """A dictionary for windows with these counts. Text too scant to train on serves as it is."""
+    """A dictionary for windows with these counts, commonest first.
+
+    Text that fits is kept whole, with the commonest windows last, where a match costs least. From more
+    text, Zstandard's trainer selects the segments.
+    """
+    whole = b"".join(map(_padded, reversed(counts)))
+    if len(whole) <= DICTIONARY_BYTES:
+        return whole
     samples = [_padded(window) for turn in range(TRAINING_REPEATS) for window in counts if counts[window] > turn]
-    settings = {"k": 256, "d": 8, "split_point": 1.0, "level": COMPRESSION_LEVEL}
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **settings).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(map(_padded, counts))[-DICTIONARY_BYTES:]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, split_point=1.0).as_bytes()
 
 
 def _padded(window: bytes) -> bytes:
-    """Zstandard seeks no match in the last eight bytes of its input."""
+    """Blanks mark both ends of a window, and make even the shortest worth a match."""
     return b" " + window + b" " * 9
 
 
-def _training_windows(sample: DataFrame, window_words: int) -> tuple[dict[bytes, int], dict[bytes, int]]:
-    """The telling windows of toxic documents and the common ones of others, with their document counts."""
+def _window_counts(sample: DataFrame, window_words: int) -> DataFrame:
+    """Per ``window`` and value of ``calibrates``, the ``toxic`` and ``ordinary`` documents that hold it."""
 
     def distinct_windows(text: bytes) -> tuple[list[bytes]]:
         return ([window for window in set(windows(text, window_words)) if len(window) <= TRAINING_WINDOW_BYTES],)
 
-    counts = store(
-        map_texts(sample, distinct_windows, "windows array<binary>", keep=["label"])
-        .select("label", F.explode("windows").alias("window"))
-        .groupBy("window")
+    return store(
+        map_texts(sample, distinct_windows, "windows array<binary>", keep=["label", "calibrates"])
+        .withColumn("window", F.explode("windows"))
+        .groupBy("window", "calibrates")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
     )
+
+
+def _training_text(counts: DataFrame) -> tuple[dict[bytes, int], dict[bytes, int]]:
+    """The telling windows of toxic documents and the common ones of others, with their document counts."""
     all_toxic, all_ordinary = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not (all_toxic and all_ordinary):
         return {}, {}
@@ -160,11 +176,13 @@ def _training_windows(sample: DataFrame, window_words: int) -> tuple[dict[bytes,
     )
     is_telling = (toxic * all_ordinary >= MIN_LIFT * ordinary * all_toxic) & (evidence >= MIN_EVIDENCE)
 
-    def commonest(rows: DataFrame, count: str) -> dict[bytes, int]:
-        top = rows.where(F.col(count) > 0).orderBy(F.desc(count), "window").limit(TRAINING_WINDOWS)
+    totals = counts.groupBy("window").agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
+
+    def commonest(wanted: Column, count: str) -> dict[bytes, int]:
+        top = totals.where(wanted & (F.col(count) > 0)).orderBy(F.desc(count), "window").limit(TRAINING_WINDOWS)
         return {bytes(window): n for window, n in top.select("window", count).collect()}
 
-    return commonest(counts.where(is_telling), "toxic"), commonest(counts.where(~is_telling), "ordinary")
+    return commonest(is_telling, "toxic"), commonest(~is_telling, "ordinary")
 
 
 def _calibrated(
@@ -193,7 +211,7 @@ def _evidence(flagged: np.ndarray | int, n_windows: np.ndarray | int) -> np.ndar
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """Logistic regression that is drawn towards the prior curve, by Newton steps that never raise the loss."""
+    """Logistic regression that is drawn towards the prior curve, by Newton steps of the best length."""
 
     def loss(curve: np.ndarray) -> float:
         misfit = np.logaddexp(0, (1 - 2 * labels) * (evidence @ curve)).sum()
@@ -205,7 +223,7 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndar
         slope = evidence.T @ (chance - labels) + _PRIOR_STRENGTH * (curve - _PRIOR_CURVE)
         curvature = evidence.T * (chance * (1 - chance)) @ evidence + _PRIOR_STRENGTH * np.eye(len(curve))
         step = np.linalg.solve(curvature, slope)
-        curve = min((curve - share * step for share in (1, 0.3, 0.1, 0.01, 0)), key=loss)
+        curve = min((curve - share * step for share in 0.25 ** np.arange(12)), key=loss)
     return loss(curve), curve
 
 
