@@ -23,8 +23,8 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def doc_key(docs: DataFrame) -> Column:
     """A join key that is never null. Rows have the same key when they agree in both id and text."""
-    fields = docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")
-    return F.struct(*fields)
+    # With exactly the type of a stored key, a join needs no cast and can reuse an earlier shuffle.
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(DOC_KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
