@@ -17,11 +17,13 @@ def non_finite_as_null(text: str) -> str:
 def parse_object(text: str) -> str:
     """The members of a JSON object as a map, or null if the text is anything else.
 
-    The parser ignores whatever follows the first value. Reading the text as the first of two
-    array elements makes such a tail an error.
+    The parser ignores whatever follows the first value. So the text is read as the first of two array
+    elements. The second is keyed by the text's own hash, which no tail of the text can supply.
     """
-    elements = f"try_cast(try_parse_json('[' || {text} || ',0]') AS array<map<string, variant>>)"
-    whole = f"transform(array({elements}), parts -> if(size(parts) = 2, parts[0], NULL))[0]"
+    wrapped = f"""'[' || {text} || ',{{"' || md5({text}) || '":0}}]'"""
+    elements = f"try_cast(try_parse_json({wrapped}) AS array<map<string, variant>>)"
+    is_whole = f"size(parts) = 2 AND map_contains_key(parts[1], md5({text}))"
+    whole = f"transform(array({elements}), parts -> if({is_whole}, parts[0], NULL))[0]"
     return f"if({text} RLIKE {literal(_OPENS_OBJECT)}, {whole}, NULL)"
 
 

@@ -83,6 +83,7 @@ def extract_files() -> dict[str, list[str]]:
     return {
         "plain.csv": [*csv_lines(rows[:50] + rows[:3]), ""],
         "shuffled & quoted.csv": csv_lines(rows[45:], ["remark", *reversed(names), "a", ""], csv.QUOTE_ALL),
+        "indexed.csv": csv_lines([row | {"": 7} for row in rows[10:14]], ["", *names[:9], "", *names[9:]]),
         "007": csv_lines(spelled),
         "surplus.csv": [line + ",x,y" * bool(i) for i, line in enumerate(csv_lines(rows[:4]))],
         "at_tolerance.csv": csv_lines([rows[0], *(row | {"o": "N/A"} for row in rows[1:5])]),
