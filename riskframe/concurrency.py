@@ -13,10 +13,9 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 8
 
 
-def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
-    """One task per core, unless that would give each too few rows to be worth it or too many."""
-    share = n_rows / spark.sparkContext.defaultParallelism
-    return max(math.ceil(n_rows / min(max(math.ceil(share), fewest_rows), most_rows)), 1)
+def task_count(wanted: int, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """The ``wanted`` number of tasks, unless that gives each too few rows to be worth it or too many."""
+    return max(math.ceil(n_rows / min(max(math.ceil(n_rows / wanted), fewest_rows), most_rows)), 1)
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -35,6 +35,12 @@ def outside(value: str, low: float | None, high: float | None) -> str:
     return f"({' OR '.join(f'{value} {sign} {literal(x)}' for sign, x in limits) or 'FALSE'})"
 
 
+def long_sum(terms: Sequence[str]) -> str:
+    """A sum of partial sums; one long chain would overflow the analyzer's stack."""
+    starts = range(0, len(terms), 64)
+    return " + ".join(f"double({' + '.join(terms[start : start + 64])})" for start in starts)
+
+
 def sigmoid(margin: str) -> str:
     """Log-odds as a probability."""
     return f"(1D / (1D + exp(-({margin}))))"

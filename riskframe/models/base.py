@@ -7,7 +7,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.concurrency import task_count
 from riskframe.errors import UnfitData
 from riskframe.functions.sql import literal
 from riskframe.operators.profiling.overview import class_counts
@@ -76,9 +75,8 @@ class TrainingData:
         train = self.train.selectExpr("payment_id", "y_true", "features", "'train' AS split")
         return train.union(self.valid.selectExpr(*train.columns[:-1], "'valid' AS split"))
 
-    def sharded(self, rows: DataFrame, n_rows: int, rows_per_shard: tuple[int, int]) -> DataFrame:
+    def sharded(self, rows: DataFrame, shards: int) -> DataFrame:
         """The rows dealt into even, shuffled shards that depend on the seed and not on file layout."""
-        shards = task_count(rows.sparkSession, n_rows, *rows_per_shard)
         drawn = rows.selectExpr("*", f"xxhash64({self.seed}, payment_id) AS _draw")
         return checkpoint(drawn.repartition(shards, "_draw").sortWithinPartitions("_draw").drop("_draw"))
 
@@ -101,10 +99,6 @@ class Model(ABC):
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> Self:
         """Undo ``export``."""
 
-    def score_epochs(self, rows: DataFrame) -> DataFrame:
-        """One row per input row and trained ``epoch``, with that epoch's ``y_score``."""
-        return self.score(rows, "y_score").selectExpr("*", f"'{FINAL_EPOCH}' AS epoch")
-
     def details(self, epoch: str) -> dict:
         """What the history records of an epoch beside its metrics."""
         return {}

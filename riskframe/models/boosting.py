@@ -1,33 +1,33 @@
 """Gradient-boosted trees on binned features, trained by MLlib and stopped early."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.concurrency import task_count
 from riskframe.errors import ConfigError
 from riskframe.functions.sql import named, quoted
 from riskframe.models.base import Model, TrainingData
 from riskframe.operators.runs.importance import NATIVE
 
 HOLDOUT_ONE_IN = 10
+FIRST_GUESS_TREES = 24
 
 # Every level of every tree is a Spark job, so small shards would spend their time on starting tasks.
-ROWS_PER_SHARD = (60_000, 1_000_000)
+ROWS_PER_SHARD = (20_000, 1_000_000)
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """The loss is watched on a tenth of TRAIN (``stop_on`` 'holdout') or on VALID ('valid').
 
-    MLlib stops at the first tree that does not lower it. Before ``trust_after`` trees that is more
-    often noise than a minimum, so training then goes on until ``patience`` trees have brought
-    nothing. MLlib cannot resume, so going on means fitting again.
-
-    ``min_leaf_share`` of the total weight keeps deep trees from fitting single frauds.
+    Training ends once ``patience`` trees have brought no lower loss, and keeps the trees up to the best.
+    ``min_leaf_share`` of the total weight keeps deep trees from fitting single frauds. Bins are sampled
+    from about ``shards`` shards, so that is a setting of the model and not of the cluster.
     """
 
     max_trees: int
@@ -38,12 +38,12 @@ class BoostingSettings:
     subsample: float = 1.0
     balanced: bool = True
     stop_on: str = "holdout"
-    patience: int = 10
-    trust_after: int = 10
+    patience: int = 20
+    shards: int = 256
 
     def __post_init__(self) -> None:
-        if self.stop_on not in ("holdout", "valid") or self.patience < 1:
-            raise ConfigError("stop_on must be holdout or valid, and patience at least 1")
+        if self.stop_on not in ("holdout", "valid") or min(self.max_trees, self.patience, self.shards) < 1:
+            raise ConfigError("stop_on must be holdout or valid, and max_trees, patience and shards at least 1")
 
 
 @dataclass(frozen=True)
@@ -58,10 +58,11 @@ class BoostedTrees(Model):
 
     @classmethod
     def fit(cls, data: TrainingData, settings: BoostingSettings) -> Self:
+        """MLlib can neither wait nor resume, so each fit makes room for twice the best count so far."""
         data.train_balance.require(1, "TRAIN")
         learning, watched = _learning_and_watched_rows(data, settings)
 
-        def grow(n_trees: int, rows: DataFrame = learning, **stopping: object) -> GBTClassificationModel:
+        def grow(n_trees: int) -> GBTClassificationModel:
             return GBTClassifier(
                 featuresCol="_vector",
                 weightCol="weight",
@@ -72,20 +73,18 @@ class BoostedTrees(Model):
                 minWeightFractionPerNode=settings.min_leaf_share,
                 subsamplingRate=settings.subsample,
                 seed=data.seed,
-                **stopping,
-            ).fit(rows)
+            ).fit(learning)
 
         if watched.isEmpty():
             # With no rows to show an improvement, the first tree stays the best.
             return cls(grow(1))
-        flagged = learning.selectExpr("*", "FALSE AS watched").union(watched.selectExpr("*", "TRUE"))
-        trees = grow(settings.max_trees, flagged, validationIndicatorCol="watched", validationTol=0.0)
-        best, tried = trees.getNumTrees, trees.getNumTrees + 1
-        while best < settings.trust_after and tried < min(best + settings.patience, settings.max_trees):
-            tried = min(best + settings.patience, settings.max_trees)
-            trees = grow(tried)
-            best = int(np.argmin(trees.evaluateEachIteration(watched))) + 1
-        return cls(_first_trees(trees, best))
+        best = FIRST_GUESS_TREES
+        while True:
+            budget = min(2 * best + settings.patience, settings.max_trees)
+            trees = grow(budget)
+            best = best_iteration(trees.evaluateEachIteration(watched), settings.patience)
+            if budget >= min(best + settings.patience, settings.max_trees):
+                return cls(_first_trees(trees, best))
 
     @property
     def n_trees(self) -> int:
@@ -110,6 +109,15 @@ class BoostedTrees(Model):
         return cls(GBTClassificationModel.read().session(spark).load(f"{folder}/trees"))
 
 
+def best_iteration(losses: Sequence[float], patience: int) -> int:
+    """The count of trees with the lowest loss, up to where ``patience`` trees in a row bring none lower."""
+    best = 1
+    for count, loss in enumerate(losses, start=1):
+        if count - best <= patience and loss < losses[best - 1]:
+            best = count
+    return best
+
+
 def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The model without its later trees. Only the Scala class has a constructor for this."""
     if count == model.getNumTrees:
@@ -133,7 +141,7 @@ def _learning_and_watched_rows(
     def prepared(rows: DataFrame, n_rows: int) -> DataFrame:
         vector = array_to_vector("features").alias("_vector")
         instances = rows.select("payment_id", vector, *named(label="y_true", weight=weight))
-        return data.sharded(instances, n_rows, ROWS_PER_SHARD)
+        return data.sharded(instances, task_count(settings.shards, n_rows, *ROWS_PER_SHARD))
 
     train = prepared(data.train, balance.n_rows)
     if settings.stop_on == "valid":

@@ -119,7 +119,7 @@ class StackingEnsemble(Ensemble):
         return dict(zip(self.members, self.combiner.coefficients, strict=True))
 
     def blend(self, probabilities: list[str]) -> str:
-        return self.combiner.probability(array_of(probabilities))
+        return self.combiner.probability(probabilities)
 
     def details(self, epoch: str) -> dict:
         return {"stacking_meta_coefficients": self.weights}

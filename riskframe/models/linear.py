@@ -1,5 +1,6 @@
 """The no-skill baseline and the logistic regression."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnfitData
-from riskframe.functions.numeric import sigmoid
+from riskframe.functions.numeric import long_sum, sigmoid
 from riskframe.functions.sql import array_of, literal, named
 from riskframe.models.base import Model, TrainingData
 from riskframe.operators.runs.importance import COEFFICIENT
@@ -60,6 +61,7 @@ class LogisticModel(Model):
 
     coefficients: list[float]
     intercept: float
+    iterations: int = 0
 
     @classmethod
     def fit(cls, data: TrainingData, settings: LogisticSettings) -> Self:
@@ -76,15 +78,19 @@ class LogisticModel(Model):
             maxIter=settings.max_iterations,
             tol=1e-10,
         ).fit(rows)
-        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
+        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept, fitted.summary.totalIterations)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        return rows.select("*", *named(**{output: self.probability("features")}))
+        inputs = [f"features[{i}]" for i in range(len(self.coefficients))]
+        return rows.select("*", *named(**{output: self.probability(inputs)}))
 
-    def probability(self, features: str) -> str:
-        """The model as an expression on an array of features."""
-        terms = f"zip_with({features}, {literal(self.coefficients)}, (x, w) -> x * w)"
-        return sigmoid(f"aggregate({terms}, {literal(self.intercept)}, (sum, term) -> sum + term)")
+    def probability(self, inputs: Sequence[str]) -> str:
+        """The model as an expression on its inputs."""
+        terms = (f"{literal(w)} * {x}" for w, x in zip(self.coefficients, inputs, strict=True))
+        return sigmoid(long_sum([literal(self.intercept), *terms]))
+
+    def details(self, epoch: str) -> dict:
+        return {"iterations": self.iterations}
 
     def feature_weights(self) -> tuple[str, list[float]]:
         return COEFFICIENT, self.coefficients

@@ -6,37 +6,44 @@ results. Only the parameters, whose number is fixed, pass through the applicatio
 """
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.concurrency import task_count
 from riskframe.errors import ConfigError
-from riskframe.functions.sql import literal, named, quoted
+from riskframe.functions.sql import named
 from riskframe.models.base import Model, TrainingData
 from riskframe.models.layers import Architecture
 from riskframe.operators.evaluation.ranking import ranking_metrics
 from riskframe.operators.features.numeric import fit_standard_scales
 
-ROWS_PER_SHARD = (20_000, 500_000)
+ROWS_PER_SHARD = (20_000, 200_000)
 MOMENTUM_DECAY, VARIANCE_DECAY = 0.9, 0.999
 MAX_GRADIENT_NORM = 10.0
 
+# Is shown a network after each epoch, and answers with its average precision on VALID, if there is one.
+EpochObserver = Callable[[Model], float | None]
+
 _STATE = ("parameter", "momentum", "variance")
+_SHARD_RESULT = """position int, parameter float, momentum float, variance float,
+    n_rows long, updates long, losses double, norms double"""
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """A network's shape and training.
 
-    While VALID average precision does not improve, the learning rate is cut every
-    ``plateau_epochs``, and after ``patience`` epochs training ends. Shards step side by side, so an
-    epoch has fewer steps than on one machine and the rate starts higher than is usual there.
+    Training ends ``patience`` epochs after the highest VALID average precision. The learning rate is cut
+    after every ``plateau_epochs`` in a row that fail to raise it by the share ``plateau_gain``. The steps
+    of about ``shards`` shards are averaged, so that is a setting of the model and not of the cluster.
     """
 
     hidden_layers: tuple[int, ...]
@@ -45,74 +52,76 @@ class NetworkSettings:
     dropout: float = 0.0
     batch_size: int = 512
     max_epochs: int = 100
-    learning_rate: float = 4e-3
+    learning_rate: float = 1e-3
     weight_decay: float = 1e-5
     balanced: bool = True
     patience: int = 10
-    plateau_epochs: int = 5
+    plateau_epochs: int = 6
     plateau_factor: float = 0.5
+    plateau_gain: float = 1e-4
+    min_learning_rate: float = 1e-6
+    shards: int = 256
 
     def __post_init__(self) -> None:
-        counts = (self.batch_size, self.max_epochs, self.patience, self.plateau_epochs)
+        counts = (self.batch_size, self.max_epochs, self.patience, self.plateau_epochs, self.shards)
         if not self.hidden_layers or min(counts) < 1 or not 0 <= self.dropout < 1:
             raise ConfigError("a network needs a hidden layer, positive counts and dropout below 1")
 
 
+def next_learning_rate(settings: NetworkSettings, precisions: list[float]) -> float:
+    """The rate for the epoch after those with these VALID average precisions."""
+    rate, mark, idle = settings.learning_rate, -1.0, 0
+    for precision in precisions:
+        mark, idle = (precision, 0) if precision > mark * (1 + settings.plateau_gain) else (mark, idle + 1)
+        if idle == settings.plateau_epochs:
+            rate, idle = max(rate * settings.plateau_factor, settings.min_learning_rate), 0
+    return rate
+
+
 @dataclass(frozen=True)
 class Network(Model):
-    """The parameters after each epoch. Only those of ``best_epoch`` score and are stored."""
+    """The parameters after one epoch, with the optimiser's ``figures`` for that epoch."""
 
     architecture: Architecture
-    parameters: dict[str, np.ndarray]
+    parameters: np.ndarray
     best_epoch: str
-    notes: dict[str, dict] = field(default_factory=dict)
+    figures: dict = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, data: TrainingData, settings: NetworkSettings) -> Self:
-        descent = _Descent(data, settings)
-        parameters, notes, started = {}, {}, time.monotonic()
-        rate, best, best_precision, last_cut = settings.learning_rate, 1, -1.0, 0
-        while descent.epoch < (last := min(best + settings.patience, settings.max_epochs)):
-            # No result can stop training or cut the rate before this epoch,
-            # so all epochs up to it are validated together in one pass.
-            decision = min(last, max(best, last_cut) + settings.plateau_epochs)
-            fresh = {}
-            while descent.epoch < decision:
-                descent.run_epoch(rate)
-                fresh[str(descent.epoch)] = descent.state[0]
-                elapsed = time.monotonic() - started
-                notes[str(descent.epoch)] = {"learning_rate": rate, "cumulative_seconds": elapsed}
-            parameters |= fresh
-            scores = _score_epochs(data.valid, descent.architecture, fresh)
-            results = ranking_metrics(scores, ["epoch"]).selectExpr("int(epoch)", "average_precision")
-            for epoch, precision in sorted(results.dropna().collect()):
-                if precision > best_precision:
-                    best, best_precision = epoch, precision
-            if decision - max(best, last_cut) >= settings.plateau_epochs:
-                rate, last_cut = rate * settings.plateau_factor, decision
-        return cls(descent.architecture, parameters, str(best), notes)
+    def fit(cls, data: TrainingData, settings: NetworkSettings, observe: EpochObserver | None = None) -> Self:
+        """The network at its best epoch, the earliest on ties."""
+        observe = observe or partial(_valid_precision, data)
+        descent, precisions, best, started = _Descent(data, settings), [], None, time.monotonic()
+        while best is None or descent.epoch < min(int(best.best_epoch) + settings.patience, settings.max_epochs):
+            figures = descent.run_epoch(next_learning_rate(settings, precisions))
+            figures["cumulative_seconds"] = time.monotonic() - started
+            network = cls(descent.architecture, descent.state[0], str(descent.epoch), figures)
+            precision = observe(network) or 0.0
+            if precision > max(precisions, default=-1.0):
+                best = network
+            precisions.append(precision)
+        return best
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        scores = _probabilities(self.architecture, [self.parameters[self.best_epoch]])
-        return rows.withColumn(output, scores[0])
+        # In doubles, a row's score does not depend on the batch that it falls into.
+        architecture, parameters = self.architecture, self.parameters.astype(np.float64)
 
-    def score_epochs(self, rows: DataFrame) -> DataFrame:
-        return _score_epochs(rows, self.architecture, self.parameters)
+        @F.arrow_udf("double")
+        def network_score(features: pa.Array) -> pa.Array:
+            return pa.array(architecture.forward(parameters, _matrix(features))[0])
+
+        return rows.withColumn(output, network_score("features"))
 
     def details(self, epoch: str) -> dict:
-        return self.notes.get(epoch, {})
+        return self.figures
 
     def export(self, spark: SparkSession, folder: str) -> dict:
-        return {
-            "best_epoch": self.best_epoch,
-            "architecture": asdict(self.architecture),
-            "parameters": self.parameters[self.best_epoch].tolist(),
-        }
+        return asdict(self) | {"parameters": self.parameters.tolist()}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> Self:
-        parameters = {state["best_epoch"]: np.array(state["parameters"], np.float32)}
-        return cls(Architecture(**state["architecture"]), parameters, state["best_epoch"])
+        architecture, parameters = Architecture(**state["architecture"]), np.float32(state["parameters"])
+        return cls(**state | {"architecture": architecture, "parameters": parameters})
 
 
 class _Descent:
@@ -121,8 +130,10 @@ class _Descent:
     def __init__(self, data: TrainingData, settings: NetworkSettings):
         balance = data.train_balance
         balance.require(1, "TRAIN")
+        weighted = data.train.selectExpr("*", f"{balance.ratio_weight() if settings.balanced else '1D'} AS weight")
+        self.shards = data.sharded(weighted, task_count(settings.shards, balance.n_rows, *ROWS_PER_SHARD))
         inputs = {name: f"features[{i}]" for i, name in enumerate(data.feature_names)}
-        scales = fit_standard_scales(data.train, inputs).values()
+        scales = fit_standard_scales(self.shards, inputs).values()
         self.architecture = Architecture(
             [scale.centre for scale in scales],
             [scale.spread for scale in scales],
@@ -130,27 +141,33 @@ class _Descent:
             settings.cross_layers,
             settings.cross_rank,
         )
-        weight = balance.balanced_weight() if settings.balanced else "1D"
-        weighted = data.train.selectExpr("*", f"{weight} AS weight")
-        self.shards = data.sharded(weighted, balance.n_rows, ROWS_PER_SHARD)
         initial = self.architecture.initial_parameters(data.seed)
         self.state = np.stack([initial, np.zeros_like(initial), np.zeros_like(initial)])
         self.settings, self.seed, self.epoch, self.steps = settings, data.seed, 0, 0
 
-    def run_epoch(self, rate: float) -> None:
+    def run_epoch(self, rate: float) -> dict:
+        """Train on all rows once. Returns the time, and the mean loss and gradient length of the updates."""
         self.epoch += 1
+        started = time.monotonic()
         start = (self.architecture, self.settings, self.state, self.steps, rate, (self.seed, self.epoch))
-        schema = f"position int, n_rows long, steps long, {', '.join(f'{s} float' for s in _STATE)}"
         means = {name: f"float(sum(double({name}) * n_rows) / sum(n_rows))" for name in _STATE}
+        figures = {
+            "n_train_rows": "sum(n_rows)",
+            "train_loss": "sum(losses) / sum(updates)",
+            "grad_norm": "sum(norms) / sum(updates)",
+        }
         averaged = (
-            self.shards.mapInArrow(lambda batches: _descend(batches, *start), schema)
+            self.shards.mapInArrow(lambda batches: _descend(batches, *start), _SHARD_RESULT)
             .groupBy("position")
-            .agg(*named(steps="max(steps)", **means))
+            .agg(*named(updates="max(updates)", **means, **figures))
             .toArrow()
             .sort_by("position")
         )
         self.state = np.stack([averaged[name].to_numpy() for name in _STATE])
-        self.steps = averaged["steps"][0].as_py()
+        self.steps += averaged["updates"][0].as_py()
+        found, seconds = {name: averaged[name][0].as_py() for name in figures}, time.monotonic() - started
+        speed = found["n_train_rows"] / seconds
+        return found | {"learning_rate": rate, "epoch_seconds": seconds, "rows_per_second": speed}
 
 
 def _descend(
@@ -165,53 +182,42 @@ def _descend(
     """One shard's pass of AdamW. It is seeded by the shard, so a retried task repeats itself."""
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
     parameters, momentum, variance = state.copy()
-    kept, n_rows = np.float32(1 - settings.dropout), 0
+    kept, losses, norms = np.float32(1 - settings.dropout), [], []
 
     def dropout(shape: tuple) -> np.ndarray:
         return (random.random(shape, np.float32) < kept) / kept
 
-    for batch in batches:
-        features = _matrix(batch["features"])
-        labels, weights = batch["y_true"].to_numpy(), batch["weight"].to_numpy()
-        n_rows += len(batch)
-        cuts = range(settings.batch_size, len(batch), settings.batch_size)
-        for rows in np.split(random.permutation(len(batch)), cuts):
-            probability, gradient_of = architecture.forward(parameters, features[rows], dropout)
-            gradient = gradient_of((probability - labels[rows]) * weights[rows] / settings.batch_size)
-            gradient /= max(float(np.linalg.norm(gradient)) / MAX_GRADIENT_NORM, 1.0)
-            steps += 1
-            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-            variance += (1 - VARIANCE_DECAY) * (gradient * gradient - variance)
-            scale = np.sqrt(variance / (1 - VARIANCE_DECAY**steps)) + 1e-8
-            direction = momentum / (1 - MOMENTUM_DECAY**steps) / scale
-            parameters -= rate * (direction + settings.weight_decay * parameters)
-
-    size = len(parameters)
-    counters = [np.arange(size, dtype=np.int32), np.full(size, n_rows), np.full(size, steps)]
+    if not (parts := list(batches)):
+        return
+    shard = pa.concat_batches(parts)
+    features, labels, weights = _matrix(shard["features"]), shard["y_true"].to_numpy(), shard["weight"].to_numpy()
+    cuts = range(settings.batch_size, len(shard), settings.batch_size)
+    for rows in np.split(random.permutation(len(shard)), cuts):
+        probability, gradient_of = architecture.forward(parameters, features[rows], dropout)
+        gradient = gradient_of((probability - labels[rows]) * weights[rows] / len(rows))
+        likelihood = np.where(labels[rows] == 1, probability, 1 - probability)
+        losses.append(float(np.mean(-np.log(np.maximum(likelihood, 1e-7)) * weights[rows])))
+        norms.append(float(np.linalg.norm(gradient)))
+        gradient /= max(norms[-1] / MAX_GRADIENT_NORM, 1.0)
+        steps += 1
+        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+        variance += (1 - VARIANCE_DECAY) * (gradient * gradient - variance)
+        scale = np.sqrt(variance / (1 - VARIANCE_DECAY**steps)) + 1e-8
+        direction = momentum / (1 - MOMENTUM_DECAY**steps) / scale
+        parameters -= rate * (direction + settings.weight_decay * parameters)
+
+    totals = {"n_rows": len(shard), "updates": len(norms), "losses": sum(losses), "norms": sum(norms)}
     yield pa.record_batch(
-        [*counters, parameters, momentum, variance], ["position", "n_rows", "steps", *_STATE]
+        {"position": np.arange(len(parameters), dtype=np.int32)}
+        | dict(zip(_STATE, (parameters, momentum, variance), strict=True))
+        | {name: np.full(len(parameters), total) for name, total in totals.items()}
     )
 
 
-def _score_epochs(
-    rows: DataFrame, architecture: Architecture, parameters: dict[str, np.ndarray]
-) -> DataFrame:
-    scored = rows.withColumn("_scores", _probabilities(architecture, list(parameters.values())))
-    by_epoch = f"explode(map_from_arrays({literal(list(parameters))}, _scores)) AS (epoch, y_score)"
-    return scored.selectExpr(*map(quoted, rows.columns), by_epoch)
-
-
-def _probabilities(architecture: Architecture, versions: list[np.ndarray]) -> Column:
-    """Each row's probability under each set of parameters, in doubles whatever the batch."""
-
-    @F.arrow_udf("array<double>")
-    def network_scores(features: pa.Array) -> pa.Array:
-        matrix = _matrix(features)
-        scores = [architecture.forward(p.astype(np.float64), matrix)[0] for p in versions]
-        offsets = np.arange(len(features) + 1, dtype=np.int32) * len(versions)
-        return pa.ListArray.from_arrays(offsets, np.column_stack(scores).ravel())
-
-    return network_scores("features")
+def _valid_precision(data: TrainingData, network: Model) -> float | None:
+    scores = network.score(data.valid, "y_score").selectExpr("*", "'valid' AS split")
+    measured = ranking_metrics(scores, ["split"]).first()
+    return measured and measured.average_precision
 
 
 def _matrix(features: pa.ListArray) -> np.ndarray:

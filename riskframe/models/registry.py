@@ -15,7 +15,7 @@ from riskframe.models.base import Model, TrainingData
 from riskframe.models.boosting import BoostedTrees, BoostingSettings
 from riskframe.models.ensembles import Ensemble, EnsembleSettings, StackingEnsemble, VotingEnsemble
 from riskframe.models.linear import LogisticModel, LogisticSettings, PriorModel, PriorSettings
-from riskframe.models.network import Network, NetworkSettings
+from riskframe.models.network import EpochObserver, Network, NetworkSettings
 from riskframe.sources.storage import read_json, write_json
 
 # Per model version: each name's class and the record that its hyperparameters must fit.
@@ -35,6 +35,10 @@ MODEL_VERSIONS = {
 
 _CLASSES = {kind.__name__: kind for models in MODEL_VERSIONS.values() for kind, _ in models.values()}
 
+# A fit caches its own copy of TRAIN, so all trainers and ensembles of an application share one limit.
+MAX_CONCURRENT_FITS = 6
+_fit_slots = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
+
 
 @dataclass(frozen=True)
 class Recipes:
@@ -77,14 +81,27 @@ class Trainer:
         self._fitted: dict[str, Model] = {}
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
-    def fit(self, name: str) -> Model:
-        """The fitted model. A thread that asks for one in training waits for it."""
+    def fit(self, name: str, observe: EpochObserver | None = None) -> Model:
+        """The fitted model. A thread that asks for one in training waits for it.
+
+        ``observe`` is shown each epoch of a network, which is trained anew for it, and any other model once.
+        """
         kind, settings = self.recipes.resolve(name)
+        if kind is Network:
+            with _fit_slots:
+                return Network.fit(self.data, settings, observe)
         with self._locks[name]:
             if name not in self._fitted:
-                members = [partial(self._fit_members, settings)] if issubclass(kind, Ensemble) else []
-                self._fitted[name] = kind.fit(self.data, settings, *members)
-            return self._fitted[name]
+                self._fitted[name] = self._fit_once(kind, settings)
+        if observe:
+            observe(self._fitted[name])
+        return self._fitted[name]
+
+    def _fit_once(self, kind: type[Model], settings: object) -> Model:
+        if issubclass(kind, Ensemble):
+            return kind.fit(self.data, settings, partial(self._fit_members, settings))
+        with _fit_slots:
+            return kind.fit(self.data, settings)
 
     def _fit_members(self, settings: EnsembleSettings, data: TrainingData) -> dict[str, Model]:
         trainer = self if data is self.data else Trainer(data, self.recipes)

@@ -39,8 +39,8 @@ class KeyRanges:
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], key: str) -> Self:
         """Cut stored rows that are unique in ``by`` and ``key``; all groups share the cuts."""
-        n_rows = rows.count()
-        wanted = min(task_count(rows.sparkSession, n_rows, *ROWS_PER_RANGE), MAX_RANGES)
+        n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        wanted = min(task_count(cores, n_rows, *ROWS_PER_RANGE), MAX_RANGES)
         if wanted == 1:
             return cls(1, "0")
         stride = max(n_rows // (wanted * SAMPLES_PER_RANGE), 1)

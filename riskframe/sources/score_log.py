@@ -4,6 +4,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskframe.errors import MissingArtifact
 from riskframe.functions.sql import literal, named
@@ -18,6 +19,30 @@ _SCHEMA = """payment_id bigint, y_true bigint, y_score double, export_score doub
     run_id string, epoch string, split string"""
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Rows on their way into the log, in one piece or epoch by epoch. No reader sees them yet."""
+
+    spark: SparkSession
+    rows_folder: str
+    ledger_folder: str
+
+    def add(self, scores: DataFrame) -> DataFrame:
+        """Store more rows, and return all rows of the delivery as stored."""
+        if "export_score" not in scores.columns:
+            scores = scores.selectExpr("*", "double(NULL) AS export_score")
+        scores = scores.select(*_COLUMNS).to(StructType.fromDDL(_SCHEMA))
+        scores.write.partitionBy(*RUN_EPOCH_SPLIT).mode("append").parquet(self.rows_folder)
+        return self._stored().select(*_COLUMNS)
+
+    def commit(self) -> None:
+        """Enter the delivery's runs in the ledger."""
+        self._stored().select("run_id").distinct().write.parquet(self.ledger_folder)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(self.rows_folder)
+
+
 @dataclass(frozen=True)
 class ScoreLog:
     """A log in which a run's latest delivery replaces its earlier ones.
@@ -29,15 +54,18 @@ class ScoreLog:
     spark: SparkSession
     folder: str
 
-    def deliver(self, scores: DataFrame) -> DataFrame:
-        """Store the rows of one or more runs, and return them as stored."""
-        if "export_score" not in scores.columns:
-            scores = scores.selectExpr("*", "double(NULL) AS export_score")
+    def begin(self) -> Delivery:
+        """Start a delivery that ranks after all committed ones."""
         earlier = find(self.spark, f"{self.folder}/ledger/delivery=*")
         number = int(earlier[-1].rpartition("=")[2].partition("-")[0]) + 1 if earlier else 1
-        delivery = f"delivery={number:09d}-{uuid.uuid4().hex[:8]}"
-        stored = write_table(scores.select(*_COLUMNS), f"{self.folder}/rows/{delivery}", *RUN_EPOCH_SPLIT)
-        stored.select("run_id").distinct().write.parquet(f"{self.folder}/ledger/{delivery}")
+        name = f"delivery={number:09d}-{uuid.uuid4().hex[:8]}"
+        return Delivery(self.spark, f"{self.folder}/rows/{name}", f"{self.folder}/ledger/{name}")
+
+    def deliver(self, scores: DataFrame) -> DataFrame:
+        """Store the rows of one or more runs, and return them as stored."""
+        delivery = self.begin()
+        stored = delivery.add(scores)
+        delivery.commit()
         return stored
 
     def read(self) -> DataFrame:

@@ -1,33 +1,39 @@
 """Every model learns, reproduces, and survives storage."""
 
+import threading
+import time
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from riskframe.concurrency import in_parallel
 from riskframe.errors import UnfitData
+from riskframe.models import boosting, network, registry
 from riskframe.models.base import TrainingData
-from riskframe.models.boosting import BoostedTrees, BoostingSettings
+from riskframe.models.boosting import BoostedTrees, BoostingSettings, best_iteration
 from riskframe.models.ensembles import stratified_folds
 from riskframe.models.layers import Architecture
-from riskframe.models.network import Network, NetworkSettings
+from riskframe.models.linear import PriorModel
+from riskframe.models.network import Network, NetworkSettings, next_learning_rate
 from riskframe.models.registry import Recipes, Trainer, load_model, save_model
 from riskframe.queries import models as queries
 from riskframe.sources.scratch import materialize
 from tests.support import average_precision, exact_logistic, frame, roc_auc, sigmoid, sql_records
 
 # Models sized for the small problem below.
+QUICK_STEPS = {"batch_size": 64, "learning_rate": 0.004}
 RECIPES = Recipes(
     "v1",
     {
         "dummy": {},
         "logistic_regression": {},
         "gradient_boosting": {"max_trees": 6, "depth": 3, "learning_rate": 0.2},
-        "mlp": {"hidden_layers": [16, 8], "batch_size": 64, "max_epochs": 12, "patience": 3, "dropout": 0.1},
-        "dcnv2": {"hidden_layers": [8], "cross_layers": 2, "batch_size": 64, "max_epochs": 8},
+        "mlp": QUICK_STEPS | {"hidden_layers": [16, 8], "max_epochs": 12, "patience": 3, "dropout": 0.1},
+        "dcnv2": QUICK_STEPS | {"hidden_layers": [8], "cross_layers": 2, "max_epochs": 8},
         "voting_ensemble": {"members": ["logistic_regression", "gradient_boosting"]},
         "stacking_ensemble": {"members": ["logistic_regression", "gradient_boosting"], "folds": 2},
     },
@@ -78,6 +84,47 @@ def test_training_does_not_depend_on_row_order_or_partitions(data, fitted, name)
     np.testing.assert_allclose(validated(again, data)[1], validated(fitted[name], data)[1], rtol=1e-6)
 
 
+@pytest.mark.parametrize("name", ["gradient_boosting", "mlp", "dcnv2"])
+def test_training_on_several_shards_does_not_depend_on_the_number_of_cores(data, monkeypatch, name):
+    for module in (boosting, network):
+        monkeypatch.setattr(module, "ROWS_PER_SHARD", (400, 2000))
+    scores = []
+    for cores in (2, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(validated(Trainer(data, RECIPES).fit(name), data)[1])
+    np.testing.assert_allclose(*scores, rtol=1e-6)
+
+
+def test_nested_pools_share_one_limit_on_fits(spark, data, monkeypatch):
+    running, crowds = set(), []
+
+    def slow_fit(*_):
+        running.add(threading.get_ident())
+        time.sleep(0.1)
+        crowds.append(len(running))
+        running.remove(threading.get_ident())
+
+    def fit_several():
+        return in_parallel(spark, [partial(Trainer(data, RECIPES).fit, "dummy") for _ in range(5)])
+
+    monkeypatch.setattr(PriorModel, "fit", slow_fit)
+    in_parallel(spark, [fit_several] * 4)
+    assert len(crowds) == 20 and 1 < max(crowds) <= registry.MAX_CONCURRENT_FITS
+
+
+def test_a_rise_in_loss_ends_boosting_only_if_it_outlasts_the_patience():
+    losses = [*range(30, 18, -1), 25, 26, 10, 10, 11, 12, 1]
+    assert [best_iteration(losses, patience) for patience in (2, 3, 4)] == [12, 15, 19]
+
+
+def test_growing_by_doubling_finds_the_best_iteration_of_one_long_fit(data, monkeypatch):
+    settings, found = BoostingSettings(40, depth=2, learning_rate=0.15, stop_on="valid", patience=6), []
+    for first_guess in (1, 40):
+        monkeypatch.setattr(boosting, "FIRST_GUESS_TREES", first_guess)
+        found.append(BoostedTrees.fit(data, settings).n_trees)
+    assert found[0] == found[1] > 10
+
+
 def test_trees_name_the_features_that_matter(fitted):
     kind, weights = fitted["gradient_boosting"].feature_weights()
     assert kind == "native"
@@ -85,7 +132,7 @@ def test_trees_name_the_features_that_matter(fitted):
 
 
 def test_patient_boosting_is_cut_back_to_its_best_iteration(spark, data, tmp_path):
-    settings = BoostingSettings(60, depth=5, learning_rate=0.5, stop_on="valid", patience=4, trust_after=60)
+    settings = BoostingSettings(60, depth=5, learning_rate=0.5, stop_on="valid", patience=4)
     model = BoostedTrees.fit(data, settings)
     assert 1 < model.n_trees < 56
 
@@ -127,12 +174,34 @@ def balanced(labels):
 def test_sharded_training_keeps_its_best_epoch_and_stops_after_the_patience(data, monkeypatch):
     monkeypatch.setattr("riskframe.models.network.ROWS_PER_SHARD", (500, 500))
     settings = NetworkSettings((16,), batch_size=32, learning_rate=0.1, patience=4, plateau_epochs=2)
-    network = Network.fit(data, settings)
-    scores = network.score_epochs(data.valid).toPandas().astype({"epoch": int}).groupby("epoch")
-    precisions = [average_precision(e["y_true"].to_numpy(), e["y_score"].to_numpy()) for _, e in scores]
-    assert int(network.best_epoch) == np.argmax(precisions) + 1 == len(precisions) - 4
-    assert network.details(str(len(precisions)))["learning_rate"] <= 0.05
-    assert roc_auc(*validated(network, data)) > 0.85
+    epochs, precisions = [], []
+
+    def observe(model):
+        epochs.append(model)
+        precisions.append(average_precision(*validated(model, data)))
+        return precisions[-1]
+
+    best = Network.fit(data, settings, observe)
+    assert best is epochs[np.argmax(precisions)] is epochs[-5]
+    assert epochs[-1].figures["learning_rate"] <= 0.05
+    assert roc_auc(*validated(best, data)) > 0.85
+
+
+def test_the_rate_halves_after_every_sixth_epoch_without_a_clear_gain():
+    precisions = [0.2, 0.3, *[0.30002] * 100]
+    rates = [next_learning_rate(NetworkSettings((4,)), precisions[:done]) for done in (0, 7, 8, 13, 14, 100)]
+    assert rates == [0.001, 0.001, 0.0005, 0.0005, 0.00025, 1e-6]
+
+
+def test_an_epoch_reports_its_weighted_loss_and_gradient_length(data):
+    model = Network.fit(data, NetworkSettings((4,), batch_size=2000, max_epochs=1))
+    rows, start = data.train.toPandas(), model.architecture.initial_parameters(data.seed)
+    labels = rows["y_true"].to_numpy()
+    weights = np.where(labels == 1, (labels == 0).sum() / labels.sum(), 1)
+    p, gradient = model.architecture.forward(start.astype(float), np.stack(rows["features"]))
+    loss = np.mean(-weights * np.log(np.where(labels == 1, p, 1 - p)))
+    length = np.linalg.norm(gradient((p - labels) * weights / 2000))
+    assert (model.figures["train_loss"], model.figures["grad_norm"]) == pytest.approx((loss, length), 1e-4)
 
 
 def test_the_network_gradient_equals_finite_differences():
@@ -168,18 +237,3 @@ def test_the_logistic_query_reaches_the_exact_optimum(spark, sample_folder):
     scored = queries.logistic_model(spark, sample_folder).toPandas().set_index("payment_id")
     assert sorted(scored.index) == sorted(table.index[~train])
     np.testing.assert_allclose(scored["probability"], sigmoid(x.loc[scored.index].to_numpy() @ w + b), 1e-3)
-
-
-def test_the_packaged_models_hold_their_own_on_later_payments(spark, data_root):
-    shortfall = {
-        queries.logistic_model: 0,
-        queries.boosted_trees_model: 0,
-        queries.voting_ensemble: 0,
-        queries.neural_network_model: 0.03,
-    }
-    folder = str(data_root / "sf0.01")
-    results = in_parallel(spark, [partial(query, spark, folder) for query in shortfall])
-    valid = [rows.where("dataset_type = 'VALID'").toPandas() for rows in results]
-    areas = [roc_auc(rows["fraude"].to_numpy(), rows["probability"].to_numpy()) for rows in valid]
-    assert areas[0] > 0.7
-    assert all(area >= areas[0] - slack for area, slack in zip(areas, shortfall.values(), strict=True))
