@@ -2,15 +2,15 @@
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskframe.concurrency import in_parallel
 from riskframe.functions.numeric import ratio
-from riskframe.functions.sql import array_of, literal, named, quoted
+from riskframe.functions.sql import array_of, is_in, literal, named, quoted
+from riskframe.operators import lookup
 from riskframe.operators.evaluation.ranking import ranking_metrics
-from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import running_sums
 from riskframe.operators.profiling.distributions import numeric_values
 from riskframe.operators.profiling.overview import class_counts, per_column, prevalence
@@ -83,10 +83,10 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     in_scope = {"every": "TRUE"} | {scope[x]: f"{x} IS NOT NULL" for x in inputs if scope[x] != "every"}
 
     ranks = _centred_ranks(numbers, in_scope)
-    totals = ranks.groupBy("column_name").agg(
-        *named(**{s: f"struct(sum({s}), sum({s} * rank_{s} * rank_{s}))" for s in in_scope})
-    )
-    moments = {(row.column_name, s): row[s] for row in totals.collect() for s in in_scope}
+    sums = {s: f"struct(sum({s}), sum({s} * rank_{s} * rank_{s}))" for s in in_scope}
+    totals = ranks.groupBy("column_name").agg(*named(n_values="count(*)", **sums)).collect()
+    moments = {(row.column_name, s): row[s] for row in totals for s in in_scope}
+    n_values = dict.fromkeys(inputs, 0) | {row.column_name: row.n_values for row in totals}
 
     def rho(x: str, y: str) -> str:
         n_rows, squares_x = moments.get((x, scope[y]), (0, 0.0))
@@ -98,7 +98,7 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     strongest_first = "round(abs(rho), 9) DESC NULLS LAST, first_column, second_column"
     return (
-        _with_ranks(numbers, ranks, list(in_scope))
+        _with_ranks(numbers, ranks, list(in_scope), n_values)
         .select(named(pairs=array_of(rho(x, y) for x, y in combinations(inputs, 2))))
         .selectExpr("inline(pairs)")
         .selectExpr(
@@ -122,20 +122,27 @@ def _centred_ranks(numbers: DataFrame, scopes: dict[str, str]) -> DataFrame:
     return materialize(sums.select(*counts.columns, *named(**centred)))
 
 
-def _with_ranks(numbers: DataFrame, ranks: DataFrame, scopes: Sequence[str]) -> DataFrame:
-    """Join each column's ranks. Those too many to broadcast go first, while the rows are narrow."""
-    lookups = [
-        Lookup(
-            ranks.where(f"column_name = '{x}'").selectExpr(
-                f"value AS {x}", *(f"rank_{scope} AS {x}_{scope}" for scope in scopes)
-            ),
-            [x],
-            stored=True,
-        )
-        for x in numbers.columns
-    ]
-    in_parallel(numbers.sparkSession, [lambda one=one: one.is_small for one in lookups])
-    ranked = numbers
-    for lookup in sorted(lookups, key=lambda one: one.is_small):
-        ranked = lookup.join(ranked, "left", probe=numbers)
+def _with_ranks(numbers: DataFrame, ranks: DataFrame, scopes: list[str], n_values: dict[str, int]) -> DataFrame:
+    """Each row's ranks. The columns with the fewest values share one budget for broadcasting theirs."""
+    fewest_first = sorted(n_values, key=n_values.get)
+    sizes = accumulate(n_values[x] * (24 + 8 * len(scopes)) for x in fewest_first)
+    small = [x for x, size in zip(fewest_first, sizes, strict=True) if size <= lookup.BROADCAST_BYTES]
+    large = fewest_first[len(small) :]
+    ranked = _with_shuffled_ranks(numbers, ranks, scopes, large) if large else numbers
+    for x in small:
+        columns = (f"rank_{scope} AS {x}_{scope}" for scope in scopes)
+        own = ranks.where(f"column_name = '{x}'").selectExpr(f"value AS {x}", *columns)
+        ranked = ranked.join(F.broadcast(own), x, "left")
     return ranked
+
+
+def _with_shuffled_ranks(numbers: DataFrame, ranks: DataFrame, scopes: list[str], large: list[str]) -> DataFrame:
+    """Replace any number of ``large`` columns by their ranks, with one join and one regrouping."""
+    keyed = materialize(numbers.selectExpr("*", "monotonically_increasing_id() AS row_key"))
+    values = unpivot(keyed, {x: x for x in large}, ["row_key"]).where("value IS NOT NULL")
+    wanted = ranks.where(is_in("column_name", large)).drop(*scopes)
+    found = lookup.Lookup(wanted, ["column_name", "value"], stored=True).join(values)
+    carried = {x: f"max({x})" for x in numbers.columns if x not in large}
+    pivoted = {f"{x}_{s}": f"max(rank_{s}) FILTER (WHERE column_name = '{x}')" for x in large for s in scopes}
+    parts = found.unionByName(keyed.drop(*large), allowMissingColumns=True)
+    return parts.groupBy("row_key").agg(*named(**carried, **pivoted))

@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from riskframe.concurrency import in_parallel
-from riskframe.functions.sql import is_in, literal, named, quoted
+from riskframe.functions.sql import literal, named, quoted
 from riskframe.operators.lookup import Lookup
-from riskframe.sources.storage import make_folder
+from riskframe.sources.storage import find, hadoop_path, is_folder, make_folder, unique_name
+
+COMPACT_EVERY = 10
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class LandingTable:
@@ -34,49 +38,80 @@ class LandingTable:
             # A batch is small beside the days it touches, so its keys go to them, not the reverse.
             arriving = Lookup(dated.select(quoted(self.key)).distinct(), [self.key], stored=True)
             unseen = unseen.join(arriving.join(nearby), self.key, "left_anti")
-        unseen.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
+        by_key = unseen.hint("rebalance", "day").sortWithinPartitions("day", quoted(self.key))
+        by_key.write.partitionBy("day").mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self._scan().drop("day")
+        return self._scan(self.path).drop("day")
 
     def stream(self) -> DataFrame:
         """Every stored row exactly once, as it lands."""
         return self.spark.readStream.schema(self.schema).parquet(self.path).drop("day")
 
     def _keys_near(self, dated: DataFrame) -> DataFrame:
-        """The stored keys in the batch's days and key range; the scan skips all other files."""
+        """The stored keys in the batch's days and key range. No other day is even listed."""
         key = quoted(self.key)
-        days, lowest, highest = dated.selectExpr("collect_set(day)", f"min({key})", f"max({key})").first()
-        in_days = f"{is_in('day', days)} OR day IS NULL"
+        names = f"collect_set(nvl(string(day), '{_NULL_PARTITION}'))"
+        days, lowest, highest = dated.selectExpr(names, f"min({key})", f"max({key})").first()
+        folders = [folder for day in days if is_folder(self.spark, folder := f"{self.path}/day={day}")]
         in_range = f"{key} >= {literal(lowest)} AND {key} <= {literal(highest)}"
-        return self._scan().where(in_days).where(in_range).select(key)
+        return self._scan(*folders).where(in_range).select(key)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
 
 class UpsertTable:
     """A table of aggregates in which a batch's rows replace earlier ones with the same keys.
 
-    Batches are appended under their number and the latest version wins on reading, so a replayed
-    batch only repeats itself.
+    Each batch writes a folder of its own, once, and the latest version wins on reading. Every
+    ``COMPACT_EVERY``th folder is a snapshot of the whole table, and readers open nothing older. A writer
+    removes the folders that it made itself once two snapshots have superseded them.
     """
 
     def __init__(self, like: DataFrame, path: str, keys: Sequence[str]):
         self.spark, self.path, self.keys, self.columns = like.sparkSession, path, keys, like.columns
         self.schema = StructType([*like.schema, StructField("batch_id", LongType())])
+        self._written: list[str] = []
         make_folder(self.spark, path)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Store the rows that a batch changed."""
-        changed = batch.selectExpr("*", f"{batch_id}L AS batch_id")
-        changed.write.mode("append").parquet(self.path)
+        rows, current = batch.selectExpr("*", f"{batch_id}L AS batch_id"), self._current()
+        if any(name.startswith(f"{batch_id:012d}-") for name in current):
+            # A replayed batch is stored already, but must still be read for its state to be committed.
+            rows.write.format("noop").mode("append").save()
+            return
+        compacts = len(current) >= COMPACT_EVERY
+        if compacts:
+            rows = self._latest(rows.unionByName(self._versions(current)))
+        name = unique_name(f"{batch_id:012d}-{'snapshot' if compacts else 'changes'}")
+        rows.hint("rebalance").write.parquet(f"{self.path}/{name}")
+        if compacts:
+            self._remove_own_except(current)
+        self._written.append(name)
 
     def read(self) -> DataFrame:
-        versions = self.spark.read.schema(self.schema).parquet(self.path)
-        latest = f"max_by(struct({', '.join(map(quoted, self.columns))}), batch_id)"
+        return self._latest(self._versions(self._current())).drop("batch_id")
+
+    def _current(self) -> list[str]:
+        """The complete folders from the latest snapshot on."""
+        names = [marker.split("/")[-2] for marker in find(self.spark, f"{self.path}/*/_SUCCESS")]
+        return names[max((i for i, name in enumerate(names) if "-snapshot-" in name), default=0) :]
+
+    def _versions(self, names: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = f"max_by(struct({', '.join(map(quoted, self.schema.names))}), batch_id)"
         return versions.groupBy(*self.keys).agg(*named(latest=latest)).select("latest.*")
 
+    def _remove_own_except(self, kept: list[str]) -> None:
+        for name in set(self._written) - set(kept):
+            file_system, location = hadoop_path(self.spark, f"{self.path}/{name}")
+            file_system.delete(location, True)
+            self._written.remove(name)
+
 
 @dataclass
 class StreamJob:
@@ -116,8 +151,7 @@ class StreamJob:
         ]
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            if len(routes) > 1:
-                batch.persist()
+            batch.persist()
             try:
                 targets = zip(tables, routes.values(), strict=True)
                 adds = [partial(table.add_unseen, route(batch)) for table, route in targets]

@@ -12,7 +12,7 @@ from riskframe.serving.bundle import Bundle
 from riskframe.sources.tables import stream_table
 from riskframe.streaming.payments import ingest_payments, track_daily_rates, track_market_rates
 from riskframe.streaming.requests import monitor_requests, score_stream
-from riskframe.streaming.sinks import LandingTable, StreamJob, UpsertTable
+from riskframe.streaming.sinks import COMPACT_EVERY, LandingTable, StreamJob, UpsertTable
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, records, sql_records
 
@@ -96,6 +96,19 @@ def test_request_streams_write_each_request_once(spark, awkward_folder, tmp_path
     assert (quarantine.read().count(), late.read().count()) == tuple(totals)
 
 
+def test_a_long_stream_keeps_few_files_and_removes_only_its_own(spark, tmp_path):
+    def batch(number):
+        return spark.range(2, numPartitions=1).selectExpr(f"(id + {number}) % 30 AS key", f"{number} AS seen")
+
+    UpsertTable(batch(0), str(tmp_path), ["key"]).upsert(batch(0), 0)
+    of_an_earlier_run, table = set(tmp_path.iterdir()), UpsertTable(batch(0), str(tmp_path), ["key"])
+    for number in sorted([*range(1, 50), 10, 20]):
+        table.upsert(batch(number), number)
+        assert len(list(tmp_path.glob("*/*.parquet"))) <= 2 * COMPACT_EVERY + 1
+    assert dict(table.read().collect()) == {(n + step) % 30: n for n in range(50) for step in range(2)}
+    assert of_an_earlier_run <= set(tmp_path.iterdir())
+
+
 def test_running_queries_pick_up_new_files(spark, tmp_path):
     feed = Feed(spark, tmp_path / "in", "payments", [awkward.payment(key, 0) for key in range(9)])
     job = StreamJob(str(tmp_path / "out"), interval="100 milliseconds")
