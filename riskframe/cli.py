@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 
 from riskframe.config import ExplorationSettings, FeatureSet, PromotionPolicy
 from riskframe.errors import RiskframeError
-from riskframe.operators.evaluation.alignment import require_parity
 from riskframe.operators.runs.histories import inspect_epochs
 from riskframe.operators.runs.importance import variable_importance
 from riskframe.operators.runs.selection import compare_latest_runs, rank_runs
-from riskframe.operators.splitting import VALID
+from riskframe.operators.splitting import TEST, VALID
 from riskframe.plans.dataset import Dataset, build_dataset, manifest_table
 from riskframe.plans.end_to_end import extracts_to_decisions
 from riskframe.plans.experiment import Experiment, Versions
@@ -21,6 +20,7 @@ from riskframe.plans.exploration import write_chart_tables, write_exploration_re
 from riskframe.plans.feature_cache import build_feature_cache
 from riskframe.plans.promotion import (
     bundle_in_service,
+    cache_in_service,
     folder_in_service,
     promote_logged_run,
     promote_trained_run,
@@ -28,9 +28,11 @@ from riskframe.plans.promotion import (
 from riskframe.plans.release import Promotion
 from riskframe.plans.scoring import backtest, score_requests
 from riskframe.plans.workspace import Workspace
-from riskframe.serving.export import export_tree_tables
+from riskframe.serving.export import export_bundle
 from riskframe.session import build_session
 from riskframe.sources.extracts import Extracts
+from riskframe.sources.feature_matrix import FeatureMatrix
+from riskframe.sources.storage import write_table
 from riskframe.sources.tables import read_table, spread, stream_table
 from riskframe.streaming.payments import ingest_payments, track_daily_rates, track_market_rates
 from riskframe.streaming.requests import monitor_requests, score_stream
@@ -44,6 +46,7 @@ TOP_VARIABLES = 20
 _OPTIONS = {
     "--extracts": {"required": True, "help": "folder of headed CSV files"},
     "--data": {"required": True, "help": "folder of tables, such as score_requests.parquet"},
+    "--matrix": {"help": "folder of a stored feature table; VALID and TEST of the cache if left out"},
     "--model": {"default": "gradient_boosting", "help": "name of the model"},
     "--models": {"nargs": "+", "help": "the candidates; all configured models if left out"},
     "--feature-version": {"default": "v1"},
@@ -73,7 +76,7 @@ def freeze(workspace: Workspace, args: Args) -> None:
     """Validate CSV extracts and freeze them as the dataset."""
     extracts = Extracts.from_folder(workspace.spark, args.extracts)
     print("built" if build_dataset(workspace, extracts, force=args.force) else "unchanged")
-    _show(manifest_table(workspace).drop("source_hash", "output_hash"))
+    _report(workspace, manifest_table(workspace).drop("source_hash", "output_hash"), "dataset_type")
 
 
 @_command()
@@ -81,7 +84,7 @@ def explore(workspace: Workspace, args: Args) -> None:
     """Profile the dataset and write the evidence on every feature."""
     settings, folder = ExplorationSettings.load(root=workspace.config_root), workspace.new_folder("explored")
     job = (Dataset.load(workspace).rows, workspace.contract, settings, folder)
-    _show(write_exploration_report(*job).orderBy("feature"))
+    _report(workspace, write_exploration_report(*job), "feature")
     write_chart_tables(*job)
     print(folder)
 
@@ -99,8 +102,8 @@ def features(workspace: Workspace, args: Args) -> None:
 def train(workspace: Workspace, args: Args) -> None:
     """Train one model and store it as a run."""
     run = _experiment(workspace, args).run(args.model)
-    best = run.metrics.where(f"epoch = '{run.model.best_epoch}'").orderBy("split")
-    _show(best.select("epoch", "split", "n_rows", "average_precision", "roc_auc", "brier"))
+    best = run.metrics.where(f"epoch = '{run.model.best_epoch}'")
+    _report(workspace, best.select("epoch", "split", "n_rows", "average_precision", "roc_auc", "brier"), "split")
     print(run.run_id)
 
 
@@ -108,13 +111,13 @@ def train(workspace: Workspace, args: Args) -> None:
 def benchmark(workspace: Workspace, args: Args) -> None:
     """Train several models and rank them on VALID."""
     experiment = _experiment(workspace, args)
-    _show(experiment.benchmark(args.models or list(experiment.recipes.hyperparameters)))
+    _report(workspace, experiment.benchmark(args.models or list(experiment.recipes.hyperparameters)), "place")
 
 
 @_command(*_VERSIONS)
 def compare(workspace: Workspace, args: Args) -> None:
     """Rank the latest stored run of each model."""
-    _show(_latest_runs(workspace, args))
+    _report(workspace, _latest_runs(workspace, args), "place")
 
 
 @_command("--model", *_VERSIONS)
@@ -122,7 +125,7 @@ def inspect(workspace: Workspace, args: Args) -> None:
     """Show all that a model's latest run logged at its best epoch."""
     runs = _latest_runs(workspace, args).select("model", "run_id", "best_epoch")
     figures = inspect_epochs(runs.where(runs.model == args.model).join(workspace.histories(), "run_id"))
-    _show(figures.drop("model", "run_id").orderBy("section", "setting", "metric"))
+    _report(workspace, figures.drop("model", "run_id"), "section", "setting", "metric")
 
 
 @_command(*_VERSIONS)
@@ -130,7 +133,7 @@ def importance(workspace: Workspace, args: Args) -> None:
     """Show the variables that weigh most in each model's latest run."""
     variables = variable_importance(workspace.weights(), TOP_VARIABLES)
     latest = _latest_runs(workspace, args).select("model", "run_id")
-    _show(latest.join(variables, "run_id").drop("run_id").orderBy("model", "place"))
+    _report(workspace, latest.join(variables, "run_id").drop("run_id"), "model", "place")
 
 
 @_command("--policy-version", "--winner", "--force-test")
@@ -166,7 +169,19 @@ def score(workspace: Workspace, args: Args) -> None:
     """Decide a table of requests with the bundle in service."""
     folder = workspace.new_folder("scored")
     decisions = score_requests(_requests(workspace, args), bundle_in_service(workspace), folder)
-    _show(decisions.groupBy("decision").count())
+    decisions.groupBy("decision").count().show()
+    print(folder)
+
+
+@_command("--matrix")
+def score_matrix(workspace: Workspace, args: Args) -> None:
+    """Score an already transformed table with the model and calibrator in service."""
+    if args.matrix:
+        matrix = FeatureMatrix.load(workspace.spark, args.matrix)
+    else:
+        matrix = cache_in_service(workspace).named_matrix(VALID, TEST)
+    folder = workspace.new_folder("matrix-scores")
+    write_table(bundle_in_service(workspace).score_matrix(matrix), folder)
     print(folder)
 
 
@@ -175,16 +190,14 @@ def replay(workspace: Workspace, args: Args) -> None:
     """Show what the bundle in service would have earned on labelled payments."""
     payments, bundle = read_table(workspace.spark, args.data, "payments"), bundle_in_service(workspace)
     days = backtest(payments, bundle, workspace.contract, _policy(workspace, args).economics)
-    _show(days.orderBy("payment_date"))
+    _report(workspace, days, "payment_date")
 
 
 @_command()
 def export(workspace: Workspace, args: Args) -> None:
-    """Export the trees in service to portable tables, and check them on VALID."""
+    """Export the whole bundle in service to portable tables, and check them on VALID."""
     source, folder = folder_in_service(workspace), workspace.new_folder("exported")
-    tables = export_tree_tables(workspace.spark, source, folder)
-    served = bundle_in_service(workspace).decide(Dataset.load(workspace).split(VALID))
-    require_parity(tables.score(served, "exported"), "raw_score", "exported", "the export")
+    export_bundle(workspace.spark, source, folder, Dataset.load(workspace).split(VALID))
     print(folder)
 
 
@@ -195,7 +208,7 @@ def run_all(workspace: Workspace, args: Args) -> None:
     decisions = extracts_to_decisions(
         workspace, *inputs, _policy(workspace, args), args.model, _versions(args), args.seed
     )
-    _show(decisions.groupBy("decision").count())
+    decisions.groupBy("decision").count().show()
 
 
 @_command("--data", "--interval")
@@ -275,5 +288,8 @@ def _announce(promotion: Promotion) -> None:
     print(f"threshold {promotion.threshold:.6f}; see {promotion.folder}/model_card.md")
 
 
-def _show(report: DataFrame) -> None:
-    report.show(SHOWN_ROWS, truncate=False)
+def _report(workspace: Workspace, report: DataFrame, *order: str) -> None:
+    """Store the whole report, and print its first rows and where it is."""
+    folder = workspace.new_folder("reports")
+    write_table(report, folder).orderBy(*order).show(SHOWN_ROWS, truncate=False)
+    print(f"all rows: {folder}")

@@ -64,6 +64,7 @@ class PromotionPolicy:
     bootstrap_resamples: int
     bootstrap_alpha: float
     stability_days: int
+    bootstrap_resolution: int = 1000
 
     def __post_init__(self) -> None:
         if self.threshold_policy not in (PROFIT_POLICY, *COUNT_POLICIES):

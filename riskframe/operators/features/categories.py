@@ -9,9 +9,9 @@ from riskframe.functions.sql import array_of, literal, named, quoted
 from riskframe.operators.features.steps import Codes, KeepFrequent, OneHot, Token
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import number_rows
+from riskframe.session import limit
 
 MIN_CATEGORY_SHARE = 0.01
-MAX_ONE_HOT_LEVELS = 1000
 TARGET_FOLDS = 5
 TARGET_SMOOTHING = 10.0
 
@@ -45,9 +45,10 @@ def fit_frequent(train: DataFrame, value: str) -> KeepFrequent:
 
 def fit_one_hot(train: DataFrame, value: str) -> OneHot:
     """One level per training category, in code point order."""
-    levels = _counts(train, value).select("_category").take(MAX_ONE_HOT_LEVELS + 1)
-    if len(levels) > MAX_ONE_HOT_LEVELS:
-        raise ConfigError(f"over {MAX_ONE_HOT_LEVELS} one-hot levels: merge rare categories first")
+    most = limit(train.sparkSession, "maxOneHotLevels")
+    levels = _counts(train, value).select("_category").take(most + 1)
+    if len(levels) > most:
+        raise ConfigError(f"over {most} one-hot levels: merge rare categories or raise maxOneHotLevels")
     return OneHot(sorted(level for (level,) in levels))
 
 

@@ -22,10 +22,10 @@ from riskframe.sources.extracts import Extracts
 from riskframe.sources.scratch import materialize
 from riskframe.sources.storage import (
     is_folder,
-    read_json,
+    publish_json,
+    read_published,
     unique_name,
     write_csv,
-    write_json,
     write_table,
 )
 
@@ -63,7 +63,7 @@ class Dataset:
 def read_manifest(workspace: Workspace) -> dict | None:
     """The record of the current dataset; None if no build has finished or its table is gone."""
     spark, folder = workspace.spark, workspace.dataset_folder
-    manifest = read_json(spark, f"{folder}/manifest.json")
+    manifest = read_published(spark, f"{folder}/manifest")
     return manifest if manifest and is_folder(spark, f"{folder}/{manifest['build']}/table") else None
 
 
@@ -114,7 +114,7 @@ def build_dataset(workspace: Workspace, extracts: Extracts, *, force: bool = Fal
         "cleaning": {"n_source_rows": n_source_rows, "n_duplicates": n_duplicates},
         "split": asdict(split) | {"parts": [part.asDict() for part in splits]},
     }
-    write_json(spark, f"{workspace.dataset_folder}/manifest.json", manifest)
+    publish_json(spark, f"{workspace.dataset_folder}/manifest", manifest)
     return True
 
 

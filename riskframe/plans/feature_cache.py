@@ -20,7 +20,8 @@ from riskframe.operators.fingerprint import digest
 from riskframe.operators.splitting import SPLITS, TRAIN, VALID
 from riskframe.plans.dataset import Dataset
 from riskframe.plans.workspace import Workspace
-from riskframe.sources.storage import read_json, unique_name, write_json, write_table
+from riskframe.sources.feature_matrix import FeatureMatrix
+from riskframe.sources.storage import publish_json, read_published, unique_name, write_table
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,10 @@ class FeatureCache:
             "dataset_type", *named(**columns, features=self.features.vector)
         )
 
+    def named_matrix(self, *splits: str) -> FeatureMatrix:
+        """The same with the names of the features, as a bundle takes it."""
+        return FeatureMatrix(self.matrix(*splits), self.features.names)
+
     def check(self) -> None:
         """Load every split back, and refuse a cache whose rows are not those its metadata counted."""
         for split, found in _split_sizes(self.matrix(*SPLITS), "y_true").items():
@@ -71,11 +76,14 @@ class FeatureCache:
 
 def find_feature_cache(workspace: Workspace, dataset: Dataset, features: FeatureSet) -> FeatureCache:
     """The cache of exactly this data, split, configuration and code."""
-    cache_id = _cache_id(workspace, dataset, features)
-    folder = workspace.cache_folder(features.version, cache_id)
-    metadata = read_json(workspace.spark, f"{folder}/metadata.json")
+    return open_feature_cache(workspace, features.version, _cache_id(workspace, dataset, features))
+
+
+def open_feature_cache(workspace: Workspace, feature_version: str, cache_id: str) -> FeatureCache:
+    """The cache of that id, such as the one that a run was trained on."""
+    metadata = read_published(workspace.spark, f"{workspace.cache_folder(feature_version, cache_id)}/metadata")
     if metadata is None:
-        raise MissingArtifact(f"no feature cache {features.version}/{cache_id}; build it first")
+        raise MissingArtifact(f"no feature cache {feature_version}/{cache_id}; build it first")
     return FeatureCache(workspace, metadata, reused=True)
 
 
@@ -90,7 +98,7 @@ def build_feature_cache(
     features.check(contract)
     cache_id = _cache_id(workspace, dataset, features)
     home = workspace.cache_folder(features.version, cache_id)
-    if not force and (metadata := read_json(spark, f"{home}/metadata.json")):
+    if not force and (metadata := read_published(spark, f"{home}/metadata")):
         return FeatureCache(workspace, metadata, reused=True)
 
     splits = _split_sizes(dataset.rows, contract.target)
@@ -120,8 +128,8 @@ def build_feature_cache(
         "feature_names": fitted.names,
         "input_schema": inputs,
     }
-    write_json(spark, f"{home}/metadata.json", metadata)
-    return FeatureCache(workspace, read_json(spark, f"{home}/metadata.json"), reused=False)
+    publish_json(spark, f"{home}/metadata", metadata)
+    return FeatureCache(workspace, read_published(spark, f"{home}/metadata"), reused=False)
 
 
 def _split_sizes(rows: DataFrame, label: str) -> dict[str, dict]:

@@ -43,8 +43,8 @@ class Workspace:
 
     @property
     def current_promotion(self) -> str:
-        """The document that names the bundle in service."""
-        return f"{self.root}/promoted/current.json"
+        """The stem of the published document that names the bundle in service."""
+        return f"{self.root}/promoted/current"
 
     def new_folder(self, area: str) -> str:
         """An unused folder for one job's output, such as a batch of decisions."""

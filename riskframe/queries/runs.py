@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.config import PromotionPolicy
 from riskframe.operators.evaluation.ranking import ranking_curves
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.reshape import constant_table
 from riskframe.operators.runs import histories, importance
 from riskframe.operators.runs.selection import compare_latest_runs, rank_runs
+from riskframe.plans.challenge import compare_with_service
 from riskframe.plans.promotion import promote_logged_run
+from riskframe.plans.release import Promotion, stored_promotion
 from riskframe.plans.workspace import Workspace
-from riskframe.queries.common import FEATURES, POLICY, returns, stored
+from riskframe.queries.common import CONTRACT, FEATURES, POLICY, returns, stored
+from riskframe.serving.bundle import Bundle
 from riskframe.sources.score_log import RUN_EPOCH
 from riskframe.sources.tables import read_table, spread
 
@@ -88,9 +92,7 @@ _PROMOTED = """split string, run_id string, epoch string, calibration string, th
 @returns(_PROMOTED)
 def promote_winner(spark: SparkSession, folder: str, override: str | None = None) -> DataFrame:
     """Promote the best run that logged its scores; its results on valid and on test."""
-    scores, payments = read_table(spark, folder, "run_scores"), read_table(spark, folder, "payments")
-    ranking, workspace = winner_selection(spark, folder), Workspace.temporary(spark)
-    promotion = promote_logged_run(workspace, ranking, scores, payments, FEATURES, POLICY, override=override)
+    promotion = _promoted(Workspace.temporary(spark), folder, POLICY, override=override)
     winner = promotion.winner
     run = {"run_id": winner.run_id, "epoch": winner.best_epoch, "calibration": promotion.calibration}
     results = [
@@ -100,5 +102,46 @@ def promote_winner(spark: SparkSession, folder: str, override: str | None = None
     return constant_table(spark, results, _PROMOTED)
 
 
+_ATTEMPT = """attempt int, run_id string, fraud_loss_rate double, threshold double, reused boolean,
+    n_rows bigint, average_precision double, roc_auc double, brier double, n_approved bigint,
+    profit_total double, approve_all_profit double"""
+
+
+@returns(_ATTEMPT)
+def promotion_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored test metrics after promoting twice, then forced, then with costlier fraud."""
+    workspace, results = Workspace.temporary(spark), []
+    attempts = [(POLICY, False), (POLICY, False), (POLICY, True), (PromotionPolicy.load("v2"), False)]
+    for attempt, (policy, forced) in enumerate(attempts, start=1):
+        promotion = _promoted(workspace, folder, policy, force_test=forced)
+        rule, metrics = stored_promotion(workspace, promotion.winner.run_id)
+        outcome = {
+            "attempt": attempt,
+            "run_id": promotion.winner.run_id,
+            "fraud_loss_rate": rule["policy"]["economics"]["loss_rate"],
+            "threshold": rule["threshold"],
+            "reused": promotion.test_reused,
+        }
+        results.append(metrics | metrics["at_threshold"] | outcome)
+    return constant_table(spark, results, _ATTEMPT)
+
+
+@returns("""split string, model string, threshold double, n_rows bigint, average_precision double,
+    roc_auc double, brier double, ece double, n_approved bigint, n_frauds_approved bigint,
+    n_approved_alone bigint, profit_total double""")
+def challenger_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The newly promoted run beside the model in service, on that run's valid and test payments."""
+    challenger, in_service = _promoted(Workspace.temporary(spark), folder, POLICY), Bundle.from_tables(spark, folder)
+    payments = read_table(spark, folder, "payments")
+    return compare_with_service(challenger, in_service, payments, CONTRACT, POLICY.economics)
+
+
+def _promoted(workspace: Workspace, folder: str, policy: PromotionPolicy, **options: object) -> Promotion:
+    spark = workspace.spark
+    scores, payments = read_table(spark, folder, "run_scores"), read_table(spark, folder, "payments")
+    ranking = winner_selection(spark, folder)
+    return promote_logged_run(workspace, ranking, scores, payments, FEATURES, policy, **options)
+
+
 def _histories(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "run_histories"))

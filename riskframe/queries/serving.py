@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.operators.splitting import TemporalSplit
 from riskframe.plans.end_to_end import extracts_to_decisions
 from riskframe.plans.scoring import backtest, score_requests, sort_requests
 from riskframe.plans.workspace import Workspace
@@ -9,6 +10,7 @@ from riskframe.queries.common import CONTRACT, FEATURES, POLICY, returns
 from riskframe.queries.datasets import restore_extracts
 from riskframe.serving.bundle import Bundle
 from riskframe.serving.requests import RequestContract
+from riskframe.sources.feature_matrix import FeatureMatrix
 from riskframe.sources.scratch import scratch_folder
 from riskframe.sources.tables import read_table, spread
 
@@ -40,6 +42,15 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return score_requests(_requests(spark, folder), bundle, scratch_folder(spark, "scored"))
 
 
+@returns("payment_id bigint, dataset_type string, raw_score double, fraud_probability double")
+def score_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every payment's model inputs, then score that table alone with the model in service."""
+    bundle, payments = Bundle.from_tables(spark, folder), read_table(spark, folder, "payments")
+    assigned, table = TemporalSplit.of(payments, CONTRACT).assign(payments.distinct()), scratch_folder(spark, "matrix")
+    bundle.model.matrix(assigned, ["payment_id", "dataset_type"]).save(table)
+    return bundle.score_matrix(FeatureMatrix.load(spark, table))
+
+
 @returns("""payment_date date, n_rows bigint, n_frauds bigint, n_approved bigint,
     n_frauds_approved bigint, mean_probability double, profit_total double,
     approve_all_profit double""")

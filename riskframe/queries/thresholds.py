@@ -41,7 +41,7 @@ def profit_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
     approved_amount double, fraud_approved_amount double, profit_total double, uplift double""")
 def economic_gain_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Validation profit at every threshold that changes a decision, also stored as CSV."""
-    curve = economics.gain_curve(_with_amounts(spark, folder).where(_VALID), RUN_EPOCH, POLICY.economics)
+    curve = economics.gain_curve(_with_amounts(spark, folder, _VALID), RUN_EPOCH, POLICY.economics)
     return stored(curve, "gain-curve", also_csv=True)
 
 
@@ -49,7 +49,7 @@ def economic_gain_curve(spark: SparkSession, folder: str) -> DataFrame:
     theoretical_threshold double, theoretical_profit double, profit_gap double""")
 def economic_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The most profitable validation threshold, beside the theoretical break-even one."""
-    return _most_profitable(_with_amounts(spark, folder))
+    return _most_profitable(_with_amounts(spark, folder, _VALID))
 
 
 @returns("""run_id string, epoch string, split string, threshold double, n_rows bigint,
@@ -57,7 +57,7 @@ def economic_threshold(spark: SparkSession, folder: str) -> DataFrame:
     profit_per_transaction double, approve_all_profit double, uplift double""")
 def frozen_threshold_test(spark: SparkSession, folder: str) -> DataFrame:
     """What that threshold earns where it was chosen, and on test data that it has never seen."""
-    scores = materialize(_with_amounts(spark, folder).where("split IN ('valid', 'test')"))
+    scores = _with_amounts(spark, folder, "split IN ('valid', 'test')")
     frozen = Lookup(_most_profitable(scores).select(*RUN_EPOCH, "threshold"), RUN_EPOCH)
     return economics.profit_at_own_threshold(frozen.join(scores), RUN_EPOCH_SPLIT, POLICY.economics)
 
@@ -66,10 +66,10 @@ def _grid(spark: SparkSession, folder: str) -> DataFrame:
     return thresholds.threshold_table(read_table(spark, folder, "run_scores").where(_VALID), RUN_EPOCH)
 
 
-def _with_amounts(spark: SparkSession, folder: str) -> DataFrame:
+def _with_amounts(spark: SparkSession, folder: str, wanted: str = "TRUE") -> DataFrame:
     scores, payments = read_table(spark, folder, "run_scores"), read_table(spark, folder, "payments")
-    valued = with_payment(scores, payments, CONTRACT, ["amount"])
-    return valued.select(*RUN_EPOCH_SPLIT, "y_true", "y_score", "amount")
+    valued = with_payment(scores.where(wanted), payments, CONTRACT, ["amount"])
+    return materialize(valued.select(*RUN_EPOCH_SPLIT, "y_true", "y_score", "amount"))
 
 
 def _most_profitable(scores: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session settings. Results are the same in any session; these only make them come sooner."""
+"""Session settings. They make results come sooner or refuse a job, and never change a result."""
 
 from collections.abc import Mapping
 
@@ -19,6 +19,19 @@ DEFAULTS = {
 # slower. With the JVM's own limit, Spark generates such a stage as many short methods instead.
 JIT_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
+# Limits beyond which a job stops with an error. The option ``spark.riskframe.<name>`` overrides each.
+LIMITS = {
+    "maxOneHotLevels": 1_000,
+    "maxTableFeatures": 5_000,
+    "maxTableTrees": 5_000,
+    "maxCalibrationScans": 8,
+}
+
+
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the ``LIMITS``."""
+    return int(spark.conf.get(f"spark.riskframe.{name}", str(LIMITS[name])))
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``JIT_METHOD_LIMIT`` to a running session, unless its owner has set that option."""

@@ -1,7 +1,7 @@
 """Small documents and output folders on any file system that Spark can reach.
 
-Jobs never overwrite a table. They write into a folder of a new name and then name that folder in
-a JSON document, so a job that stops halfway leaves the previous result in force.
+Jobs never overwrite a table or a document. They write into a folder of a new name and then publish a
+new edition of the document that names it, so a job that stops halfway leaves the previous result in force.
 """
 
 import json
@@ -81,6 +81,19 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return None
 
 
+def publish_json(spark: SparkSession, stem: str, document: dict) -> None:
+    """Write the next edition of a document that changes, as ``<stem>.<number>.<random>.json``."""
+    earlier = find(spark, f"{stem}.*.*.json")
+    number = int(earlier[-1].split(".")[-3]) + 1 if earlier else 1
+    write_json(spark, f"{stem}.{number:09d}.{uuid.uuid4().hex[:8]}.json", document)
+
+
+def read_published(spark: SparkSession, stem: str) -> dict | None:
+    """The latest complete edition, or None. A plain ``<stem>.json`` counts as the oldest."""
+    paths = [*reversed(find(spark, f"{stem}.*.*.json")), f"{stem}.json"]
+    return next(filter(None, (read_json(spark, path) for path in paths)), None)
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back, with the same columns and types."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -21,6 +21,11 @@ SCHEMAS = {
     "bundle_codes": "feature string, category string, coded_as double",
     "bundle_trees": """tree_id bigint, node_features array<string>, node_cuts array<double>,
         leaf_margins array<double>""",
+    "bundle_weights": "feature string, weight double",
+    "bundle_inputs": """position int, name string, type string, null_tolerance double, minimum double,
+        maximum double, values array<double>""",
+    "bundle_rule": """threshold double, method string, slope double, intercept double, lowest double,
+        highest double, values array<double>""",
 }
 
 

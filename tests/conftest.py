@@ -8,7 +8,7 @@ import pytest
 from riskframe.plans.workspace import Workspace
 from riskframe.session import build_session
 from tests import awkward
-from tests.support import pretend_huge
+from tests.support import pretend_huge, record_stored_plans
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +49,8 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.fixture
 def as_if_huge(monkeypatch):
     pretend_huge(monkeypatch)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    return record_stored_plans(monkeypatch)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import lookup, ordering
 from riskframe.queries.equivalents import equivalent_sql
+from riskframe.sources import scratch
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import SCHEMAS
 
@@ -89,6 +90,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def record_stored_plans(patch: pytest.MonkeyPatch) -> list[str]:
+    """A list that receives the plan of every intermediate table, which a final plan no longer shows."""
+    plans, write = [], scratch.write_table
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return write(rows, path)
+
+    patch.setattr(scratch, "write_table", recording)
+    return plans
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 

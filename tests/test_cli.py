@@ -1,6 +1,7 @@
 """The whole chain through the command line, on one workspace."""
 
 import json
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -10,11 +11,16 @@ import pytest
 
 from riskframe.cli import main
 from riskframe.concurrency import in_parallel
+from riskframe.errors import MissingArtifact, ParityError
 from riskframe.plans.dataset import Dataset
-from riskframe.plans.promotion import bundle_in_service
+from riskframe.plans.promotion import bundle_in_service, folder_in_service, promote_trained_run
 from riskframe.plans.workspace import Workspace
-from tests.awkward import csv_lines, ordinary_payments
-from tests.support import sigmoid, sql_records
+from riskframe.queries.common import POLICY
+from riskframe.serving import export
+from riskframe.serving.bundle import Bundle
+from riskframe.sources import storage
+from tests.awkward import csv_lines, ordinary_payments, payment
+from tests.support import sigmoid, sql_records, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +63,58 @@ def test_a_second_call_only_scores(root, awkward_folder):
     assert len(list(root.glob("work/scored/*"))) == 2
 
 
+def test_the_feature_cache_scores_like_the_raw_payments(spark, root):
+    assert command(root, "score-matrix") == 0
+    scored = pd.read_parquet(next(root.glob("work/matrix-scores/*"))).sort_values("payment_id")
+    workspace, figures = Workspace(spark, f"{root}/work"), ["raw_score", "fraud_probability"]
+    later = Dataset.load(workspace).rows.where("dataset_type <> 'TRAIN'")
+    from_raw = bundle_in_service(workspace).decide(later).orderBy("payment_id").select(figures).toPandas()
+    np.testing.assert_allclose(scored[figures], from_raw, rtol=1e-12)
+
+
+def test_a_long_replay_stores_every_day(root, tmp_path, capsys):
+    folder = write_tables(tmp_path, payments=[payment(day, days_back=day) for day in range(300)])
+    assert command(root, "replay", "--data", folder) == 0
+    assert pd.read_parquet(capsys.readouterr().out.split("all rows: ")[1].strip())["payment_date"].nunique() == 300
+
+
+def test_an_export_must_be_whole_and_faithful(spark, root, tmp_path, monkeypatch):
+    workspace = Workspace(spark, f"{root}/work")
+    dataset, policy = Dataset.load(workspace), replace(POLICY, calibration="isotonic")
+    source, valid = promote_trained_run(workspace, dataset, policy).folder, dataset.split("VALID")
+    export.export_bundle(spark, source, f"{tmp_path}/whole", valid)
+    loaded, promoted = Bundle.from_tables(spark, f"{tmp_path}/whole"), bundle_in_service(workspace)
+    assert replace(loaded, model=None) == replace(promoted, model=None)
+
+    parts = set((tmp_path / "whole").iterdir())
+    for absent in parts:
+        (tmp_path / absent.stem).mkdir()
+        for part in parts - {absent}:
+            (tmp_path / absent.stem / part.name).symlink_to(part)
+        with pytest.raises(MissingArtifact, match=f"lacks {absent.stem}"):
+            Bundle.from_tables(spark, str(tmp_path / absent.stem))
+
+    monkeypatch.setattr(export, "_trees", lambda *_: [])
+    with pytest.raises(ParityError, match="exported model"):
+        export.export_bundle(spark, source, f"{tmp_path}/treeless", valid)
+
+
+def test_a_stop_while_publishing_leaves_the_old_bundle_in_service(spark, root, monkeypatch):
+    workspace, write = Workspace(spark, f"{root}/work"), storage.write_text
+    before = folder_in_service(workspace)
+
+    def stop_halfway(session, path, text):
+        if path.startswith(workspace.current_promotion):
+            write(session, path, text[:20])
+            raise InterruptedError
+        write(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_text", stop_halfway)
+        promote_trained_run(workspace, Dataset.load(workspace), POLICY)
+    assert folder_in_service(workspace) == before
+
+
 def test_the_single_steps_work_on_the_same_workspace(spark, root, sample_folder, capsys):
     # Each stage's commands, which can run side by side, with something that they print.
     stages = [

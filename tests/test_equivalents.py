@@ -8,7 +8,7 @@ import pytest
 
 import riskframe.queries
 from riskframe.queries.equivalents import has_equivalent
-from tests.support import assert_same_rows, plan_of, pretend_huge, records, sql_records
+from tests.support import assert_same_rows, plan_of, pretend_huge, record_stored_plans, records, sql_records
 
 _MODULES = [
     importlib.import_module(module.name)
@@ -46,17 +46,18 @@ def start_all(spark, names, folder):
 
     def run(name):
         result = QUERIES[name](spark, folder)
-        return records(result), plan_of(result), sql_records(name, folder)
+        plans.append(plan_of(result))
+        return records(result), sql_records(name, folder)
 
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in names}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        plans = record_stored_plans(patch)
+        return {name: pool.submit(run, name) for name in names} | {"all plans": plans}
 
 
 def check(outcome):
-    rows, plan, expected = outcome.result()
+    rows, expected = outcome.result()
     assert rows
     assert_same_rows(rows, expected)
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
 
 
 @pytest.fixture(scope="module", params=["sample_folder", "awkward_folder"])
@@ -79,3 +80,9 @@ def test_query_equals_its_sql(outcomes, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plans_for_large_tables_give_the_same_rows(outcomes_as_if_huge, name):
     check(outcomes_as_if_huge[name])
+
+
+def test_no_stage_of_any_query_crosses_tables_or_calls_python_row_by_row(outcomes, outcomes_as_if_huge):
+    plans = outcomes["all plans"] + outcomes_as_if_huge["all plans"]
+    assert len(plans) > 2 * len(QUERIES)
+    assert not [plan for plan in plans for operator in FORBIDDEN_OPERATORS if operator in plan]

@@ -67,7 +67,10 @@ def test_any_permitted_chain_fits_step_by_step_and_survives_storage(spark, tmp_p
 
 def test_one_hot_refuses_an_unbounded_number_of_levels(spark):
     with pytest.raises(ConfigError, match="rare categories"):
-        categories.fit_one_hot(spark.range(categories.MAX_ONE_HOT_LEVELS + 1), "id")
+        categories.fit_one_hot(spark.range(1001), "id")
+    generous = spark.newSession()
+    generous.conf.set("spark.riskframe.maxOneHotLevels", "1001")
+    assert len(categories.fit_one_hot(generous.range(1001), "id").levels) == 1001
 
 
 def test_a_category_with_exactly_one_percent_is_kept(spark):
@@ -115,7 +118,8 @@ def test_a_cache_is_found_by_content_and_only_when_complete(spark, workspace):
         find_feature_cache(workspace, dataset(rows), SMALL).check()
 
     # Metadata cut short on purpose, as a stop would leave it.
-    write_text(spark, str(Path(cache.folder).parent / "metadata.json"), '{"cache_id": ')
+    for edition in Path(cache.folder).parent.glob("metadata.*.json"):
+        write_text(spark, str(edition), '{"cache_id": ')
     assert not build_feature_cache(workspace, dataset(rows), SMALL).reused
 
 

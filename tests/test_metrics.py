@@ -55,6 +55,20 @@ def test_equal_profits_tie_exactly_and_the_lowest_threshold_wins(spark, as_if_hu
     assert (best.n_approved, best.profit_total, best.theoretical_profit) == (1, 250.025, 0)
 
 
+@pytest.mark.parametrize("unit", [1e-200, 1e-7, 1e19, 1e300])
+def test_profit_is_found_for_amounts_of_any_size(spark, as_if_huge, unit):
+    scores = log_of(spark, [0, 1, 0, 1], [0.3, 0.4, 0.5, 0.6], amount=[4 * unit, unit, 8 * unit, 9 * unit])
+    rates = Economics(0.25, 1.0)
+    best = economics.best_threshold(economics.gain_curve(scores, RUN, rates), RUN, rates).first()
+    assert (best.threshold, best.n_approved, best.profit_total / unit) == pytest.approx((0.6, 3, 2), 1e-12)
+
+
+def test_a_tiny_amount_counts_beside_a_huge_one(spark):
+    scores = log_of(spark, [0, 1], [0.1, 0.9], amount=[1e-7, 1e19])
+    found = economics.profit_at(scores, RUN, [0.5], Economics(0.25, 1.0)).first()
+    assert (found.profit_total, found.approve_all_profit) == (2.5e-8, -1e19)
+
+
 def test_policies_fall_back_when_no_threshold_qualifies(spark):
     table = thresholds.threshold_table(log_of(spark, [0, 0, 0, 1], [1.0, 1.0, 0.2, 0.5]), RUN)
     chosen = thresholds.choose_thresholds(table, RUN, ThresholdRules(false_negative_cost=5.0))
@@ -85,17 +99,17 @@ def test_estimated_ranking_metrics_keep_their_bounds_wherever_scores_crowd(spark
         assert all(abs(row[name] - exact[row.run_id][name]) <= x for name, x in ALLOWED_ERROR.items())
 
 
-@pytest.mark.parametrize("exact_bands", [1000, 30], ids=["a band per fraud", "widening bands"])
-def test_the_bootstrap_interval_matches_resampling_the_rows(spark, monkeypatch, exact_bands):
-    monkeypatch.setattr(bootstrap, "EXACT_BANDS", exact_bands)
+@pytest.mark.parametrize("resolution", [1000, 30], ids=["a band per fraud", "widening bands"])
+def test_the_bootstrap_interval_matches_resampling_the_rows(spark, resolution):
     labels, scores = noisy_scores(800, seed=3)
     draws = np.random.default_rng(4).integers(0, 800, (3000, 800))
     low, high = np.quantile([average_precision(labels[draw], scores[draw]) for draw in draws], [0.025, 0.975])
     log = log_of(spark, labels, scores)
-    found = bootstrap.precision_interval(log, RUN).first()
+    found = bootstrap.precision_interval(log, RUN, resolution=resolution).first()
     assert found.average_precision == pytest.approx(average_precision(labels, scores))
     assert (found.ci_low, found.ci_high) == pytest.approx((low, high), abs=0.1 * (high - low))
-    assert bootstrap.precision_interval(log.repartition(5), RUN).first() == pytest.approx(found)
+    again = bootstrap.precision_interval(log.repartition(5), RUN, resolution=resolution).first()
+    assert again == pytest.approx(found)
 
 
 def test_resamples_with_one_class_are_skipped(spark):

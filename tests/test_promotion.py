@@ -11,9 +11,10 @@ import pytest
 from riskframe.errors import UnfitData
 from riskframe.plans.promotion import promote_logged_run
 from riskframe.queries.common import FEATURES, POLICY
-from riskframe.queries.runs import promote_winner, winner_selection
+from riskframe.queries.runs import challenger_comparison, promote_winner, promotion_rerun, winner_selection
+from riskframe.serving.bundle import Bundle
 from riskframe.sources.tables import read_table
-from tests.awkward import history, ordinary_payments, run, score_rows
+from tests.awkward import bundle_tables, history, ordinary_payments, run, score_rows
 from tests.support import average_precision, exact_logistic, roc_auc, sigmoid, write_tables
 
 SPLITS = {"valid": range(100, 300), "test": range(100)}
@@ -32,6 +33,7 @@ def catalog(folder, edit=lambda row: row):
     documents = {"best": {"final": 0.9}, "trees": {"final": 0.8}, "net": {1: 0.1, 2: 0.7}}
     return write_tables(
         folder,
+        **bundle_tables(),
         payments=ordinary_payments() * 2,
         runs=[run(name, name) for name in documents],
         run_histories=[{"run_id": name, "history_json": history(x)} for name, x in documents.items()],
@@ -46,16 +48,20 @@ def promote(workspace, folder, policy=POLICY, **options):
     return promote_logged_run(workspace, ranking, *tables, FEATURES, policy, **options)
 
 
-def test_the_figures_equal_a_row_by_row_promotion(spark, tmp_path):
+def promoted_by_hand(loss_rate=1):
+    """The payments with their calibrated ``p`` and ``earnings``, and the most profitable threshold."""
     rows = pd.DataFrame(ordinary_payments())
     valid = rows.loc[SPLITS["valid"]]
     (slope,), intercept = exact_logistic(score(valid).to_numpy(), valid["fraude"].to_numpy())
     rows["p"] = sigmoid(slope * score(rows) + intercept)
-    rows["earnings"] = rows["monto"] * np.where(rows["fraude"], -1, 0.25)
+    rows["earnings"] = rows["monto"] * np.where(rows["fraude"], -loss_rate, 0.25)
     valid = rows.loc[SPLITS["valid"]]
     candidates = sorted({0, 0.2, 1, *valid["p"]})
-    threshold = max(candidates, key=lambda cut: round(valid["earnings"][valid["p"] < cut].sum(), 6))
+    return rows, max(candidates, key=lambda cut: round(valid["earnings"][valid["p"] < cut].sum(), 6))
+
 
+def test_the_figures_equal_a_row_by_row_promotion(spark, tmp_path):
+    rows, threshold = promoted_by_hand()
     results = promote_winner(spark, catalog(tmp_path)).collect()
     assert [result.split for result in results] == ["valid", "test"]
     for result in results:
@@ -67,6 +73,33 @@ def test_the_figures_equal_a_row_by_row_promotion(spark, tmp_path):
         assert result[4:] == pytest.approx((threshold, len(part), *quality, *money))
 
 
+def test_reruns_show_the_stored_test_metrics(spark, tmp_path):
+    attempts = promotion_rerun(spark, catalog(tmp_path)).orderBy("attempt").collect()
+    assert [attempt.reused for attempt in attempts] == [False, True, False, False]
+    for attempt, loss_rate in zip(attempts, (1, 1, 1, 4), strict=True):
+        rows, threshold = promoted_by_hand(loss_rate)
+        test = rows.loc[SPLITS["test"]]
+        money = test["earnings"][test["p"] < threshold].sum(), test["earnings"].sum()
+        assert (*attempt[2:4], *attempt[-2:]) == pytest.approx((loss_rate, threshold, *money))
+
+
+def test_the_challenger_and_the_model_in_service_are_measured_on_the_same_payments(spark, tmp_path):
+    folder, (rows, threshold) = catalog(tmp_path), promoted_by_hand()
+    served = Bundle.from_tables(spark, folder).decide(read_table(spark, folder, "payments").distinct())
+    rows["served"] = served.toPandas().set_index("payment_id")["fraud_probability"]
+    models = {"challenger": ("p", threshold), "in_service": ("served", 0.2)}
+    results = challenger_comparison(spark, folder).collect()
+    assert {result[:2] for result in results} == {(split, model) for split in SPLITS for model in models}
+    for result in results:
+        part, (column, cut) = rows.loc[SPLITS[result.split]], models[result.model]
+        labels, p, approved = part["fraude"].to_numpy(), part[column].to_numpy(), part[column] < cut
+        by_both = (part["p"] < threshold) & (part["served"] < 0.2)
+        ece = np.abs(np.bincount((p * 10).astype(int), p - labels)).sum() / len(p)
+        quality = average_precision(labels, p), roc_auc(labels, p), np.mean((p - labels) ** 2), ece
+        counts = approved.sum(), labels[approved].sum(), approved.sum() - by_both.sum()
+        assert result[2:] == pytest.approx((cut, len(part), *quality, *counts, part["earnings"][approved].sum()))
+
+
 def test_test_is_evaluated_again_only_if_forced_or_the_threshold_moves(workspace, tmp_path):
     first = promote(workspace, catalog(tmp_path / "first"))
     written = {path.name for path in Path(first.folder).iterdir()}
