@@ -14,10 +14,9 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<name>.parquet``. A small table in few files is dealt over all cores, as a scan cannot split it."""
     path = f"{folder}/{name}.parquet"
     table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
     file_system, location = hadoop_path(spark, path)
-    is_small = file_system.getContentSummary(location).getLength() <= SMALL_TABLE_BYTES
+    files = file_system.getContentSummary(location)
+    is_small = files.getFileCount() < cores and files.getLength() <= SMALL_TABLE_BYTES
     return table.repartition(cores) if is_small else table
 
 

@@ -14,12 +14,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and let Spark free the shuffles that made them."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
+    if conf.get(_SHUFFLE_CLEANUP) == "true":
+        return materialize(rows)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def reducers(rows: DataFrame) -> int:
