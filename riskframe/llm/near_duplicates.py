@@ -8,12 +8,14 @@ No step lists the pairs of a bucket:
 3. Tasks prune and verify the candidates of a neighbourhood and emit one link per member. A large
    neighbourhood is dealt over many tasks, each with the pivot, which settles a crowd of near copies in
    linear time.
-4. Members of a large neighbourhood that did not reach the pivot are *loose*. Unless their private
-   shingles rule out any link, they meet all other members block by block, so no link is lost.
+4. Members of a large neighbourhood that did not reach the pivot are *loose*. An exact prefix filter
+   sorts the members into *circles* by how they differ from the pivot, such that any two similar ones
+   share a circle. Circles with a loose member are verified block by block, so no link is lost.
 5. Connected components of the links are the groups.
 """
 
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -30,10 +32,10 @@ from riskframe.llm.corpus import DOC_KEY_TYPE, doc_key, keyed_texts
 from riskframe.llm.minhash import MinHasher, hash_shingles
 from riskframe.llm.shuffles import SALT, look_up, reducers, store, store_salted, with_group
 
-# A member weighs its shingles plus its signature. A task holds one pivot block, or two loose blocks.
+# A member weighs its shingles plus its signature. A task holds one pivot block, or two circle blocks.
 SIGNATURE_WEIGHT = 512
 PIVOT_BLOCK_WEIGHT = 2**16
-LOOSE_BLOCK_WEIGHT = 2**18
+CIRCLE_BLOCK_WEIGHT = 2**18
 
 _MEMBERS = f"""pivot {DOC_KEY_TYPE}, doc_key {DOC_KEY_TYPE}, linked_to bigint, attached boolean,
     n_shingles bigint, text binary, beyond_pivot array<bigint>"""
@@ -78,11 +80,11 @@ def _grouped(docs: DataFrame, hasher: MinHasher) -> DataFrame:
         .agg(F.min("doc_key").alias("doc_key"), F.first("buckets").alias("buckets"))
     )
 
-    members = store(_linked_around_pivots(_neighbourhoods(distinct_sets), texts, hasher))
+    members = store_salted(_linked_around_pivots(_neighbourhoods(distinct_sets), texts, hasher))
     links = members.selectExpr("doc_key.doc_id AS a", "linked_to AS b")
     dealt = members.where("text IS NOT NULL")
     if not dealt.where("NOT attached").isEmpty():
-        links = links.unionByName(_loose_links(_linkable(dealt, hasher), hasher))
+        links = links.unionByName(_linked_within_circles(dealt, hasher))
 
     nodes = distinct_sets.selectExpr("digest", "doc_key.doc_id AS node")
     components = nodes.join(connected_components(links), "node", "left")
@@ -152,49 +154,77 @@ def _link_block(block: list[dict], hasher: MinHasher) -> Iterator[dict]:
         yield member | found | carried
 
 
-def _linkable(dealt: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The members that share enough shingles with their neighbourhood to be linked within it.
+def _circles(dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member's ``circle`` rows. Two similar members share a circle in which the smaller ``is_host``.
 
-    Sets of sizes x and y need t (x + y) / (1 + t) shingles in common, and y is at least t x. This
-    clears neighbourhoods that only a common passage holds together. The pivot has met everyone already.
+    If they share a shingle that the pivot lacks, the rarest such one is among the rarest of both (Xiao et
+    al., 2008), and it names their circle. If not, all they share is the pivot's. That bounds the size of a
+    member's partners, and the smaller one's size names the circle. Members that only a common passage
+    brought here get no circle at all.
     """
+    p, q = threshold.as_integer_ratio()
+    member = ["pivot", "doc_key", "attached", "n_shingles"]
     others = dealt.where("doc_key != pivot")
-    private = (
-        others.select("pivot", "doc_key", F.explode("beyond_pivot").alias("shingle"))
-        .groupBy("pivot", "shingle")
-        .agg(F.count("*").alias("holders"), F.first("doc_key").alias("doc_key"))
-        .where("holders = 1")
-        .groupBy("pivot", "doc_key")
-        .agg(F.count("*").alias("n_private"))
+    shingles = others.select(*member, SALT, F.explode("beyond_pivot").alias("shingle"))
+    counted = with_group(shingles.withColumn("circle", F.xxhash64("pivot", "shingle")), "circle", n="count(*)")
+    rarer = F.row_number().over(Window.partitionBy("pivot", "doc_key").orderBy("n", "circle")) - 1
+    by_shingle = (
+        counted.withColumn("most_shared", F.col("n_shingles") - rarer)
+        .where(f"n > 1 AND {q} * most_shared >= {p} * n_shingles")
+        .selectExpr(*member, "circle", f"{p + q} * most_shared >= {2 * p} * n_shingles AS is_host")
     )
-    counted = store_salted(others.drop("beyond_pivot").join(private, ["pivot", "doc_key"], "left"))
-    t = float(hasher.threshold)
-    needed = f"floor({t / (1 + t)}D * (n_shingles + greatest(smallest, {t}D * n_shingles)))"
-    sized = with_group(counted, "pivot", smallest="min(n_shingles)")
-    return sized.where(f"n_shingles - coalesce(n_private, 0) >= {needed}")
+    smallest = f"({p} * n_shingles + {q - 1}) div {q}"
+    largest = f"least({p + q} * (n_shingles - size(beyond_pivot)) div {p} - n_shingles, n_shingles)"
+    by_size = (
+        others.where(f"{smallest} <= {largest}")
+        .selectExpr(*member, f"explode(sequence({smallest}, {largest})) AS size")
+        .selectExpr(*member, "xxhash64(pivot, size) AS circle", "size = n_shingles AS is_host")
+    )
+    return by_shingle.unionByName(by_size)
+
+
+def _meetings(circles: DataFrame) -> DataFrame:
+    """Each member's ``meetings``: pairs of blocks of a circle, the later block being the guest.
 
+    A link that is still unknown involves a loose member, and it involves a host. The lighter of these two
+    kinds *leads*: its blocks meet themselves and all later blocks. Circles of the same members count once.
+    """
+
+    def weight_of(kind: str) -> str:
+        return f"sum(if({kind}, n_shingles + {SIGNATURE_WEIGHT}, 0))"
 
-def _loose_links(members: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Links ``a``, ``b`` from each block of loose members meeting itself and every later block."""
-    weight = f"n_shingles + {SIGNATURE_WEIGHT}"
+    loose, hosts = weight_of("NOT attached"), weight_of("is_host")
     blocked = with_group(
-        store_salted(members.select("pivot", "doc_key", "attached", "n_shingles", "text")),
-        "pivot",
-        having="n_loose > 0",
-        n_loose=f"ceil(sum(if(attached, 0, {weight})) / {LOOSE_BLOCK_WEIGHT})",
-        n_attached=f"ceil(sum(if(attached, {weight}, 0)) / {LOOSE_BLOCK_WEIGHT})",
+        store_salted(circles),
+        "circle",
+        having="n_members > 1 AND n_leading > 0",
+        n_members="count(*)",
+        roster="bit_xor(xxhash64(doc_key, is_host))",
+        hosts_lead=f"{hosts} < {loose}",
+        n_leading=f"ceil(least({loose}, {hosts}) / {CIRCLE_BLOCK_WEIGHT})",
+        n_others=f"ceil(({weight_of('true')} - least({loose}, {hosts})) / {CIRCLE_BLOCK_WEIGHT})",
     )
-    block = "if(attached, n_loose + pmod(xxhash64(doc_key), n_attached), pmod(xxhash64(doc_key), n_loose))"
-    meetings = blocked.selectExpr(
-        "*", f"{block} AS block", "explode(sequence(0, n_loose + if(attached, 0, n_attached) - 1)) AS partner"
-    ).selectExpr(
-        "struct(pivot, least(block, partner) AS low, greatest(block, partner) AS high) AS meeting",
-        "block > partner AS is_guest",
-        "doc_key",
-        "attached",
-        "text",
+    leads = "if(hosts_lead, is_host, NOT attached)"
+    block = f"if({leads}, pmod(xxhash64(doc_key), n_leading), n_leading + pmod(xxhash64(doc_key), n_others))"
+    partners = f"sequence(0, n_leading + if({leads}, n_others, 0) - 1)"
+    return (
+        blocked.drop("circle")
+        .distinct()
+        .selectExpr("pivot", "doc_key", "roster", f"{block} AS block", f"explode({partners}) AS partner")
+        .selectExpr(
+            "pivot",
+            "doc_key",
+            "struct(pivot, roster, least(block, partner) AS low, greatest(block, partner) AS high) AS meeting",
+            "block > partner AS is_guest",
+        )
     )
 
+
+def _linked_within_circles(dealt: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The links ``a``, ``b`` that the blocks around the pivot could not see."""
+    texts = dealt.select("pivot", "doc_key", "attached", "text")
+    meetings = _meetings(_circles(dealt, hasher.threshold)).join(texts, ["pivot", "doc_key"]).drop("pivot")
+
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, meeting in groupby(_records(batches), itemgetter("meeting")):
             rows = list(meeting)

@@ -1,5 +1,9 @@
 """Near duplicates against a comparison of all pairs, and the statistics behind the pruning."""
 
+import random
+from fractions import Fraction
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -7,6 +11,7 @@ from riskframe.errors import ConfigError
 from riskframe.llm import near_duplicates
 from riskframe.llm.minhash import MinHasher, fewest_matches
 from riskframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from riskframe.llm.shuffles import store_salted
 from tests.llm.support import (
     ODD_ROWS,
     by_id,
@@ -20,11 +25,12 @@ from tests.llm.support import (
 
 
 def mixed_corpus():
-    """A crowd around one text, a second crowd beside it, a drifting chain, exact copies and loners."""
+    """A crowd around one text, a second beside it, shortened copies, a chain, exact copies and loners."""
     chain, beside = [prose(2, 200)], edited(prose(1), 4, 99)
     for seed in range(25):
         chain.append(edited(chain[-1], 2, seed))
     crowds = [edited(base, seed % 5, seed) for base in (prose(1), beside) for seed in range(45)]
+    crowds += [" ".join(text.split()[: 121 - seed]) for seed, text in enumerate(crowds[:30])]
     return [*crowds, *chain, *[prose(3)] * 40, *(f"{prose(4)} {prose(seed, 25)}" for seed in range(10, 30))]
 
 
@@ -32,7 +38,7 @@ def mixed_corpus():
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch, stored_plans, block_weight):
     if block_weight:
         monkeypatch.setattr(near_duplicates, "PIVOT_BLOCK_WEIGHT", block_weight)
-        monkeypatch.setattr(near_duplicates, "LOOSE_BLOCK_WEIGHT", block_weight)
+        monkeypatch.setattr(near_duplicates, "CIRCLE_BLOCK_WEIGHT", block_weight)
     texts = mixed_corpus()
     found = near_duplicate_groups(documents(spark, texts), 0.85).collect()
     assert {row.doc_id: row.component_id for row in found} == groups_from_all_pairs(texts, "0.85")
@@ -40,6 +46,20 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, stored_plans, bloc
     assert not [plan for plan in stored_plans if "Cartesian" in plan or "NestedLoop" in plan]
 
 
+def test_every_two_similar_members_meet_whatever_their_pivot(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CIRCLE_BLOCK_WEIGHT", 3000)
+    draw, pivot = random.Random(0), set(range(12))
+    sets = [{*draw.sample(range(12), draw.randint(6, 12)), *draw.sample(range(12, 18), i % 5)} for i in range(150)]
+    rows = [((-1,), (i,), i % 3 == 0, len(own), list(own - pivot)) for i, own in enumerate(sets)]
+    members = spark.createDataFrame(rows, ["pivot", "doc_key", "attached", "n_shingles", "beyond_pivot"])
+    meetings = [set() for _ in sets]
+    for row in near_duplicates._meetings(near_duplicates._circles(store_salted(members), Fraction(3, 4))).collect():
+        meetings[row.doc_key[0]].add(row.meeting)
+    pairs = [(a, b) for a, b in combinations(range(150), 2) if a % 3 or b % 3]
+    similar = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(similar) > 300 and all(meetings[a] & meetings[b] for a, b in similar)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     words = [f"w{i}" for i in range(104)]
     prefixes = [" ".join(words), " ".join(words[:89]), " ".join(words[-88:])]
@@ -73,9 +93,9 @@ def test_the_pruning_bound_is_the_tail_of_the_posterior():
 
 
 def test_pairs_at_the_threshold_survive_and_distant_ones_do_not():
-    hasher, random = MinHasher(0.8, 5, 1e-4), np.random.default_rng(0)
+    hasher, draw = MinHasher(0.8, 5, 1e-4), np.random.default_rng(0)
     for _ in range(300):
-        values = random.integers(-(2**63), 2**63, 140)
+        values = draw.integers(-(2**63), 2**63, 140)
         signatures = np.stack([hasher.signature(values[start : start + 90]) for start in (0, 10, 40)])
         assert (hasher.buckets(signatures[0]) == hasher.buckets(signatures[1])).any()
         assert hasher.survivors(signatures, 0, np.array([2, 1])).tolist() == [1]
