@@ -179,7 +179,7 @@ def _promising_windows(texts: DataFrame, vocabulary: Lookup, matching: Matching)
     earliest = f"greatest(coalesce(get(hits, i - 1) + 1, 0), hits[i + {further}] - size + 1)"
     starts = f"if(get(hits, i + {further}) - hit < size, sequence({earliest}, hit), array())"
     return (
-        hits.selectExpr("doc_key", "size", f"explode(flatten(transform(hits, (hit, i) -> {starts}))) AS start")
+        hits.withColumn("start", F.expr(f"explode(flatten(transform(hits, (hit, i) -> {starts})))"))
         .groupBy("doc_key")
         .agg(F.collect_list(F.struct("start", "size")).alias("windows"))
     )

@@ -80,7 +80,8 @@ class LanguageModel:
             margin = float(self.machines[first, second][slots] @ values)
             margins[first].append(margin)
             margins[second].append(-margin)
-        winner = max(sides, key=lambda side: (sum(margin > 0 for margin in margins[side]), min(margins[side])))
+        wins = {side: sum(margin > 0 for margin in margins[side]) for side in sides}
+        winner = max(sides, key=lambda side: (wins[side], min(margins[side])))
         return winner, 0.5 + 0.5 * math.tanh(min(margins[winner]))
 
 
@@ -105,11 +106,13 @@ def fit_language_model(
     max_docs = min(max(docs_per_language * sizes.count(), 1), MAX_SAMPLE)
     sample = labelled_sample(docs, balanced.drop("size"), max_docs)
     cut = F.regexp_extract_all("text", F.lit(rf"(?:\S{{1,64}}+\s{{0,8}}+){{1,{PASSAGE_WORDS}}}"), 0)
-    passages = store(sample.select("doc_id", "label", F.posexplode(cut).alias("place", "text")).where(has_letter))
+    numbered = sample.select("doc_id", "label", F.posexplode(cut).alias("place", "text"))
+    passages = store(numbered.where(has_letter))
 
     available = dict(_sizes(passages).collect())
     learned = _by_family(sorted(available), families)
-    contests = [*combinations(learned, 2), *(((a,), (b,)) for side in learned for a, b in combinations(side, 2))]
+    within_families = [((a,), (b,)) for family in learned for a, b in combinations(family, 2)]
+    contests = [*combinations(learned, 2), *within_families]
     if len(contests) > MAX_MACHINES:
         raise UnfitData(f"{len(contests)} machines are more than {MAX_MACHINES}; name smaller families")
     weights = _fit_machines(passages, available, contests, passages_per_side)
@@ -162,9 +165,11 @@ def _fit_machines(
         for side, sign in zip(sides, (1, -1), strict=True)
         for language in side
     ]
-    roster = passages.sparkSession.createDataFrame(entries, "contest int, label string, sign int, rate double")
+    columns = "contest int, label string, sign int, rate double"
+    roster = passages.sparkSession.createDataFrame(entries, columns)
     drawn = passages.join(F.broadcast(roster), "label").where(draw("doc_id", "place") < F.col("rate"))
-    examples = drawn.select("contest", "sign", utf8("text").alias("text"), draw("place", "doc_id").alias("turn"))
+    turn = draw("place", "doc_id").alias("turn")
+    examples = drawn.select("contest", "sign", utf8("text").alias("text"), turn)
 
     def fit(contest: pa.Table) -> pa.Table:
         contest = contest.sort_by([("turn", "ascending"), ("sign", "ascending")]).slice(0, 2 * per_side)

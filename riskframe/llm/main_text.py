@@ -112,7 +112,8 @@ def _clear_furniture(body: Element) -> None:
             in_article.add(element)
         if element.is_furniture and not (own.has_landmark and 2 * own.chars > counts[body].chars):
             titles = HEADINGS if element.tag == "header" else {"h1"}
-            element.content = [child for child in element.children if child.tag in titles and element in in_article]
+            headlines = [child for child in element.children if child.tag in titles]
+            element.content = headlines if element in in_article else []
 
 
 def _is_container(element: Element) -> bool:
@@ -131,7 +132,8 @@ def _article_parts(core: Element, threshold: float, measures: dict[Element, Meas
 
     def is_sequel(element: Element) -> bool:
         best_sum = max(measures[part].density_sum for part in element.subtree())
-        return measures[element].density >= threshold and best_sum >= SEQUEL_SHARE * measures[core].density_sum
+        is_substantial = best_sum >= SEQUEL_SHARE * measures[core].density_sum
+        return is_substantial and measures[element].density >= threshold
 
     parts, in_prose = {core}, True
     for inner in path[:-1]:

@@ -150,7 +150,8 @@ def _link_block(block: list[dict], hasher: MinHasher) -> Iterator[dict]:
     labels = hasher.connect(sets, np.arange(len(block)))
     for member, shingles, label, first in zip(block, sets, labels, _smallest_ids(block, labels), strict=True):
         found = {"linked_to": first, "attached": label == labels[0], "n_shingles": len(shingles)}
-        carried = {"beyond_pivot": hash_shingles(shingles - sets[0])} if member["is_dealt"] else {"text": None}
+        beyond_pivot = hash_shingles(shingles - sets[0])
+        carried = {"beyond_pivot": beyond_pivot} if member["is_dealt"] else {"text": None}
         yield member | found | carried
 
 
@@ -166,7 +167,8 @@ def _circles(dealt: DataFrame, threshold: Fraction) -> DataFrame:
     member = ["pivot", "doc_key", "attached", "n_shingles"]
     others = dealt.where("doc_key != pivot")
     shingles = others.select(*member, SALT, F.explode("beyond_pivot").alias("shingle"))
-    counted = with_group(shingles.withColumn("circle", F.xxhash64("pivot", "shingle")), "circle", n="count(*)")
+    named = shingles.withColumn("circle", F.xxhash64("pivot", "shingle"))
+    counted = with_group(named, "circle", n="count(*)")
     rarer = F.row_number().over(Window.partitionBy("pivot", "doc_key").orderBy("n", "circle")) - 1
     by_shingle = (
         counted.withColumn("most_shared", F.col("n_shingles") - rarer)
@@ -214,7 +216,7 @@ def _meetings(circles: DataFrame) -> DataFrame:
         .selectExpr(
             "pivot",
             "doc_key",
-            "struct(pivot, roster, least(block, partner) AS low, greatest(block, partner) AS high) AS meeting",
+            "struct(pivot, roster, sort_array(array(block, partner)) AS blocks) AS meeting",
             "block > partner AS is_guest",
         )
     )

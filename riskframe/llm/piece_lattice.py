@@ -128,7 +128,8 @@ class PieceSampler:
 
         log_mass, limits = np.zeros(len(depths)), np.empty(len(last), np.int64)
         for low, high in pairwise(np.flatnonzero(np.diff(node_depths, prepend=-1, append=-1))):
-            level, starts, sizes = slice(firsts[low], firsts[high]), firsts[low:high] - firsts[low], fan_in[low:high]
+            level = slice(firsts[low], firsts[high])
+            starts, sizes = firsts[low:high] - firsts[low], fan_in[low:high]
             lengths = self._lengths.take(piece[level])
             before = log_mass.take(last[level] - lengths) * (lengths <= node_depths[low])
             scores = before + self._weights.take(piece[level])

@@ -22,6 +22,7 @@ from riskframe.llm.training_sample import binary_labels, draw, labelled_sample
 
 SHARD_ENTRIES = 2**21
 
+_CHANGES = "slot bigint, z double, n double"
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _SHAPES = (str.islower, str.istitle, str.isupper, str.isdigit, str.isalnum)
 _SHAPE_MASK = _REPEATED = 7
@@ -101,7 +102,8 @@ def fit_quality_model(
     """
     features = WordNgrams(hash_bits)
     sample = labelled_sample(docs, binary_labels(labels), max_docs)
-    examples = store(map_texts(sample, features, "slots array<int>, values array<float>", ["doc_id", "label"]))
+    columns = "slots array<int>, values array<float>"
+    examples = store(map_texts(sample, features, columns, keep=["doc_id", "label"]))
     (entries,) = examples.selectExpr("coalesce(sum(size(slots)), 0)").first()
     n_shards = max(math.ceil(entries / SHARD_ENTRIES), 1)
     turn = draw("doc_id", F.lit("turn"))
@@ -109,7 +111,7 @@ def fit_quality_model(
 
     z, n = np.zeros(features.size), np.zeros(features.size)
     for _ in range(ftrl.rounds):
-        changes = shards.applyInArrow(lambda shard: _learn(shard, z, n, ftrl), "slot bigint, z double, n double")
+        changes = shards.applyInArrow(lambda shard: _learn(shard, z, n, ftrl), _CHANGES)
         total = changes.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
         slots = total["slot"].to_numpy()
         z[slots] += total["z"].to_numpy() / n_shards
@@ -120,7 +122,7 @@ def fit_quality_model(
 def _learn(shard: pa.Table, start_z: np.ndarray, start_n: np.ndarray, ftrl: Ftrl) -> pa.Table:
     """How one shard changes the state, for the slots it touches."""
     columns = zip(shard["slots"], shard["values"], shard["label"].to_pylist(), strict=True)
-    examples = [(slots.values.to_numpy(), values.values.to_numpy(), label) for slots, values, label in columns]
+    examples = [(slots.values.to_numpy(), values.values.to_numpy(), y) for slots, values, y in columns]
     z, n = start_z.copy(), start_n.copy()
     for row in np.tile(np.argsort(shard["turn"].to_numpy()), ftrl.passes):
         ftrl.update(z, n, *examples[row])

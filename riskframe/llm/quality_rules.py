@@ -51,7 +51,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     null or blank text has no words and fails the base rules. Rows without a language share one reference.
     """
     verdicts = _verdicts(docs, rules)
-    return verdicts.select("doc_key.doc_id", *_MEASURES, "base_failed", "kept", "char_distance", "word_distance")
+    judgement = ("base_failed", "kept", "char_distance", "word_distance")
+    return verdicts.select("doc_key.doc_id", *_MEASURES, *judgement)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -68,7 +69,8 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
     def divergence(count: Column, share: Column) -> Column:
         return entropy((count / total + share) / 2) - (entropy(count / total) + entropy(share)) / 2
 
-    summed = F.aggregate(F.zip_with(counts, shares, divergence), F.lit(0.0), lambda so_far, term: so_far + term)
+    terms = F.zip_with(counts, shares, divergence)
+    summed = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
     return F.sqrt(F.greatest(summed, F.lit(0.0)))
 
 
@@ -128,7 +130,8 @@ def _measured(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
     unclassed = "aggregate(classed, length(marked), (rest, n) -> rest - n)"
     by_rank = f"transform(sequence(1, {rules.common_words}), r -> size(ranks) - size(array_remove(ranks, r)))"
-    base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    is_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    base_failed = f"n_words < {rules.min_words} OR {is_repetitive}"
     return rows.selectExpr(
         "doc_key",
         "lang",

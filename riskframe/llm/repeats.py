@@ -119,12 +119,13 @@ def _with_text(runs: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
             *columns, parts = batch["runs"].flatten().flatten()
             bare = zip(owners, *(column.to_pylist() for column in columns), strict=True)
             filled = [
-                (row, Run(start, n_starts, lead, bucket, whole[row][start : start + n_starts + min_bytes - 1]))
-                for row, start, n_starts, lead, bucket in bare
+                (row, Run(start, n_starts, *place, whole[row][start : start + n_starts + min_bytes - 1]))
+                for row, start, n_starts, *place in bare
             ]
             yield _run_batch(batch, filled).append_column("parts", parts)
 
-    return texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key").mapInArrow(fetch, f"{_RUNS}, parts bigint")
+    documents = texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key")
+    return documents.mapInArrow(fetch, f"{_RUNS}, parts bigint")
 
 
 def _sorted_round(runs: DataFrame, min_bytes: int, leads: int, keep_first: bool) -> DataFrame:
@@ -214,7 +215,9 @@ def _cut(whole_characters: bool) -> Column:
     def outside(text: bytes, spans: list[dict]) -> bytes:
         bounds = [0, *(bound for span in spans for bound in (span["start"], span["end"])), len(text)]
         pieces = (text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
-        return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
+        if whole_characters:
+            pieces = (piece.decode(errors="ignore").encode() for piece in pieces)
+        return b"".join(pieces)
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -28,7 +28,8 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, alpha: float = 0.5, see
         for batch in slices(batches, "text"):
             ids = sampler.encode(batch["text"].to_pylist(), batch["seed"].to_numpy())
             lossless = pc.equal(_decoded(ids, texts), batch["text"])
-            columns = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64()), "lossless": lossless}
+            n_tokens = ids.value_lengths().cast(pa.int64())
+            columns = {"token_ids": ids, "n_tokens": n_tokens, "lossless": lossless}
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
     doc_id = F.col("doc_id").cast("long")

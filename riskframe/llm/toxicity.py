@@ -31,7 +31,13 @@ MIN_LIFT = 16
 MIN_EVIDENCE = 6.0
 
 # A deep search in large tables, so that a length tells what the dictionary holds and not what was overlooked.
-_SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "hash_log": 18, "chain_log": 18, "search_log": 6, "min_match": 5}
+_SEARCH = {
+    "strategy": zstandard.STRATEGY_LAZY,
+    "hash_log": 18,
+    "chain_log": 18,
+    "search_log": 6,
+    "min_match": 5,
+}
 # Zstandard seeks no match that starts in the last sixteen bytes of its input.
 _TAIL = bytes(range(16))
 
@@ -139,7 +145,8 @@ def train_dictionary(counts: dict[bytes, int]) -> bytes:
     whole = b"".join(map(_padded, reversed(counts)))
     if len(whole) <= DICTIONARY_BYTES:
         return whole
-    samples = [_padded(window) for turn in range(TRAINING_REPEATS) for window in counts if counts[window] > turn]
+    turns = range(TRAINING_REPEATS)
+    samples = [_padded(window) for turn in turns for window, count in counts.items() if count > turn]
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, split_point=1.0).as_bytes()
 
 
@@ -152,7 +159,8 @@ def _window_counts(sample: DataFrame, window_words: int) -> DataFrame:
     """Per ``window`` and value of ``calibrates``, the ``toxic`` and ``ordinary`` documents that hold it."""
 
     def distinct_windows(text: bytes) -> tuple[list[bytes]]:
-        return ([window for window in set(windows(text, window_words)) if len(window) <= TRAINING_WINDOW_BYTES],)
+        own = set(windows(text, window_words))
+        return ([window for window in own if len(window) <= TRAINING_WINDOW_BYTES],)
 
     return store(
         map_texts(sample, distinct_windows, "windows array<binary>", keep=["label", "calibrates"])
@@ -179,7 +187,8 @@ def _training_text(counts: DataFrame) -> tuple[dict[bytes, int], dict[bytes, int
     totals = counts.groupBy("window").agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
 
     def commonest(wanted: Column, count: str) -> dict[bytes, int]:
-        top = totals.where(wanted & (F.col(count) > 0)).orderBy(F.desc(count), "window").limit(TRAINING_WINDOWS)
+        seen = totals.where(wanted & (F.col(count) > 0))
+        top = seen.orderBy(F.desc(count), "window").limit(TRAINING_WINDOWS)
         return {bytes(window): n for window, n in top.select("window", count).collect()}
 
     return commonest(is_telling, "toxic"), commonest(~is_telling, "ordinary")

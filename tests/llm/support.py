@@ -119,5 +119,6 @@ def groups_from_all_pairs(texts: list[str], threshold: str) -> dict[int, int]:
     words = [text.encode().lower().split() for text in texts]
     sets = [{tuple(own[i : i + 5]) for i in range(max(len(own) - 4, bool(own)))} for own in words]
     pairs = (pair for pair in combinations(range(len(texts)), 2) if sets[pair[0]])
-    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b])]
+    least = Fraction(threshold)
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
     return smallest_reachable(list(range(len(texts))), links)

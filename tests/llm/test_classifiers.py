@@ -34,16 +34,17 @@ def abusive(seed):
 
 
 @pytest.mark.parametrize("column", LEARNERS)
-def test_a_query_is_accurate_on_its_held_out_fold_and_never_learns_from_it(spark, data_root, tmp_path, column):
+def test_a_query_is_accurate_on_a_fold_that_it_never_learns_from(spark, data_root, tmp_path, column):
     query, folds, remainder, predicted = LEARNERS[column]
-    tables = {name: pd.read_parquet(data_root / "sf0.01" / f"{name}.parquet") for name in ("documents", "labels")}
+    sample = data_root / "sf0.01"
+    tables = {name: pd.read_parquet(sample / f"{name}.parquet") for name in ("documents", "labels")}
     for name, table in tables.items():
-        table["expected_out"] = [zlib.crc32(str(key).encode()) % folds == remainder for key in table["doc_id"]]
+        table["expected_out"] = [zlib.crc32(b"%d" % key) % folds == remainder for key in table["doc_id"]]
         spoiled = table.copy()
         if column in table:
             spoiled.loc[table["expected_out"], column] = table[column].iloc[0]
         spoiled.to_parquet(tmp_path / f"{name}.parquet")
-    runs = in_parallel(spark, [partial(query, spark, str(folder)) for folder in (data_root / "sf0.01", tmp_path)])
+    runs = in_parallel(spark, [partial(query, spark, str(folder)) for folder in (sample, tmp_path)])
     result, again = (rows.orderBy("doc_id").toPandas() for rows in runs)
     pd.testing.assert_frame_equal(result, again)
     assert len(result) == len(tables["documents"]) and result["score"].between(0, 1).all()
@@ -75,7 +76,8 @@ def test_sharded_quality_training_learns_and_ignores_partitioning(spark, monkeyp
     labels = labelled(spark, [(seed, int(seed % 4 > 0)) for seed in range(150)])
     model = fit_quality_model(docs, labels)
     assert all((row.score > 0.5) == (row.doc_id % 4 > 0) for row in model.score(docs).collect())
-    np.testing.assert_allclose(fit_quality_model(docs.repartition(3), labels).weights, model.weights, atol=1e-6)
+    again = fit_quality_model(docs.repartition(3), labels)
+    np.testing.assert_allclose(again.weights, model.weights, atol=1e-6)
 
 
 def test_one_insult_is_flagged_however_deep_in_a_text(spark):
@@ -93,8 +95,8 @@ def test_windows_slide_over_words():
 
 def test_languages_are_told_apart_by_family_and_then_within_it(spark):
     def corpus(seeds, n_words):
-        rows = [(seed, lang) for seed in seeds for lang in LANGUAGES]
-        return documents(spark, [(i, prose(seed, n_words, lang), lang) for i, (seed, lang) in enumerate(rows)])
+        rows = [(prose(seed, n_words, lang), lang) for seed in seeds for lang in LANGUAGES]
+        return documents(spark, [(i, *row) for i, row in enumerate(rows)])
 
     model = fit_language_model(corpus(range(30), 100), docs_per_language=20)
     assert model.families == [("en", "nl"), ("es", "pt"), ("ru",)]

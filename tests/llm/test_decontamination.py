@@ -17,7 +17,8 @@ ITEMS = [f"{STOCK} {prose(100 + size, size)}" for size in (12, 50, 50 + 9)] + [p
 
 
 def items(spark, rows=None):
-    return spark.createDataFrame(list(enumerate(ITEMS)) if rows is None else rows, "item_id bigint, text string")
+    rows = list(enumerate(ITEMS)) if rows is None else rows
+    return spark.createDataFrame(rows, "item_id bigint, text string")
 
 
 def shingles(text):
@@ -34,10 +35,12 @@ def best_matches(text, matching):
     holders = Counter(shingle for item in ITEMS for shingle in set(shingles(item)))
 
     def bag(own):
-        return Counter({s: n * (len(ITEMS) // holders.get(s, 1)).bit_length() for s, n in Counter(own).items()})
+        weights = {shingle: (len(ITEMS) // holders.get(shingle, 1)).bit_length() for shingle in own}
+        return Counter({shingle: n * weights[shingle] for shingle, n in Counter(own).items()})
 
     def bits(masses):
-        return [2 * sum(mass for s, mass in masses.items() if s >> bit & 1) > masses.total() for bit in range(64)]
+        votes = (sum(mass for shingle, mass in masses.items() if shingle >> bit & 1) for bit in range(64))
+        return [2 * vote > masses.total() for vote in votes]
 
     own, found = shingles(text), []
     for number, item in enumerate(map(shingles, ITEMS)):
@@ -51,7 +54,9 @@ def best_matches(text, matching):
     return found
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.6, radius=7)], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(threshold=0.6, radius=7)], ids=["broadcast", "shuffled"]
+)
 def test_matches_equal_trying_every_window(spark, monkeypatch, stored_plans, matching):
     if matching != Matching():
         pretend_huge(monkeypatch)
@@ -63,12 +68,17 @@ def test_matches_equal_trying_every_window(spark, monkeypatch, stored_plans, mat
     assert [found[i].matches for i in range(len(texts))] == [best_matches(text, matching) for text in texts]
     assert (found[21].item_ids, found[22].contaminated) == ([0, 1], False)
     assert any(match.similarity < 1 for row in found.values() for match in row.matches)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*stored_plans[1:], plan_of(result)]))
+    plans = "".join([*stored_plans, plan_of(result)])
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
 
 
 def test_case_punctuation_and_spacing_hide_no_leak(spark):
     known = items(spark, [(1, "Die Straße ist heute nass, oder etwa nicht?"), (2, "今天的天气非常好")])
-    texts = ["so: DIE STRASSE\nIST -- HEUTE  NASS ODER ETWA NICHT!", "他说今天的天气非常好啊", "Die Straße ist heute leer"]
+    texts = [
+        "so: DIE STRASSE\nIST -- HEUTE  NASS ODER ETWA NICHT!",
+        "他说今天的天气非常好啊",
+        "Die Straße ist heute leer",
+    ]
     assert [row.doc_id for row in drop_contaminated(documents(spark, texts), known).collect()] == [2]
 
 
@@ -76,10 +86,11 @@ def test_case_punctuation_and_spacing_hide_no_leak(spark):
 def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     draw = random.Random(radius)
     prints = [draw.getrandbits(64) for _ in range(10)]
-    flips = ([draw.sample(range(64), radius + extra), range(0, 64, 4)][extra == 2] for extra in (0, 1, 2) * 90)
+    evenly_spread = [64 * step // radius for step in range(radius)]
+    flips = [*(draw.sample(range(64), radius + extra) for extra in (0, 1) * 90), *[evenly_spread] * 20]
     probes = {draw.choice(prints) ^ sum(1 << bit for bit in bits) for bits in flips}
     windows = spark.createDataFrame([(9, value - 2**63) for value in probes], "size int, fingerprint bigint")
-    indexed = spark.createDataFrame([(9, value - 2**63) for value in prints], "size int, item_fingerprint bigint")
+    indexed = spark.createDataFrame([(9, value - 2**63) for value in prints], ["size", "item_fingerprint"])
     found = within_radius(windows, indexed, radius).select("fingerprint", "item_fingerprint").collect()
     close = [(a - 2**63, b - 2**63) for a in probes for b in prints if (a ^ b).bit_count() <= radius]
     assert sorted(found) == sorted(close)

@@ -13,16 +13,19 @@ A, B, C = (prose(seed, 60) for seed in range(3))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p>"
 STORY_TEXT = f"Title\n{A}\nShort.\n{B}\n{C}"
 LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>Section number {i}</a>" for i in range(8)) + "</ul>"
-REMARKS = "".join(f"<div><a href='/u'>reader {i}</a> <time>today</time><p>{prose(i, 14)}</p></div>" for i in range(4))
+REMARKS = "".join(
+    f"<div><a href='/u'>reader {i}</a> <time>today</time><p>{prose(i, 14)}</p></div>" for i in range(4)
+)
+SOUP = "<p> </p> <div> </div> <a> <li> <td> <h1> </h2> <![x <!-- &#x &# < > x <nav> <a/>".split()
 
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<aside>{prose(5, 300)}</aside></main><footer>{prose(6)}</footer>",
     "class names": f"<div class='cookie-notice'>{prose(5)}</div><div class='post has-sidebar'>{STORY}</div>"
     f"<div id='userComments'><article><p>{prose(6, 900)}</p></article></div>",
-    "no names at all": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>{REMARKS}</div>"
+    "no names": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>{REMARKS}</div>"
     "<div>All rights reserved. <a href='/terms'>Terms</a></div>",
-    "layout table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>Imprint <a href='/'>Home</a></table>",
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>Imprint <a href='/'>Home</a></table>",
     "page in a form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "bare body": f"<title>Not this</title>{LINKS}{STORY}",
     "headline beside the text": f"<div>{LINKS}</div><div>{STORY.replace('</h1>', '</h1><div>')}</div></div>",
@@ -31,9 +34,10 @@ LAYOUTS = {
     "paragraphs as divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{STORY_TEXT.replace(chr(10), '<br><br>')}</div>",
     "no end tags": f"<article>{STORY.replace('</p>', '').replace('<p>', '<p><b>')}</article><footer>End",
-    "clutter inside": f"<article><header><h1>Title</h1><span>By someone</span></header><p>{A}<script>x='</p>'</script>"
-    f"<form><label>Mail</label></form><p>Short.<!-- note --><div hidden>No</div><p>{B}</p><style>p{{}}</style>"
-    f"<p style='display: none'>No</p><p>{C}</p>{LINKS}<section class='comments'>{REMARKS}</section></article>",
+    "clutter inside": "<article><header><h1>Title</h1><span>By someone</span></header>"
+    f"<p>{A}<script>x='</p>'</script><form><label>Mail</label></form><p>Short.<!-- note -->"
+    f"<div hidden>No</div><p>{B}</p><style>p{{}}</style><p style='display: none'>No</p>"
+    f"<p>{C}</p>{LINKS}<section class='comments'>{REMARKS}</section></article>",
 }
 
 
@@ -43,12 +47,14 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
 
 
 def test_text_is_decoded_once_and_white_space_folded_within_blocks():
-    page = "<p> a\n\t<i>b</i>c&nbsp;&amp;lt; &#233;&#x41; <a href='/'>link</a> </p><ul><li>one<li>two</ul><pre>x\n y</pre>"
+    page = "<p> a\n\t<i>b</i>c&nbsp;&amp;lt; &#233;&#x41; <a href='/'>link</a> </p>"
+    page += "<ul><li>one<li>two</ul><pre>x\n y</pre>"
     assert main_text(page) == "a bc &lt; éA link\none\ntwo\nx y"
 
 
 def test_a_long_quotation_or_table_does_not_displace_its_article():
-    page = f"<div><p>Before.</p><blockquote><p>{A}</p><p>{B}</p></blockquote><table><tr><td>{C}<td>2</table></div>"
+    quotation = f"<blockquote><p>{A}</p><p>{B}</p></blockquote>"
+    page = f"<div><p>Before.</p>{quotation}<table><tr><td>{C}<td>2</table></div>"
     assert main_text(f"<div>{LINKS}</div>{page}") == f"Before.\n{A}\n{B}\n{C}\n2"
 
 
@@ -59,15 +65,17 @@ def test_composite_density_follows_its_formula():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <td> <h1> </h2> <![x <!-- &#x &# < > x <nav> <a/>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block == block.strip() for block in main_text("".join(parts)).split("\n"))
 
 
 def test_odd_pages_have_defined_results(spark):
-    pages = [None, "", f"<nav>{LINKS}</nav>", "<div>" * 5000 + "deep", "<p>ñ\U0001f9fa" * 30_000, "&#" + "9" * 5000]
+    deep, long, huge_reference = "<div>" * 5000 + "deep", "<p>ñ\U0001f9fa" * 30_000, "&#" + "9" * 5000
+    pages = [None, "", f"<nav>{LINKS}</nav>", deep, long, huge_reference]
     rows = [(i or None, None, page) for i, page in enumerate(pages)] * 2
-    table = with_clashing_columns(spark.createDataFrame(rows, "page_id int, url string, html string")).selectExpr("*", "1 AS text")
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    table = with_clashing_columns(table).selectExpr("*", "1 AS text")
     found = extract_main_text(table).orderBy("page_id").collect()
     assert [row.n_chars for row in found[::2]] == [0, 0, 0, 4, 89_999, 1]
     assert found[::2] == found[1::2] and found[0] == (None, None, "", 0)

@@ -1,6 +1,7 @@
 """Near duplicates against a comparison of all pairs, and the statistics behind the pruning."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -49,11 +50,13 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, stored_plans, bloc
 def test_every_two_similar_members_meet_whatever_their_pivot(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CIRCLE_BLOCK_WEIGHT", 3000)
     draw, pivot = random.Random(0), set(range(12))
-    sets = [{*draw.sample(range(12), draw.randint(6, 12)), *draw.sample(range(12, 18), i % 5)} for i in range(150)]
+    own_shingles = (draw.sample(range(12, 18), i % 5) for i in range(150))
+    sets = [{*draw.sample(range(12), draw.randint(6, 12)), *own} for own in own_shingles]
     rows = [((-1,), (i,), i % 3 == 0, len(own), list(own - pivot)) for i, own in enumerate(sets)]
     members = spark.createDataFrame(rows, ["pivot", "doc_key", "attached", "n_shingles", "beyond_pivot"])
     meetings = [set() for _ in sets]
-    for row in near_duplicates._meetings(near_duplicates._circles(store_salted(members), Fraction(3, 4))).collect():
+    circles = near_duplicates._circles(store_salted(members), Fraction(3, 4))
+    for row in near_duplicates._meetings(circles).collect():
         meetings[row.doc_key[0]].add(row.meeting)
     pairs = [(a, b) for a, b in combinations(range(150), 2) if a % 3 or b % 3]
     similar = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
@@ -63,22 +66,25 @@ def test_every_two_similar_members_meet_whatever_their_pivot(spark, monkeypatch)
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     words = [f"w{i}" for i in range(104)]
     prefixes = [" ".join(words), " ".join(words[:89]), " ".join(words[-88:])]
-    found = by_id(near_duplicate_groups(documents(spark, [*prefixes, "A\tb É", "a B\x0bÉ", "a b é", "a b"]), 0.85))
+    short = ["A\tb É", "a B\x0bÉ", "a b é", "a b"]
+    found = by_id(near_duplicate_groups(documents(spark, prefixes + short), 0.85))
     assert [found[i][1:3] for i in range(7)] == [(100, 0), (85, 0), (84, 2), (1, 3), (1, 3), (1, 5), (1, 6)]
 
 
 def test_odd_rows_have_defined_groups(spark):
     found = one_row_each(near_duplicate_groups(odd_documents(spark)))
-    assert [found[key][1:] for key in (1, 2, 3, 4)] == [(0, 1, True), (0, 2, True), (0, 3, True), (1, 4, True)]
+    assert all(found[key][1:] == (0, key, True) for key in (1, 2, 3))
+    assert found[4][1:] == (1, 4, True)
     assert found[None][2:] == (None, True)
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
 def test_dropping_keeps_one_row_of_each_group_unchanged(spark):
-    rows = odd_documents(spark).unionByName(documents(spark, [(20, prose(6).upper())]), allowMissingColumns=True)
+    copy = documents(spark, [(20, prose(6).upper())])
+    rows = odd_documents(spark).unionByName(copy, allowMissingColumns=True)
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
-    assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted({row[:2] for row in ODD_ROWS}, key=repr)
+    assert Counter(row[:2] for row in kept.collect()) == {row[:2]: 1 for row in ODD_ROWS}
 
 
 def test_the_pruning_bound_is_the_tail_of_the_posterior():

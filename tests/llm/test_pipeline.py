@@ -12,7 +12,8 @@ ITEM, PASSAGE = prose(900, 30), prose(901, 55)
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -37,7 +38,7 @@ def test_each_stage_removes_its_own_kind(spark, folder, vocabulary):
 def test_odd_rows_pass_through_all_stages(spark, folder):
     odd_documents(spark).write.parquet(f"{folder}/documents.parquet")
     encoded = corpus_pipeline.run(spark, folder).orderBy("doc_id")
-    assert [(row.doc_id, row.lossless) for row in encoded.collect()] == [(key, True) for key in (None, 5, 5, 9)]
+    assert encoded.select("doc_id", "lossless").collect() == [(key, True) for key in (None, 5, 5, 9)]
 
 
 def test_an_empty_corpus_gives_no_rows(spark, folder):

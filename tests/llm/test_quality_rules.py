@@ -16,8 +16,10 @@ def base_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-    repeated = {i + step for i, window in enumerate(windows) if windows.count(window) > 1 for step in range(5)}
-    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    starts = [i for i, window in enumerate(windows) if windows.count(window) > 1]
+    repeated = {start + step for start in starts for step in range(5)}
+    symbols = re.findall("[#*$%&|<>]", text)
+    counts = len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines))
     return *counts, len(repeated), len(words) < 10 or 100 * len(repeated) > 20 * len(words)
 
 
@@ -27,7 +29,8 @@ def jensen_shannon(counts, reference):
 
 
 def test_base_measures_equal_plain_python(spark):
-    draw, parts = random.Random(0), ["a ", "a ", "b ", "\n", "\r\n", "\x0b", "A", "#<", " ", "\U0001f9fa", "\x1c"]
+    draw = random.Random(0)
+    parts = ["a ", "a ", "b ", "\n", "\r\n", "\x0b", "A", "#<", "\xa0", "\U0001f9fa", "\x1c"]
     texts = ["".join(draw.choices(parts[: 3 + size % 9], k=size)) for size in range(150)]
     numbered = [f"w{i}" for i in range(45)]
     texts += [" ".join(numbered[:size] + numbered[:5]) for size in (44, 45)]
@@ -41,7 +44,8 @@ def test_distances_equal_their_definition(spark):
     words = [text.split() for text in texts]
     common = [word for word, _ in Counter(w for own in words for w in own if w.isalpha()).most_common(8)]
     by_word = np.array([[*map(own.count, common), sum(w not in common for w in own)] for own in words])
-    by_class = np.array([[len(re.findall(kind, text)) for kind in ("[a-z]", "E", "7", r"\.", "#")] for text in texts])
+    classes = ("[a-z]", "E", "7", r"\.", "#")
+    by_class = np.array([[len(re.findall(kind, text)) for kind in classes] for text in texts])
     found = by_id(judge_quality(documents(spark, texts), QualityRules(common_words=8)))
     for i in range(len(texts)):
         expected = [jensen_shannon(counts[i], counts.sum(axis=0)) for counts in (by_class, by_word)]
@@ -49,9 +53,11 @@ def test_distances_equal_their_definition(spark):
 
 
 def test_junk_goes_and_prose_of_every_language_stays_without_python(spark, stored_plans):
-    clean = [(seed, prose(seed, 20 + 5 * seed, lang), lang) for seed, lang in enumerate(["en", "es", "ru"] * 30)]
+    languages = enumerate(["en", "es", "ru"] * 30)
+    clean = [(seed, prose(seed, 20 + 5 * seed, lang), lang) for seed, lang in languages]
     # Deliberately corrupted prose, made up for the test.
-    junk = [prose(1).upper(), prose(2).replace(" ", "### "), " ".join(w for w in prose(3, 300).split() if len(w) > 5)]
+    keywords = " ".join(word for word in prose(3, 300).split() if len(word) > 5)
+    junk = [prose(1).upper(), prose(2).replace(" ", "### "), keywords]
     too_short_to_tell = [(100, prose(4, 15).upper()), (101, prose(5).upper(), "rare")]
     kept = drop_low_quality(documents(spark, [*clean, *enumerate(junk, 90), *too_short_to_tell]))
     assert set(by_id(kept)) == {*range(90), 100, 101}

@@ -19,7 +19,8 @@ from tests.llm.support import ODD_ROWS, by_id, bytes_without_repeats, documents,
 
 
 def kept_bytes(rows, *options):
-    return [bytes(row.kept_bytes) for row in remove_repeats(rows, *options).orderBy("document.doc_id").collect()]
+    cut = remove_repeats(rows, *options).orderBy("document.doc_id")
+    return [bytes(row.kept_bytes) for row in cut.collect()]
 
 
 @settings(deadline=None)
@@ -85,7 +86,8 @@ def test_matches_never_cross_documents(spark):
 
 def test_cut_text_is_valid_and_emptied_documents_go(spark):
     shared = prose(1)[:80]
-    rows = documents(spark, [f"{shared}é", f"start {shared}è end", shared, None]).selectExpr("*", "7L AS n_chars")
+    texts = [f"{shared}é", f"start {shared}è end", shared, None]
+    rows = documents(spark, texts).selectExpr("*", "7L AS n_chars")
     assert [row[:] for row in cut_later_copies(rows, 40).orderBy("doc_id").collect()] == [
         (0, f"{shared}é", "en", 7),
         (1, "start  end", "en", 10),
@@ -105,12 +107,14 @@ def test_odd_rows_keep_their_columns_and_a_repeated_row_is_no_copy(spark):
 
 
 def test_a_row_without_an_id_is_the_later_copy(spark):
-    assert [row.doc_id for row in cut_later_copies(documents(spark, [(None, prose(1)), (7, prose(1))])).collect()] == [7]
+    rows = documents(spark, [(None, prose(1)), (7, prose(1))])
+    assert [row.doc_id for row in cut_later_copies(rows).collect()] == [7]
 
 
 def test_the_report_digests_what_is_left_without_any_copy(spark, tmp_path):
     shared = prose(1)[:400]
-    documents(spark, [f"<{shared}>", f"[{shared}]{shared}", shared[1:], None]).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = [f"<{shared}>", f"[{shared}]{shared}", shared[1:], None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     left = [(402, 400, 1, "<>"), (802, 800, 2, "[]"), (399, 0, 0, shared[1:]), (0, 0, 0, "")]
     expected = {i: (i, *row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for i, row in enumerate(left)}
     assert by_id(repeated_passages(spark, str(tmp_path))) == expected

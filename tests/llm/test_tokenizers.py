@@ -40,14 +40,18 @@ def greedy_count(word, pieces):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.sets(st.from_regex(" ?[abc]{0,4}", fullmatch=True), max_size=25), st.text("abc", min_size=1, max_size=12))
+@given(
+    st.sets(st.from_regex(" ?[abc]{0,4}", fullmatch=True), max_size=25),
+    st.text("abc", min_size=1, max_size=12),
+)
 def test_the_automaton_equals_backtracking(pieces, word):
     for own in (pieces, pieces | set(" abc")):
         assert LongestMatchAutomaton(own).count(word) == greedy_count(word, own)
 
 
 def test_counts_equal_a_published_word_piece_tokenizer(spark, tmp_path):
-    stems = sorted({piece.strip() for piece in read_word_pieces()[:3000] if piece.strip().isalpha()} | set("aeiostn"))
+    common = {piece.strip() for piece in read_word_pieces()[:3000]}
+    stems = sorted(filter(str.isalpha, common | set("aeiostn")))
     lines = ["[UNK]", *stems, *(f"##{stem}" for stem in stems)]
     (tmp_path / "vocab.txt").write_text("\n".join(lines), encoding="utf-8")
     published = WordPiece({line: number for number, line in enumerate(lines)}, unk_token="[UNK]")
@@ -73,10 +77,12 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(alpha):
 
     def segmentations(text):
         starts = (piece for piece in scores if text.startswith(piece))
-        return [(piece, *rest) for piece in starts for rest in segmentations(text[len(piece) :])] if text else [()]
+        ways = [(piece, *rest) for piece in starts for rest in segmentations(text[len(piece) :])]
+        return ways if text else [()]
 
     masses = {way: math.exp(alpha * sum(map(scores.get, way))) for way in segmentations(" abab a")}
-    draws = PieceSampler(small, alpha).encode([b"abab a"] * 40_000, np.random.default_rng(0).integers(0, 2**62, 40_000))
+    seeds = np.random.default_rng(0).integers(0, 2**62, 40_000)
+    draws = PieceSampler(small, alpha).encode([b"abab a"] * 40_000, seeds)
     seen = Counter(tuple(texts[number].decode() for number in ids) for ids in draws.to_pylist())
     expected = {way: mass / sum(masses.values()) for way, mass in masses.items()}
     assert {way: n / 40_000 for way, n in seen.items()} == pytest.approx(expected, abs=0.006)
@@ -110,13 +116,15 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary):
     found = one_row_each(encoded)
     assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in found.values())
     assert found[1].token_ids == found[2].token_ids == []
-    assert Counter(map(tuple, decode(encoded, vocabulary).collect())) == Counter((r[0], r[1] or "") for r in ODD_ROWS)
+    decoded = Counter(map(tuple, decode(encoded, vocabulary).collect()))
+    assert decoded == Counter((row[0], row[1] or "") for row in ODD_ROWS)
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 
 def test_decoding_skips_ids_without_a_text(spark, vocabulary):
     the = vocabulary.texts.index(b" the")
-    rows = spark.createDataFrame([(0, None), (1, [1, the, None, -1, 10**6, the, 2])], "doc_id int, token_ids array<int>")
+    lists = [(0, None), (1, [1, the, None, -1, 10**6, the, 2])]
+    rows = spark.createDataFrame(lists, "doc_id int, token_ids array<int>")
     assert dict(decode(rows, vocabulary).collect()) == {0: None, 1: "the the"}
     with pytest.raises(ConfigError, match="byte fallback"):
         PieceSampler(PieceVocabulary([b"a"], {0: 0.0}, []), 1.0)
