@@ -103,7 +103,8 @@ def train(workspace: Workspace, args: Args) -> None:
     """Train one model and store it as a run."""
     run = _experiment(workspace, args).run(args.model)
     best = run.metrics.where(f"epoch = '{run.model.best_epoch}'")
-    _report(workspace, best.select("epoch", "split", "n_rows", "average_precision", "roc_auc", "brier"), "split")
+    figures = best.select("epoch", "split", "n_rows", "average_precision", "roc_auc", "brier")
+    _report(workspace, figures, "split")
     print(run.run_id)
 
 

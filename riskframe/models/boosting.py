@@ -43,7 +43,7 @@ class BoostingSettings:
 
     def __post_init__(self) -> None:
         if self.stop_on not in ("holdout", "valid") or min(self.max_trees, self.patience, self.shards) < 1:
-            raise ConfigError("stop_on must be holdout or valid, and max_trees, patience and shards at least 1")
+            raise ConfigError("stop_on must be holdout or valid, and all counts at least 1")
 
 
 @dataclass(frozen=True)

@@ -92,13 +92,14 @@ class Network(Model):
         """The network at its best epoch, the earliest on ties."""
         observe = observe or partial(_valid_precision, data)
         descent, precisions, best, started = _Descent(data, settings), [], None, time.monotonic()
-        while best is None or descent.epoch < min(int(best.best_epoch) + settings.patience, settings.max_epochs):
+        last_epoch = 1
+        while descent.epoch < min(last_epoch, settings.max_epochs):
             figures = descent.run_epoch(next_learning_rate(settings, precisions))
             figures["cumulative_seconds"] = time.monotonic() - started
             network = cls(descent.architecture, descent.state[0], str(descent.epoch), figures)
             precision = observe(network) or 0.0
             if precision > max(precisions, default=-1.0):
-                best = network
+                best, last_epoch = network, descent.epoch + settings.patience
             precisions.append(precision)
         return best
 
@@ -130,7 +131,8 @@ class _Descent:
     def __init__(self, data: TrainingData, settings: NetworkSettings):
         balance = data.train_balance
         balance.require(1, "TRAIN")
-        weighted = data.train.selectExpr("*", f"{balance.ratio_weight() if settings.balanced else '1D'} AS weight")
+        weight = balance.ratio_weight() if settings.balanced else "1D"
+        weighted = data.train.selectExpr("*", f"{weight} AS weight")
         self.shards = data.sharded(weighted, task_count(settings.shards, balance.n_rows, *ROWS_PER_SHARD))
         inputs = {name: f"features[{i}]" for i, name in enumerate(data.feature_names)}
         scales = fit_standard_scales(self.shards, inputs).values()
@@ -190,7 +192,8 @@ def _descend(
     if not (parts := list(batches)):
         return
     shard = pa.concat_batches(parts)
-    features, labels, weights = _matrix(shard["features"]), shard["y_true"].to_numpy(), shard["weight"].to_numpy()
+    features = _matrix(shard["features"])
+    labels, weights = shard["y_true"].to_numpy(), shard["weight"].to_numpy()
     cuts = range(settings.batch_size, len(shard), settings.batch_size)
     for rows in np.split(random.permutation(len(shard)), cuts):
         probability, gradient_of = architecture.forward(parameters, features[rows], dropout)

@@ -122,7 +122,9 @@ def _centred_ranks(numbers: DataFrame, scopes: dict[str, str]) -> DataFrame:
     return materialize(sums.select(*counts.columns, *named(**centred)))
 
 
-def _with_ranks(numbers: DataFrame, ranks: DataFrame, scopes: list[str], n_values: dict[str, int]) -> DataFrame:
+def _with_ranks(
+    numbers: DataFrame, ranks: DataFrame, scopes: list[str], n_values: dict[str, int]
+) -> DataFrame:
     """Each row's ranks. The columns with the fewest values share one budget for broadcasting theirs."""
     fewest_first = sorted(n_values, key=n_values.get)
     sizes = accumulate(n_values[x] * (24 + 8 * len(scopes)) for x in fewest_first)
@@ -136,7 +138,9 @@ def _with_ranks(numbers: DataFrame, ranks: DataFrame, scopes: list[str], n_value
     return ranked
 
 
-def _with_shuffled_ranks(numbers: DataFrame, ranks: DataFrame, scopes: list[str], large: list[str]) -> DataFrame:
+def _with_shuffled_ranks(
+    numbers: DataFrame, ranks: DataFrame, scopes: list[str], large: list[str]
+) -> DataFrame:
     """Replace any number of ``large`` columns by their ranks, with one join and one regrouping."""
     keyed = materialize(numbers.selectExpr("*", "monotonically_increasing_id() AS row_key"))
     values = unpivot(keyed, {x: x for x in large}, ["row_key"]).where("value IS NOT NULL")

@@ -15,7 +15,11 @@ _BY = ["split", "model"]
 
 
 def compare_with_service(
-    challenger: Promotion, in_service: Bundle, payments: DataFrame, contract: DataContract, economics: Economics
+    challenger: Promotion,
+    in_service: Bundle,
+    payments: DataFrame,
+    contract: DataContract,
+    economics: Economics,
 ) -> DataFrame:
     """Ranking, calibration and profit per ``split`` and ``model``, each model at its own threshold.
 
@@ -36,7 +40,8 @@ def compare_with_service(
                      'in_service', fraud_probability, threshold, y_score >= {own})
             AS (model, y_score, threshold, other_rejects)""",
     )
-    alone = scores.groupBy(_BY).agg(*named(n_approved_alone="count_if(y_score < threshold AND other_rejects)"))
+    approved_alone = named(n_approved_alone="count_if(y_score < threshold AND other_rejects)")
+    alone = scores.groupBy(_BY).agg(*approved_alone)
     return (
         profit_at_own_threshold(scores, _BY, economics)
         .selectExpr(*_BY, "threshold", "n_rows", "n_approved", "fn AS n_frauds_approved", "profit_total")

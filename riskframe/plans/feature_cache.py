@@ -81,7 +81,8 @@ def find_feature_cache(workspace: Workspace, dataset: Dataset, features: Feature
 
 def open_feature_cache(workspace: Workspace, feature_version: str, cache_id: str) -> FeatureCache:
     """The cache of that id, such as the one that a run was trained on."""
-    metadata = read_published(workspace.spark, f"{workspace.cache_folder(feature_version, cache_id)}/metadata")
+    folder = workspace.cache_folder(feature_version, cache_id)
+    metadata = read_published(workspace.spark, f"{folder}/metadata")
     if metadata is None:
         raise MissingArtifact(f"no feature cache {feature_version}/{cache_id}; build it first")
     return FeatureCache(workspace, metadata, reused=True)

@@ -131,7 +131,8 @@ def promotion_rerun(spark: SparkSession, folder: str) -> DataFrame:
     n_approved_alone bigint, profit_total double""")
 def challenger_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The newly promoted run beside the model in service, on that run's valid and test payments."""
-    challenger, in_service = _promoted(Workspace.temporary(spark), folder, POLICY), Bundle.from_tables(spark, folder)
+    challenger = _promoted(Workspace.temporary(spark), folder, POLICY)
+    in_service = Bundle.from_tables(spark, folder)
     payments = read_table(spark, folder, "payments")
     return compare_with_service(challenger, in_service, payments, CONTRACT, POLICY.economics)
 

@@ -46,7 +46,8 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
 def score_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Store every payment's model inputs, then score that table alone with the model in service."""
     bundle, payments = Bundle.from_tables(spark, folder), read_table(spark, folder, "payments")
-    assigned, table = TemporalSplit.of(payments, CONTRACT).assign(payments.distinct()), scratch_folder(spark, "matrix")
+    assigned = TemporalSplit.of(payments, CONTRACT).assign(payments.distinct())
+    table = scratch_folder(spark, "matrix")
     bundle.model.matrix(assigned, ["payment_id", "dataset_type"]).save(table)
     return bundle.score_matrix(FeatureMatrix.load(spark, table))
 

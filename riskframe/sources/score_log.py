@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from riskframe.errors import MissingArtifact
 from riskframe.functions.sql import literal, named
 from riskframe.operators.lookup import Lookup
-from riskframe.sources.storage import find, make_folder, write_table
+from riskframe.sources.storage import find, make_folder
 
 RUN_EPOCH = ("run_id", "epoch")
 RUN_EPOCH_SPLIT = (*RUN_EPOCH, "split")

@@ -2,6 +2,8 @@
 
 import tempfile
 import threading
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,27 @@ from riskframe.sources.storage import hadoop_path, unique_name, write_table
 
 _lock = threading.RLock()
 _intermediate_folders: dict[str, str] = {}
+_recorded: ContextVar[list[str]] = ContextVar("recorded")
+
+
+class Intermediates:
+    """Records the tables that this thread materializes in a ``with`` block, so that they can go early."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, []
+
+    def __enter__(self) -> Self:
+        self._token = _recorded.set(self._paths)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _recorded.reset(self._token)
+
+    def free(self) -> None:
+        """Remove those tables. Whatever was built on them must have been stored or collected."""
+        while self._paths:
+            file_system, location = hadoop_path(self._spark, self._paths.pop())
+            file_system.delete(location, True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,7 +59,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later steps read only the columns they need.
     """
-    return write_table(rows, f"{_intermediate_folder(rows.sparkSession)}/{unique_name('table')}")
+    path = f"{_intermediate_folder(rows.sparkSession)}/{unique_name('table')}"
+    _recorded.get([]).append(path)
+    return write_table(rows, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def test_the_feature_cache_scores_like_the_raw_payments(spark, root):
 def test_a_long_replay_stores_every_day(root, tmp_path, capsys):
     folder = write_tables(tmp_path, payments=[payment(day, days_back=day) for day in range(300)])
     assert command(root, "replay", "--data", folder) == 0
-    assert pd.read_parquet(capsys.readouterr().out.split("all rows: ")[1].strip())["payment_date"].nunique() == 300
+    stored = capsys.readouterr().out.split("all rows: ")[1].strip()
+    assert pd.read_parquet(stored)["payment_date"].nunique() == 300
 
 
 def test_an_export_must_be_whole_and_faithful(spark, root, tmp_path, monkeypatch):

@@ -22,8 +22,16 @@ SHORTFALL = {
     "neural_network_model": 0.03,
     "cross_network_model": 0.03,
 }
+MOST_TREES = {
+    "boosted_trees_model": 300,
+    "histogram_boosting_model": 300,
+    "early_stopped_boosting_model": 2000,
+}
 LEAK_CHECKED = ["bundle_export", "voting_ensemble", "neural_network_model"]
-NEED_BOTH_CLASSES = [*SHORTFALL, "stacking_ensemble", "experiment_run", "network_training_log", "bundle_export"]
+NEED_BOTH_CLASSES = [
+    *SHORTFALL,
+    *("stacking_ensemble", "experiment_run", "network_training_log", "bundle_export"),
+]
 
 RUNS = {
     "scant": ["benchmark_candidates", "stacking_ensemble", *LEAK_CHECKED, "network_training_log"],
@@ -36,7 +44,7 @@ RUNS = {
 def scant_payments():
     """Five TRAIN payments of each class, and forty in each later week."""
     train = [awkward.payment(2 * i, days_back=20 + i) for i in range(10)]
-    return train + [awkward.payment(100 + i, days_back=i % 2 * 10 * (i > 0) + i / 100) | {"fraude": i // 2 % 2} for i in range(80)]
+    return train + [awkward.payment(100 + i, i % 2 * 10 + i / 100, fraude=i // 2 % 2) for i in range(80)]
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +53,11 @@ def result(spark, data_root, tmp_path_factory):
     scant = scant_payments()
     payments = {
         "scant": scant,
-        "test labels flipped": [row | {"fraude": 1 - row["fraude"]} if row in scant[10::2] else row for row in scant],
+        "test labels flipped": [row | {"fraude": row["fraude"] ^ (row in scant[10::2])} for row in scant],
         "no frauds": [row | {"fraude": 0} for row in scant],
     }
-    folders = {name: write_tables(tmp_path_factory.mktemp("tables"), payments=rows) for name, rows in payments.items()}
+    root = tmp_path_factory.mktemp("tables")
+    folders = {name: write_tables(root / name, payments=rows) for name, rows in payments.items()}
     folders["sample"] = str(data_root / "sf0.01")
 
     def run(tables, name):
@@ -56,7 +65,8 @@ def result(spark, data_root, tmp_path_factory):
         return rows.toPandas().sort_values(rows.columns[:2], ignore_index=True)
 
     with ThreadPoolExecutor(8) as pool:
-        outcomes = {(tables, name): pool.submit(run, tables, name) for tables in RUNS for name in RUNS[tables]}
+        jobs = [(tables, name) for tables in RUNS for name in RUNS[tables]]
+        outcomes = {job: pool.submit(run, *job) for job in jobs}
     return lambda tables, name: outcomes[tables, name].result()
 
 
@@ -73,18 +83,20 @@ def test_a_packaged_model_holds_its_own_on_later_payments(result, name):
     assert on_valid(roc_auc, rows) + SHORTFALL[name] >= on_valid(roc_auc, linear) > 0.7
 
 
-@pytest.mark.parametrize(("name", "most"), zip(SHORTFALL, (300, 300, 2000)))
+@pytest.mark.parametrize(("name", "most"), MOST_TREES.items())
 def test_boosting_reports_one_count_of_trees(result, name, most):
     (n_trees,) = set(result("sample", name)["n_trees"])
     assert 10 < n_trees <= most
 
 
 def test_the_vote_blends_the_single_models_by_their_precision(result):
-    rows, singles = result("sample", "voting_ensemble"), ["logistic_model", *list(SHORTFALL)[1:3]]
+    rows = result("sample", "voting_ensemble")
+    singles = ["logistic_model", "histogram_boosting_model", "early_stopped_boosting_model"]
     weights = [on_valid(average_precision, rows, f"p_{member}") for member in MEMBERS]
     probabilities = [result("sample", name)["probability"] for name in singles]
     assert [rows[f"w_{member}"][0] for member in MEMBERS] == pytest.approx(weights)
-    np.testing.assert_allclose(rows["probability"], np.average(probabilities, axis=0, weights=weights), atol=1e-5)
+    blend = np.average(probabilities, axis=0, weights=weights)
+    np.testing.assert_allclose(rows["probability"], blend, atol=1e-5)
 
 
 def test_the_stack_is_a_logistic_curve_over_its_members(result):
@@ -96,7 +108,8 @@ def test_the_stack_is_a_logistic_curve_over_its_members(result):
 
 def test_a_run_stores_the_metrics_of_its_model(result):
     runs, scored = result("sample", "experiment_run"), result("sample", "logistic_model")
-    assert runs.iloc[:, :3].to_numpy().tolist() == [[split, "logistic_regression", "final"] for split in ("train", "valid")]
+    assert runs["split"].tolist() == ["train", "valid"]
+    assert (set(runs["model"]), set(runs["epoch"])) == ({"logistic_regression"}, {"final"})
     expected = [on_valid(measure, scored) for measure in (average_precision, roc_auc)]
     assert runs.loc[1, ["average_precision", "roc_auc"]].tolist() == pytest.approx(expected, abs=1e-4)
 
@@ -124,7 +137,8 @@ def test_an_export_decides_like_its_calibrated_bundle(result, model):
     (slope,), intercept = on_valid(lambda labels, scores: exact_logistic(scores, labels), rows, "raw_score")
     assert len(rows) == 80 and rows["threshold"].equals(rows["export_threshold"])
     np.testing.assert_allclose(rows["export_raw_score"], rows["raw_score"], atol=1e-12)
-    for probability, decision in (("fraud_probability", "decision"), ("export_probability", "export_decision")):
+    decisions = {"fraud_probability": "decision", "export_probability": "export_decision"}
+    for probability, decision in decisions.items():
         np.testing.assert_allclose(rows[probability], sigmoid(slope * rows["raw_score"] + intercept), 1e-6)
         assert rows[decision].equals(rows[probability] >= rows["threshold"])
 
@@ -142,7 +156,8 @@ def test_one_class_gives_no_rows(result, name):
 
 
 def test_one_class_fails_every_candidate_but_the_baseline(result):
-    assert result("no frauds", "benchmark_candidates").query("status != 'failed'")["model"].tolist() == ["dummy"]
+    ranking = result("no frauds", "benchmark_candidates")
+    assert ranking.query("status != 'failed'")["model"].tolist() == ["dummy"]
 
 
 def test_extracts_lead_to_one_decision_per_sound_request(spark, tmp_path):
@@ -154,4 +169,5 @@ def test_extracts_lead_to_one_decision_per_sound_request(spark, tmp_path):
     assert rows["decision"].equals(rows["fraud_probability"] >= rows["threshold"])
     log_odds = np.log(rows["fraud_probability"] / (1 - rows["fraud_probability"]))
     assert log_odds.corr(rows["raw_score"]) == pytest.approx(1)
-    assert extract_to_decisions(spark, write_tables(tmp_path / "none", extract_lines=[], score_requests=requests)).isEmpty()
+    without_extracts = write_tables(tmp_path / "none", extract_lines=[], score_requests=requests)
+    assert extract_to_decisions(spark, without_extracts).isEmpty()

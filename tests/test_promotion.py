@@ -97,7 +97,8 @@ def test_the_challenger_and_the_model_in_service_are_measured_on_the_same_paymen
         ece = np.abs(np.bincount((p * 10).astype(int), p - labels)).sum() / len(p)
         quality = average_precision(labels, p), roc_auc(labels, p), np.mean((p - labels) ** 2), ece
         counts = approved.sum(), labels[approved].sum(), approved.sum() - by_both.sum()
-        assert result[2:] == pytest.approx((cut, len(part), *quality, *counts, part["earnings"][approved].sum()))
+        profit = part["earnings"][approved].sum()
+        assert result[2:] == pytest.approx((cut, len(part), *quality, *counts, profit))
 
 
 def test_test_is_evaluated_again_only_if_forced_or_the_threshold_moves(workspace, tmp_path):

@@ -90,7 +90,8 @@ def test_rates_by_decile(spark, sample_folder, payments):
     for column in ("monto", "score"):
         deciles = pd.qcut(payments[column], DECILES, duplicates="drop")
         expected = payments.groupby(deciles, observed=True)["fraude"].agg(["size", "mean"])
-        np.testing.assert_allclose(report.loc[report["column_name"] == column, ["n_rows", "fraud_rate"]], expected)
+        bins = report[report["column_name"] == column]
+        np.testing.assert_allclose(bins[["n_rows", "fraud_rate"]], expected)
 
 
 def test_target_encoding(spark, sample_folder, payments):
@@ -111,7 +112,8 @@ def test_weekly_precision(spark, sample_folder, payments):
             labels, values = week["y_true"].to_numpy(), week["y_score"].to_numpy()
             precision = average_precision(labels, values) if len(set(labels)) == 2 else None
             expected[*run, start.date()] = pytest.approx((len(week), labels.sum(), precision))
-    assert {row[:3]: row[3:] for row in metrics.temporal_stability(spark, sample_folder).collect()} == expected
+    weeks = metrics.temporal_stability(spark, sample_folder).collect()
+    assert {row[:3]: row[3:] for row in weeks} == expected
 
 
 def test_early_stopping_replay(spark, tmp_path):

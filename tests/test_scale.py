@@ -6,7 +6,8 @@ import pytest
 
 from riskframe.errors import ConfigError
 from riskframe.queries import exploration, metrics, runs, serving, thresholds
-from riskframe.sources.scratch import materialize, shared_root
+from riskframe.sources.scratch import Intermediates, materialize, shared_root
+from riskframe.sources.storage import has_match
 from tests.support import plan_of
 
 
@@ -38,6 +39,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_the_tables_of_a_block_are_freed(spark):
+    before = materialize(spark.range(3))
+    with Intermediates(spark) as made:
+        inside = materialize(before)
+    after = materialize(inside)
+    made.free()
+    assert [has_match(spark, rows.inputFiles()[0]) for rows in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
