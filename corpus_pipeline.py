@@ -5,6 +5,8 @@ is stored as Parquet in the shared checkpoint folder, so a lost executor never r
 All stages but the last return the columns they were given, and no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm import sentence_pieces
@@ -15,6 +17,8 @@ from riskframe.llm.quality_rules import drop_low_quality
 from riskframe.llm.repeats import cut_later_copies
 from riskframe.llm.shuffles import store
 from riskframe.llm.vocabulary import read_sentencepiece
+from riskframe.session import build_session
+from riskframe.sources.scratch import Intermediates
 
 # Fifty words of five bytes each.
 PASSAGE_BYTES = 250
@@ -58,5 +62,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the encoded corpus."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with Intermediates(spark) as working_tables:
+            result = stage(spark, docs, sf_dir)
+        docs = store(result)
+        working_tables.free()
     return docs
+
+
+def main() -> None:
+    """Encode a corpus from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and encode a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
