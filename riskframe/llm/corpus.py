@@ -31,10 +31,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(docs).alias("doc_key"), "text")
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose key is no ``doc_key`` of ``unwanted``."""
-    keys = unwanted.select(F.col("doc_key").alias("unwanted_key"))
-    return docs.join(keys, doc_key(docs) == keys["unwanted_key"], "left_anti")
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``doc_key`` and the whole row as the struct ``document``, where its names clash with nothing."""
+    return docs.select(doc_key(docs).alias("doc_key"), F.struct("*").alias("document"))
+
+
+def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join on ``doc_key`` with narrow findings about a fair share of all documents.
+
+    They grow with the corpus and are never broadcast. Hashing them per partition spares sorting the texts.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "doc_key", how)
 
 
 def fold(folds: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import ConfigError
-from riskframe.llm.corpus import keyed_texts, without
+from riskframe.llm.corpus import keyed_rows, keyed_texts
 from riskframe.llm.shuffles import store
 from riskframe.operators.lookup import Lookup
 
@@ -62,14 +62,14 @@ def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
     smallest id, which is null if they have none. Without items, no document is contaminated.
     """
     match = F.struct("item_id", F.col("start").alias("first_word"), "similarity", "distance")
-    found = store(
+    found = (
         _matches(docs, items, matching)
         .groupBy("doc_key", "item")
         .agg(F.min_by(match, F.struct(-F.col("similarity"), "start")).alias("match"))
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
-    return keyed_texts(docs).join(found, "doc_key", "left").selectExpr(
+    return Lookup(found, ["doc_key"]).join(keyed_texts(docs), "left").selectExpr(
         "doc_key.doc_id",
         "matches IS NOT NULL AS contaminated",
         "coalesce(array_distinct(matches.item_id), array()) AS item_ids",
@@ -79,7 +79,8 @@ def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged, in which ``contamination`` finds no item."""
-    return without(docs, store(_matches(docs, items, matching).select("doc_key").distinct()))
+    leaks = Lookup(_matches(docs, items, matching).select("doc_key").distinct(), ["doc_key"])
+    return leaks.join(keyed_rows(docs), "left_anti").select("document.*")
 
 
 def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
@@ -148,8 +149,8 @@ def _shingled(rows: DataFrame, key: str, matching: Matching) -> DataFrame:
 
 def _window_shingles(texts: DataFrame, vocabulary: Lookup, matching: Matching) -> DataFrame:
     """One row per shingle of each window that could match. Only their documents are split again."""
-    windows = store(_promising_windows(texts, vocabulary, matching))
-    suspects = texts.join(windows, "doc_key").dropDuplicates(["doc_key"])
+    windows = Lookup(_promising_windows(texts, vocabulary, matching), ["doc_key"])
+    suspects = windows.join(texts).dropDuplicates(["doc_key"])
     return (
         _shingled(suspects.withColumn("suspect", F.struct("doc_key", "windows")), "suspect", matching)
         .selectExpr("suspect.doc_key", "shingles", "inline_outer(suspect.windows)")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import arrow_schema, map_texts, slices, utf8
 from riskframe.llm.components import connected_components
-from riskframe.llm.corpus import DOC_KEY_TYPE, doc_key, keyed_texts
+from riskframe.llm.corpus import DOC_KEY_TYPE, join_findings, keyed_rows, keyed_texts
 from riskframe.llm.minhash import MinHasher, hash_shingles
 from riskframe.llm.shuffles import SALT, look_up, reducers, store, store_salted, with_group
 
@@ -64,8 +64,8 @@ def drop_near_duplicates(
     """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows equal in id and text, one stays."""
     hasher = MinHasher(threshold, shingle_words, miss_probability)
     dropped = store(_grouped(docs, hasher).where("NOT kept").select("doc_key").distinct())
-    rows = docs.select(doc_key(docs).alias("doc_key"), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["doc_key"]).join(dropped, "doc_key", "left_anti").select("document.*")
+    rows = keyed_rows(docs).dropDuplicates(["doc_key"])
+    return join_findings(rows, dropped, "left_anti").select("document.*")
 
 
 def _grouped(docs: DataFrame, hasher: MinHasher) -> DataFrame:

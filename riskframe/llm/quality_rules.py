@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.corpus import doc_key, without
+from riskframe.llm.corpus import doc_key, join_findings, keyed_rows
 from riskframe.llm.shuffles import store
 from riskframe.operators.lookup import Lookup
 
@@ -57,7 +57,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged. Rows equal in id and text go if one of them does."""
-    return without(docs, store(_verdicts(docs, rules).where("NOT kept").select("doc_key").distinct()))
+    rejected = store(_verdicts(docs, rules).where("NOT kept").select("doc_key").distinct())
+    return join_findings(keyed_rows(docs), rejected, "left_anti").select("document.*")
 
 
 def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Column:

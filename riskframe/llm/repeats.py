@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from riskframe.errors import ConfigError
 from riskframe.llm.anchors import MAX_MIN_BYTES, Run, anchored_runs, lead_count, narrowed_runs
 from riskframe.llm.batches import slices, utf8, whole_groups
-from riskframe.llm.corpus import DOC_KEY_TYPE, doc_key
+from riskframe.llm.corpus import DOC_KEY_TYPE, doc_key, join_findings, keyed_rows
 from riskframe.llm.shuffles import store, store_salted, with_group
 from riskframe.llm.suffix_order import longest_previous_factors, sort_suffixes
 
@@ -49,8 +49,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, keep_first: bool = Tru
     rows without an id come last.
     """
     spans = store(repeated_spans(docs, min_bytes, keep_first))
-    rows = docs.select(doc_key(docs).alias("doc_key"), F.struct("*").alias("document"))
-    return rows.join(spans, "doc_key", "left").select(
+    return join_findings(keyed_rows(docs), spans, "left").select(
         "document",
         F.coalesce("spans", F.array()).alias("removed_spans"),
         F.coalesce(_cut(whole_characters=False), utf8("document.text")).alias("kept_bytes"),
