@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.batches import map_texts
 from riskframe.llm.page_tree import BLOCK_TAGS, HEADINGS, PROSE_TAGS, Element, parse_page
 
-# A separate container continues the article if its density sum is at least this share of the core's.
+# A separate container continues the article if it has this share of the core's density and density sum.
 SEQUEL_SHARE = 0.5
 
 
@@ -27,6 +27,7 @@ class Measures:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    headline_chars: int = 0
     has_landmark: bool = False
     density: float = 0.0
     density_sum: float = 0.0
@@ -52,8 +53,7 @@ def main_text(html: str) -> str:
     body = parse_page(html)
     _clear_furniture(body)
     measures = measure(body)
-    containers = (element for element in measures if element is body or _is_container(element))
-    core = max(containers, key=lambda element: measures[element].density_sum)
+    core = _core(measures)
     threshold = min(measures[element].density for element in core.path_to_body())
     parts = _article_parts(core, threshold, measures)
     blocks = (" ".join(block.split()) for part in parts for block in _blocks(part, threshold, measures))
@@ -93,6 +93,7 @@ def _counts(body: Element) -> dict[Element, Measures]:
     for element, own in reversed(measures.items()):
         own.chars += sum(len(part.strip()) for part in element.content if isinstance(part, str))
         own.link_chars = own.chars if element in linked else own.link_chars
+        own.headline_chars = own.chars if element.tag == "h1" else own.headline_chars
         own.has_landmark |= element.tag in ("article", "h1", "main")
         if element.parent:
             above = measures[element.parent]
@@ -100,6 +101,7 @@ def _counts(body: Element) -> dict[Element, Measures]:
             above.link_chars += own.link_chars
             above.tags += own.tags + 1
             above.link_tags += own.link_tags + (element.tag == "a")
+            above.headline_chars += own.headline_chars
             above.has_landmark |= own.has_landmark
     return measures
 
@@ -123,6 +125,35 @@ def _is_container(element: Element) -> bool:
     )
 
 
+def _core(measures: dict[Element, Measures]) -> Element:
+    """The container with the greatest density sum.
+
+    Many short remarks can add up to more than an article. So the container of a headline wins instead if it
+    is denser and its sum comes close.
+    """
+    core = _densest(_marked_region(measures), measures)
+    best = measures[core]
+    for headed in (element.parent for element in measures if element.tag == "h1"):
+        own = measures[headed]
+        if own.density > best.density and own.density_sum >= SEQUEL_SHARE * best.density_sum:
+            return headed
+    return core
+
+
+def _marked_region(measures: dict[Element, Measures]) -> Element:
+    """Where the page says that its text is: the longest article with a headline, or ``main``, or the body."""
+    headed = [element for element, own in measures.items() if 0 < own.headline_chars < own.chars]
+    articles = [element for element in headed if element.tag == "article"]
+    mains = [element for element, own in measures.items() if element.tag == "main" and own.density]
+    return max(articles or mains or measures, key=lambda element: measures[element].chars)
+
+
+def _densest(region: Element, measures: dict[Element, Measures]) -> Element:
+    """The container with the greatest density sum in a subtree, or its root if there is none."""
+    containers = filter(_is_container, region.subtree())
+    return max(containers, key=lambda element: measures[element].density_sum, default=region)
+
+
 def _article_parts(core: Element, threshold: float, measures: dict[Element, Measures]) -> list[Element]:
     """The ``article`` around the core, or else the core with its dense neighbours along the body path."""
     path = list(core.path_to_body())
@@ -131,22 +162,31 @@ def _article_parts(core: Element, threshold: float, measures: dict[Element, Meas
             return [element]
 
     def is_sequel(element: Element) -> bool:
-        best_sum = max(measures[part].density_sum for part in element.subtree())
-        is_substantial = best_sum >= SEQUEL_SHARE * measures[core].density_sum
-        return is_substantial and measures[element].density >= threshold
+        best, model = measures[_densest(element, measures)], measures[core]
+        is_long = best.density_sum >= SEQUEL_SHARE * model.density_sum
+        is_dense = best.density >= SEQUEL_SHARE * model.density and measures[element].density >= threshold
+        return is_long and is_dense
 
     parts, in_prose = {core}, True
     for inner in path[:-1]:
         if inner.tag == "main":
             break
         siblings = [child for child in inner.parent.children if child is not inner and measures[child].chars]
-        joining = [child for child in siblings if (in_prose and child.tag in PROSE_TAGS) or is_sequel(child)]
+        joining = [child for child in siblings if (in_prose and _reads_on(child, inner)) or is_sequel(child)]
         parts.update(joining)
         # Once something else has stood beside the article, paragraphs further out are not its own.
         in_prose &= len(joining) == len(siblings)
     return [element for element in measures if element in parts]
 
 
+def _reads_on(sibling: Element, part: Element) -> bool:
+    """Whether an element beside a part of the article is running text, or a section made just like it."""
+    is_alike = (sibling.tag, sibling.classes) == (part.tag, part.classes)
+    is_section = bool(part.classes or part.tag == "section") and part.parent.tag != "body"
+    holds_prose = any(child.tag in PROSE_TAGS for child in sibling.children)
+    return sibling.tag in PROSE_TAGS or (is_alike and is_section and holds_prose)
+
+
 def _blocks(root: Element, threshold: float, measures: dict[Element, Measures]) -> Iterator[str]:
     """The raw text of each block below an element, without lists of links."""
     line: list[str] = []

@@ -53,10 +53,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """A node of the page. ``content`` holds its texts and child elements in page order."""
 
-    __slots__ = ("content", "is_furniture", "is_unread", "parent", "tag")
+    __slots__ = ("classes", "content", "is_furniture", "is_unread", "parent", "tag")
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
-        self.tag, self.parent = tag, parent
+        self.tag, self.classes, self.parent = tag, attributes.get("class"), parent
         self.content: list[Element | str] = []
         self.is_unread, self.is_furniture = tag in _UNREAD_TAGS, tag in _FURNITURE_TAGS
         if attributes:
@@ -93,7 +93,8 @@ def parse_page(html: str) -> Element:
     # The standard parser rejects some marked sections and huge numbers; read both as browsers do.
     readable = _HUGE_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-[")
     builder.feed(readable.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    # An empty comment flushes the last text. Closing would rescan unfinished markup in quadratic time.
+    builder.feed("<!---->")
     return builder.open_elements[0]
 
 

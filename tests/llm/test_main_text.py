@@ -31,6 +31,10 @@ LAYOUTS = {
     "headline beside the text": f"<div>{LINKS}</div><div>{STORY.replace('</h1>', '</h1><div>')}</div></div>",
     "sections": f"<div><section><h1>Title</h1><p>{A}</p><p>Short.</p></section><div class='ad'>Buy it</div>"
     f"<section><p>{B}</p><p>{C}</p></section></div><div>{LINKS}</div>",
+    "uneven sections": f"<div><div class='x'><h1>Title</h1></div><div class='x'>{STORY[14:]}</div>"
+    f"<div class='y'><p>Sign up now</p></div></div><div>{LINKS}</div>",
+    "long thread after an article": f"<article>{STORY}</article><div>{REMARKS * 200}</div>",
+    "thread after a div": f"<div>{LINKS * 9}</div><div>{STORY}</div><div>{REMARKS * 12}</div>",
     "paragraphs as divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{STORY_TEXT.replace(chr(10), '<br><br>')}</div>",
     "no end tags": f"<article>{STORY.replace('</p>', '').replace('<p>', '<p><b>')}</article><footer>End",
@@ -70,6 +74,11 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block == block.strip() for block in main_text("".join(parts)).split("\n"))
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", "<a href='", "<script>"])
+def test_unfinished_markup_at_the_end_is_dropped(unfinished):
+    assert main_text("<p>Fish &amp chips" + unfinished * 20_001) == "Fish & chips"
+
+
 def test_odd_pages_have_defined_results(spark):
     deep, long, huge_reference = "<div>" * 5000 + "deep", "<p>ñ\U0001f9fa" * 30_000, "&#" + "9" * 5000
     pages = [None, "", f"<nav>{LINKS}</nav>", deep, long, huge_reference]
