@@ -111,7 +111,7 @@ def _matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         .selectExpr("xxhash64(shingles) AS item", "item_id", "size(shingles) AS size", "shingles")
     ).where("size > 0")
     n_items = distinct_items.count()
-    item_shingles = distinct_items.selectExpr("item", "item_id", "size", "explode(shingles) AS shingle")
+    item_shingles = _hashed(distinct_items, "item", "item_id", "size")
     # The weight is the bit length of items over holders: a whole number, so that all sums are exact.
     weight = F.expr(f"length(bin({n_items} div count(DISTINCT item)))").alias("weight")
     known = item_shingles.groupBy("shingle").agg(weight, F.collect_set("size").alias("sizes"))
@@ -139,24 +139,31 @@ def _matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
 
 
 def _shingled(rows: DataFrame, key: str, matching: Matching) -> DataFrame:
-    """``key`` and the hashes of a text's ``shingles`` in order. Upper case also folds the sharp s."""
+    """``key`` and a text's ``shingles`` in order, as structs of words. Upper case folds the sharp s."""
     words = F.regexp_extract_all(F.upper(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
-    following = "".join(f", words[i + {step}]" for step in range(1, matching.shingle_words))
-    firsts = f"slice(words, 1, greatest(size(words) - {matching.shingle_words - 1}, 0))"
-    shingles = f"transform({firsts}, (word, i) -> xxhash64(word{following})) AS shingles"
-    return rows.select(key, words.alias("words")).selectExpr(key, shingles)
+    count = F.greatest(F.size("words") - matching.shingle_words + 1, F.lit(0))
+    shifted = (F.slice("words", first + 1, count) for first in range(matching.shingle_words))
+    return rows.select(key, words.alias("words")).select(key, F.arrays_zip(*shifted).alias("shingles"))
+
+
+def _hashed(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ``position`` and hash of each ``shingle``. Hashing row by row is compiled, and a lambda is not."""
+    # An outer explode keeps Spark from inferring a filter that would split every text a second time.
+    each = rows.select(*keys, F.posexplode_outer("shingles").alias("position", "shingle"))
+    return each.where("position IS NOT NULL").withColumn("shingle", F.xxhash64("shingle"))
 
 
 def _window_shingles(texts: DataFrame, vocabulary: Lookup, matching: Matching) -> DataFrame:
     """One row per shingle of each window that could match. Only their documents are split again."""
     windows = Lookup(_promising_windows(texts, vocabulary, matching), ["doc_key"])
     suspects = windows.join(texts).dropDuplicates(["doc_key"])
-    return (
+    cut = (
         _shingled(suspects.withColumn("suspect", F.struct("doc_key", "windows")), "suspect", matching)
         .selectExpr("suspect.doc_key", "shingles", "inline_outer(suspect.windows)")
         .where("start <= greatest(size(shingles) - size, 0)")
-        .selectExpr(*_WINDOW, "explode(slice(shingles, start + 1, size)) AS shingle")
+        .selectExpr(*_WINDOW, "slice(shingles, start + 1, size) AS shingles")
     )
+    return _hashed(cut, *_WINDOW)
 
 
 def _promising_windows(texts: DataFrame, vocabulary: Lookup, matching: Matching) -> DataFrame:
@@ -164,12 +171,8 @@ def _promising_windows(texts: DataFrame, vocabulary: Lookup, matching: Matching)
 
     Shingles that no item holds have the highest weight, so no other window can reach the threshold.
     """
-    # An outer explode keeps Spark from inferring a filter that would split every text a second time.
-    shingles = _shingled(texts, "doc_key", matching).selectExpr(
-        "doc_key", "posexplode_outer(shingles) AS (position, shingle)"
-    )
     hits = (
-        vocabulary.join(shingles)
+        vocabulary.join(_hashed(_shingled(texts, "doc_key", matching), "doc_key"))
         .selectExpr("doc_key", "position", "explode(sizes) AS size")
         .groupBy("doc_key", "size")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
