@@ -80,7 +80,8 @@ class BoostedTrees(Model):
             return cls(grow(1))
         best = FIRST_GUESS_TREES
         while True:
-            budget = min(2 * best + settings.patience, settings.max_trees)
+            wanted = 2 * best + settings.patience
+            budget = wanted if 2 * wanted <= settings.max_trees else settings.max_trees
             trees = grow(budget)
             best = best_iteration(trees.evaluateEachIteration(watched), settings.patience)
             if budget >= min(best + settings.patience, settings.max_trees):

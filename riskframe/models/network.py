@@ -6,14 +6,16 @@ results. Only the parameters, whose number is fixed, pass through the applicatio
 """
 
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from riskframe.operators.features.numeric import fit_standard_scales
 ROWS_PER_SHARD = (20_000, 200_000)
 MOMENTUM_DECAY, VARIANCE_DECAY = 0.9, 0.999
 MAX_GRADIENT_NORM = 10.0
+EPOCHS_MEASURED_AT_ONCE = 5
 
 # Is shown a network after each epoch, and answers with its average precision on VALID, if there is one.
 EpochObserver = Callable[[Model], float | None]
@@ -78,6 +81,14 @@ def next_learning_rate(settings: NetworkSettings, precisions: list[float]) -> fl
     return rate
 
 
+def _surely_goes_on(settings: NetworkSettings, precisions: list[float], n_unknown: int) -> bool:
+    """Whether another epoch follows at the same rate, even if none of the unmeasured ones improves."""
+    at_worst = precisions + [0.0] * n_unknown
+    best = np.argmax(at_worst) + 1 if at_worst else 1
+    keeps_rate = next_learning_rate(settings, at_worst) == next_learning_rate(settings, precisions)
+    return keeps_rate and len(at_worst) < min(best + settings.patience, settings.max_epochs)
+
+
 @dataclass(frozen=True)
 class Network(Model):
     """The parameters after one epoch, with the optimiser's ``figures`` for that epoch."""
@@ -89,19 +100,25 @@ class Network(Model):
 
     @classmethod
     def fit(cls, data: TrainingData, settings: NetworkSettings, observe: EpochObserver | None = None) -> Self:
-        """The network at its best epoch, the earliest on ties."""
+        """The network at its best epoch, the earliest on ties.
+
+        Each epoch is observed in the background as it ends. Training waits for that result only where
+        it could end training or cut the rate.
+        """
+        in_job_group = inheritable_thread_target(data.train.sparkSession)
         observe = observe or partial(_valid_precision, data)
-        descent, precisions, best, started = _Descent(data, settings), [], None, time.monotonic()
-        last_epoch = 1
-        while descent.epoch < min(last_epoch, settings.max_epochs):
-            figures = descent.run_epoch(next_learning_rate(settings, precisions))
-            figures["cumulative_seconds"] = time.monotonic() - started
-            network = cls(descent.architecture, descent.state[0], str(descent.epoch), figures)
-            precision = observe(network) or 0.0
-            if precision > max(precisions, default=-1.0):
-                best, last_epoch = network, descent.epoch + settings.patience
-            precisions.append(precision)
-        return best
+        descent, started = _Descent(data, settings), time.monotonic()
+        networks, precisions, pending = [], [], deque()
+        with ThreadPoolExecutor(EPOCHS_MEASURED_AT_ONCE) as pool:
+            while (goes_on := _surely_goes_on(settings, precisions, len(pending))) or pending:
+                if not goes_on:
+                    precisions.append(pending.popleft().result() or 0.0)
+                    continue
+                figures = descent.run_epoch(next_learning_rate(settings, precisions))
+                figures["cumulative_seconds"] = time.monotonic() - started
+                networks.append(cls(descent.architecture, descent.state[0], str(descent.epoch), figures))
+                pending.append(pool.submit(in_job_group(observe), networks[-1]))
+        return networks[np.argmax(precisions)]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         # In doubles, a row's score does not depend on the batch that it falls into.

@@ -1,7 +1,8 @@
 """Labels and scores per run, epoch and split, kept so that curves can be recomputed later."""
 
+import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,14 +27,17 @@ class Delivery:
     spark: SparkSession
     rows_folder: str
     ledger_folder: str
+    # Spark cannot append to one folder from two jobs at once.
+    _writing: threading.Lock = field(default_factory=threading.Lock)
 
     def add(self, scores: DataFrame) -> DataFrame:
         """Store more rows, and return all rows of the delivery as stored."""
         if "export_score" not in scores.columns:
             scores = scores.selectExpr("*", "double(NULL) AS export_score")
         scores = scores.select(*_COLUMNS).to(StructType.fromDDL(_SCHEMA))
-        scores.write.partitionBy(*RUN_EPOCH_SPLIT).mode("append").parquet(self.rows_folder)
-        return self._stored().select(*_COLUMNS)
+        with self._writing:
+            scores.write.partitionBy(*RUN_EPOCH_SPLIT).mode("append").parquet(self.rows_folder)
+            return self._stored().select(*_COLUMNS)
 
     def commit(self) -> None:
         """Enter the delivery's runs in the ledger."""

@@ -174,16 +174,19 @@ def balanced(labels):
 def test_sharded_training_keeps_its_best_epoch_and_stops_after_the_patience(data, monkeypatch):
     monkeypatch.setattr("riskframe.models.network.ROWS_PER_SHARD", (500, 500))
     settings = NetworkSettings((16,), batch_size=32, learning_rate=0.1, patience=4, plateau_epochs=2)
-    epochs, precisions = [], []
+    seen = {}
 
     def observe(model):
-        epochs.append(model)
-        precisions.append(average_precision(*validated(model, data)))
-        return precisions[-1]
+        precision = average_precision(*validated(model, data))
+        seen[int(model.best_epoch)] = model, precision
+        return precision
 
     best = Network.fit(data, settings, observe)
+    epochs, precisions = zip(*(seen[epoch] for epoch in sorted(seen)), strict=True)
     assert best is epochs[np.argmax(precisions)] is epochs[-5]
-    assert epochs[-1].figures["learning_rate"] <= 0.05
+    rates = [model.figures["learning_rate"] for model in epochs]
+    assert rates == [next_learning_rate(settings, precisions[:done]) for done in range(len(epochs))]
+    assert rates[-1] <= 0.05
     assert roc_auc(*validated(best, data)) > 0.85
 
 
