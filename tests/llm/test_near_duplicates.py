@@ -57,7 +57,7 @@ def test_every_two_similar_members_meet_whatever_their_pivot(spark, monkeypatch)
     meetings = [set() for _ in sets]
     circles = near_duplicates._circles(store_salted(members), Fraction(3, 4))
     for row in near_duplicates._meetings(circles).collect():
-        meetings[row.doc_key[0]].add(row.meeting)
+        meetings[row.doc_key[0]].add(repr(row.meeting))
     pairs = [(a, b) for a, b in combinations(range(150), 2) if a % 3 or b % 3]
     similar = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     assert len(similar) > 300 and all(meetings[a] & meetings[b] for a, b in similar)
