@@ -1,8 +1,9 @@
 """Reject documents whose make-up diverges from their language, in Spark SQL alone.
 
 Each document gets two histograms: one of character classes, and one of its language's most common words
-with a last bin for all others. A language's *reference* is the sum of these over its documents that pass
-the base rules. The Jensen-Shannon distance to the reference decides, once there is enough text to tell.
+with a last bin for all others. A language's *reference* is the sum of these over its *typical* documents,
+which pass the base rules and resemble the language's median document. The Jensen-Shannon distance to the
+reference decides, once there is enough text to tell.
 """
 
 from dataclasses import dataclass
@@ -15,19 +16,25 @@ from riskframe.llm.shuffles import store
 from riskframe.operators.lookup import Lookup
 
 REPEAT_WINDOW = 5
+# Medians are taken of shares with so many decimals, which bounds the distinct values that a task counts.
+MEDIAN_DECIMALS = 3
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # Capitals, digits, and the punctuation of running prose. Plain letters and the rest are two more classes.
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}。、，]""")
+_CHAR_BINS = len(_MARKED_CLASSES) + 2
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, the limits on both distances (0 to 1), and the lengths from which they apply."""
+    """The base rules, the limits on both distances (0 to 1), and the lengths from which they apply.
+
+    Documents within ``max_typical_distance`` of their language's median make up its reference.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -37,6 +44,7 @@ class QualityRules:
     min_words_to_judge: int = 100
     min_reference_words: int = 1000
     common_words: int = 24
+    max_typical_distance: float = 0.15
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -93,7 +101,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         F.col("word_distance") > rules.max_word_distance
     )
     return (
-        Lookup(_references(measured, rules), ["lang"])
+        Lookup(_references(_typical(measured, rules), rules), ["lang"])
         .join(measured, "left")
         .withColumn("char_distance", distance("char", "word_chars", rules.min_chars_to_judge))
         .withColumn("word_distance", distance("word", "n_words", rules.min_words_to_judge))
@@ -162,15 +170,35 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     )
 
 
-def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Both distributions of each language that has enough words in documents passing the base rules."""
+def _typical(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The sound documents near their language's median shares of character classes and of common words.
+
+    A plain sum follows whatever is plentiful, such as a junk page in a million copies, and prose then looks
+    odd. Medians hold as long as most documents are prose.
+    """
+    others = f"word_counts[{rules.common_words}]"
+    sound = measured.where("NOT base_failed AND n_words > 0").selectExpr(
+        "*", f"array(n_words - {others}, {others}) AS common_counts"
+    )
+    medians, is_typical = [], F.lit(True)
+    for kind, bins, total in (("char", _CHAR_BINS, "word_chars"), ("common", 2, "n_words")):
+        counts = F.col(f"{kind}_counts")
+        shares = (F.round(counts[position] / F.col(total), MEDIAN_DECIMALS) for position in range(bins))
+        medians.append(F.array(*map(F.median, shares)).alias(f"{kind}_medians"))
+        distance = jensen_shannon_distance(counts, F.col(total), F.col(f"{kind}_medians"))
+        is_typical &= distance <= rules.max_typical_distance
+    return Lookup(sound.groupBy("lang").agg(*medians), ["lang"]).join(sound).where(is_typical)
+
+
+def _references(typical: DataFrame, rules: QualityRules) -> DataFrame:
+    """Both distributions of each language that has enough words in typical documents."""
 
     def shares(kind: str, bins: int, total: str) -> Column:
         parts = (f"sum({kind}_counts[{position}]) / sum({total})" for position in range(bins))
         return F.expr(f"array({', '.join(parts)}) AS {kind}_shares")
 
-    references = measured.where("NOT base_failed AND n_words > 0").groupBy("lang").agg(
-        shares("char", len(_MARKED_CLASSES) + 2, "word_chars"),
+    references = typical.groupBy("lang").agg(
+        shares("char", _CHAR_BINS, "word_chars"),
         shares("word", rules.common_words + 1, "n_words"),
         F.sum("n_words").alias("reference_words"),
     )

@@ -47,8 +47,9 @@ def test_distances_equal_their_definition(spark):
     classes = ("[a-z]", "E", "7", r"\.", "#")
     by_class = np.array([[len(re.findall(kind, text)) for kind in classes] for text in texts])
     found = by_id(judge_quality(documents(spark, texts), QualityRules(common_words=8)))
+    # The last text is corrupted on purpose, so it is measured but is no part of the reference.
     for i in range(len(texts)):
-        expected = [jensen_shannon(counts[i], counts.sum(axis=0)) for counts in (by_class, by_word)]
+        expected = [jensen_shannon(counts[i], counts[:-1].sum(axis=0)) for counts in (by_class, by_word)]
         assert [found[i].char_distance, found[i].word_distance] == pytest.approx(expected)
 
 
@@ -73,3 +74,17 @@ def test_odd_rows_have_defined_verdicts(spark, as_if_huge):
     assert kept.dtypes == rows.dtypes
     assert Counter(row.doc_id for row in kept.collect()) == {5: 3, None: 1, 9: 1}
     assert judge_quality(documents(spark, [])).isEmpty()
+
+
+# Deliberately corrupted prose, made up for the test.
+FLOODS = {
+    "copies in capitals": [prose(1, 400).upper()] * 20,
+    "copies of a word list": [" ".join(random.Random(0).choices([*"bcdfghjklmnpqrstvwxz"], k=600))] * 20,
+    "one huge table of numbers": [" ".join(map(str, range(20_000)))],
+}
+
+
+@pytest.mark.parametrize("flood", FLOODS)
+def test_a_flood_of_junk_does_not_become_the_reference(spark, flood):
+    clean = [prose(seed, 150) for seed in range(100, 140)]
+    assert set(by_id(drop_low_quality(documents(spark, clean + FLOODS[flood])))) == set(range(40))
