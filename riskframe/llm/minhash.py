@@ -41,10 +41,8 @@ class MinHasher:
         self._band_mixers = mixers.reshape(self.bands, self.band_rows)
 
     def shingles(self, text: bytes) -> set[bytes]:
-        """The distinct word shingles, with A-Z lowered. A shorter text is one shingle, a blank one none."""
-        words = text.lower().split()
-        shifted = (words[start:] for start in range(min(self.shingle_words, len(words))))
-        return set(map(b" ".join, zip(*shifted, strict=False)))
+        """The text's ``word_shingles`` at this hasher's width."""
+        return word_shingles(text, self.shingle_words)
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """The least value under each permutation: the batches for pruning, then the rows of the bands."""
@@ -95,6 +93,13 @@ class MinHasher:
         return labels
 
 
+def word_shingles(text: bytes, width: int) -> set[bytes]:
+    """The distinct word shingles, with A-Z lowered. A shorter text is one shingle, a blank one none."""
+    words = text.lower().split()
+    shifted = (words[start:] for start in range(min(width, len(words))))
+    return set(map(b" ".join, zip(*shifted, strict=False)))
+
+
 def hash_shingles(shingles: Collection[bytes]) -> np.ndarray:
     """A signed 64-bit hash of each shingle."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64, len(shingles)).view(np.int64)

@@ -2,12 +2,13 @@
 
 Most of a toxic document is ordinary text, and dictionaries trained on whole documents differ by little but
 noise. So the toxic Zstandard dictionary is trained on the windows that toxic documents hold far more often
-than others, and the ordinary one on the commonest windows of the rest. A trial pair of dictionaries, tried
-on documents that it has not seen, sets the two length thresholds that flag a window and the curve that
-turns flags into a probability. The final pair is then trained on all documents.
+than others, and the ordinary one on the commonest windows of the rest. Each fold of the documents is
+measured with a trial pair of dictionaries that has not seen it. That sets the two length thresholds that
+flag a window and the curve that turns flags into a probability. The final pair is trained on all folds.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -16,19 +17,21 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.concurrency import in_parallel
 from riskframe.llm.batches import Memo, map_texts
 from riskframe.llm.shuffles import store
-from riskframe.llm.training_sample import binary_labels, draw, labelled_sample
+from riskframe.llm.training_sample import binary_labels, draw, labelled_sample, without_copies
 
 DICTIONARY_BYTES = 2**16
-CALIBRATION_SHARE = 0.25
+CALIBRATION_FOLDS = 4
 # Training text per dictionary: so many windows of so many bytes, each repeated once per document.
 TRAINING_WINDOWS = 20_000
 TRAINING_WINDOW_BYTES = 256
 TRAINING_REPEATS = 8
 # A telling window is this many times likelier in toxic documents, with this log-likelihood ratio or more.
+# Tens of thousands of windows are tried, so weaker evidence lets dozens of them in by chance.
 MIN_LIFT = 16
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 8.0
 
 # A deep search in large tables, so that a length tells what the dictionary holds and not what was overlooked.
 _SEARCH = {
@@ -74,6 +77,11 @@ class Codec:
         """The bytes that a window compresses to."""
         return len(self._compressor.compress(_padded(window) + _TAIL))
 
+    def whole_match_length(self) -> int:
+        """The least length of a window that the dictionary holds, or 0 if it is empty."""
+        held = filter(None, map(bytes.strip, self.dictionary.split(_padded(b""))))
+        return min(map(self.length, held), default=0)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -111,22 +119,15 @@ def fit_toxicity_model(
     """Fit on the whole texts of at most ``max_docs`` documents that have a ``label`` of 0 or 1.
 
     Windows of one word suit abuse that lies in single words; wider ones learn phrases and need more labels.
-    Null labels and ids are ignored, and repeated rows count once. If nothing tells the classes apart, as
-    when one is absent, no window is ever flagged and all texts score the same.
+    Null labels and ids are ignored. Repeated rows, copies and near copies count once, or else every word
+    of a much copied toxic post would look toxic. If nothing tells the classes apart, as when one is absent,
+    no window is ever flagged and all texts score the same.
     """
-    sample = labelled_sample(docs, binary_labels(labels), max_docs)
-    calibrates = draw("doc_id", F.lit("calibration")) < CALIBRATION_SHARE
-    counts = _window_counts(sample.withColumn("calibrates", calibrates), window_words)
-
-    trial_text = _training_text(counts.where("NOT calibrates"))
-    toxic, ordinary = (Codec(train_dictionary(text)) for text in trial_text)
-    shortest = min(map(toxic.length, trial_text[0]), default=0)
-    grid = [Thresholds(shortest + slack, saving) for slack, saving in product(range(1, 5), (5, 4, 3, 2))]
-    fits = _calibrated(sample.where(calibrates), toxic, ordinary, window_words, grid)
-    thresholds, (_, curve) = min(zip(grid, fits, strict=True), key=lambda choice: choice[1][0])
-
-    toxic, ordinary = (Codec(train_dictionary(text)) for text in _training_text(counts))
-    return ToxicityModel(toxic, ordinary, window_words, thresholds, curve)
+    sample = without_copies(labelled_sample(docs, binary_labels(labels), max_docs))
+    sample = sample.withColumn("fold", F.floor(draw("doc_id", F.lit("calibration")) * CALIBRATION_FOLDS))
+    counts = _window_counts(sample, window_words)
+    thresholds, curve = _calibrated(sample, counts, window_words)
+    return ToxicityModel(*_codecs(counts), window_words, thresholds, curve)
 
 
 def windows(text: bytes, window_words: int) -> list[bytes]:
@@ -156,16 +157,16 @@ def _padded(window: bytes) -> bytes:
 
 
 def _window_counts(sample: DataFrame, window_words: int) -> DataFrame:
-    """Per ``window`` and value of ``calibrates``, the ``toxic`` and ``ordinary`` documents that hold it."""
+    """Per ``window`` and ``fold``, the ``toxic`` and ``ordinary`` documents that hold it."""
 
     def distinct_windows(text: bytes) -> tuple[list[bytes]]:
         own = set(windows(text, window_words))
         return ([window for window in own if len(window) <= TRAINING_WINDOW_BYTES],)
 
     return store(
-        map_texts(sample, distinct_windows, "windows array<binary>", keep=["label", "calibrates"])
+        map_texts(sample, distinct_windows, "windows array<binary>", keep=["label", "fold"])
         .withColumn("window", F.explode("windows"))
-        .groupBy("window", "calibrates")
+        .groupBy("window", "fold")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
     )
 
@@ -194,10 +195,33 @@ def _training_text(counts: DataFrame) -> tuple[dict[bytes, int], dict[bytes, int
     return commonest(is_telling, "toxic"), commonest(~is_telling, "ordinary")
 
 
-def _calibrated(
+def _codecs(counts: DataFrame) -> list[Codec]:
+    """The toxic and the ordinary codec."""
+    return [Codec(train_dictionary(text)) for text in _training_text(counts)]
+
+
+def _calibrated(sample: DataFrame, counts: DataFrame, window_words: int) -> tuple[Thresholds, np.ndarray]:
+    """The thresholds and the curve that predict the labels best from the flags of the trial pairs."""
+    rests = (counts.where(f"fold != {fold}") for fold in range(CALIBRATION_FOLDS))
+    trials = in_parallel(sample.sparkSession, [partial(_codecs, rest) for rest in rests])
+    shortest = max(toxic.whole_match_length() for toxic, _ in trials)
+    grid = [Thresholds(shortest + slack, saving) for slack, saving in product(range(1, 5), (5, 4, 3, 2))]
+    folds = (
+        _flag_counts(sample.where(f"fold = {fold}"), *codecs, window_words, grid)
+        for fold, codecs in enumerate(trials)
+    )
+    table = reduce(DataFrame.union, folds).toArrow().sort_by("doc_id")
+    labels, sizes = table["label"].to_numpy(), table["n"].to_numpy()
+    flagged = np.array(table["flagged"].to_pylist()).reshape(len(table), len(grid))
+    fits = [_fit_curve(_evidence(column, sizes), labels) for column in flagged.T]
+    thresholds, (_, curve) = min(zip(grid, fits, strict=True), key=lambda choice: choice[1][0])
+    return thresholds, curve
+
+
+def _flag_counts(
     sample: DataFrame, toxic: Codec, ordinary: Codec, window_words: int, grid: list[Thresholds]
-) -> list[tuple[float, np.ndarray]]:
-    """For each pair of thresholds, the loss and coefficients of the best curve from flags to labels."""
+) -> DataFrame:
+    """Each document's ``n`` windows, and how many are ``flagged`` under each pair of thresholds."""
     lengths = Memo(lambda window: (toxic.length(window), ordinary.length(window)))
     most, saving = np.array(grid).T
 
@@ -206,11 +230,7 @@ def _calibrated(
         as_toxic, as_ordinary = both[:, :1], both[:, 1:]
         return len(both), ((as_toxic <= most) & (as_ordinary - as_toxic >= saving)).sum(axis=0)
 
-    table = map_texts(sample, count_flags, "n bigint, flagged array<bigint>", ["doc_id", "label"]).toArrow()
-    table = table.sort_by("doc_id")
-    labels, sizes = table["label"].to_numpy(), table["n"].to_numpy()
-    flagged = np.array(table["flagged"].to_pylist()).reshape(len(table), len(grid))
-    return [_fit_curve(_evidence(column, sizes), labels) for column in flagged.T]
+    return map_texts(sample, count_flags, "n bigint, flagged array<bigint>", ["doc_id", "label"])
 
 
 def _evidence(flagged: np.ndarray | int, n_windows: np.ndarray | int) -> np.ndarray:

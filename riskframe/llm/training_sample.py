@@ -1,13 +1,19 @@
 """Bounded, reproducible samples of labelled texts to fit classifiers on."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import ConfigError
-from riskframe.llm.shuffles import store
+from riskframe.llm.batches import map_texts
+from riskframe.llm.minhash import hash_shingles, word_shingles
+from riskframe.llm.shuffles import store, store_salted, with_group
 
 # The sampled ids are broadcast, at about 50 bytes each.
 MAX_SAMPLE = 1_000_000
+# A document's marks are the lowest hashes of its shingles.
+MARKS = 16
+MARK_WORDS = 5
 
 
 def draw(*columns: str | Column) -> Column:
@@ -33,3 +39,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
     chosen = thinned.orderBy(draw("doc_id"), "doc_id", "label").limit(max_docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return store(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """A ``labelled_sample`` in which copies and near copies with the same label count once.
+
+    A document goes if most of its marks are also marks of documents with smaller ids. Blank texts stay.
+    """
+
+    def lowest_hashes(text: bytes) -> tuple[np.ndarray]:
+        return (np.sort(hash_shingles(word_shingles(text, MARK_WORDS)))[:MARKS],)
+
+    key = ["doc_id", "label"]
+    marks = (
+        map_texts(sample, lowest_hashes, "hashes array<bigint>", keep=key)
+        .selectExpr(*key, "explode(hashes) AS hash")
+        .selectExpr(*key, "xxhash64(label, hash) AS mark")
+    )
+    owned = with_group(store_salted(marks), "mark", owner="min(doc_id)")
+    borrowed = owned.groupBy(*key).agg(F.expr("avg(int(owner < doc_id)) AS share"))
+    copies = store(borrowed.where("share > 0.5").select(*key))
+    return sample.join(F.broadcast(copies), key, "left_anti")

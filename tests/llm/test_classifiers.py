@@ -13,8 +13,8 @@ from riskframe.llm import quality_classifier, queries
 from riskframe.llm.language_id import fit_language_model, fit_svm
 from riskframe.llm.quality_classifier import Ftrl, fit_quality_model
 from riskframe.llm.toxicity import fit_toxicity_model, windows
-from riskframe.llm.training_sample import binary_labels, labelled_sample
-from tests.llm.support import LANGUAGES, by_id, documents, labelled, odd_documents, one_row_each, prose
+from riskframe.llm.training_sample import binary_labels, labelled_sample, without_copies
+from tests.llm.support import LANGUAGES, by_id, documents, edited, labelled, odd_documents, one_row_each, prose
 
 # Each query, its folds, the held-out remainder, the column it learns, and its prediction.
 LEARNERS = {
@@ -88,6 +88,22 @@ def test_one_insult_is_flagged_however_deep_in_a_text(spark):
     assert found[1].n_flagged == found[0].n_flagged + 1 and found[1].score > found[0].score
 
 
+def test_a_much_copied_toxic_post_hides_no_other_abuse(spark):
+    texts = [prose(seed) if seed % 5 else abusive(seed) for seed in range(400)]
+    flood = [edited(f"{abusive(999)} {prose(998, 300)}", 2, seed) for seed in range(200)]
+    labels = [(seed, int(seed % 5 == 0)) for seed in range(300)] + [(seed, 1) for seed in range(400, 600)]
+    model = fit_toxicity_model(documents(spark, texts + flood), labelled(spark, labels))
+    scores = model.score(documents(spark, texts)).collect()
+    assert {row.doc_id for row in scores if row.score >= 0.7} == set(range(0, 400, 5))
+
+
+def test_copies_with_the_same_label_count_once_in_a_sample(spark):
+    copies = [(key, 1, edited(prose(1, 300), key % 3, key)) for key in range(20)]
+    others = [(20, 0, prose(1, 300)), (21, 1, f"{prose(1, 30)} {prose(2)}"), (22, 1, None), (23, 1, " ")]
+    sample = spark.createDataFrame(copies + others, "doc_id bigint, label int, text string")
+    assert set(by_id(without_copies(sample))) == {0, 20, 21, 22, 23}
+
+
 def test_windows_slide_over_words():
     assert windows("Él, said: no".encode(), 2) == ["él said".encode(), b"said no"]
     assert (windows(b"one", 3), windows(b" ", 3)) == ([b"one"], [])
