@@ -17,6 +17,10 @@ from riskframe.llm.page_tree import BLOCK_TAGS, HEADINGS, PROSE_TAGS, Element, p
 
 # A separate container continues the article if it has this share of the core's density and density sum.
 SEQUEL_SHARE = 0.5
+# A thread has this many remarks or more.
+THREAD_REMARKS = 3
+# The most characters of a line that only names who wrote a remark, and when.
+BYLINE_CHARS = 80
 
 
 @dataclass(slots=True)
@@ -52,6 +56,7 @@ def main_text(html: str) -> str:
     """The article of one page."""
     body = parse_page(html)
     _clear_furniture(body)
+    _clear_threads(body)
     measures = measure(body)
     core = _core(measures)
     threshold = min(measures[element].density for element in core.path_to_body())
@@ -118,6 +123,38 @@ def _clear_furniture(body: Element) -> None:
             element.content = headlines if element in in_article else []
 
 
+def _clear_threads(body: Element) -> None:
+    """Empty reader comments that nothing names: rows of signed remarks after the block of the story.
+
+    That block holds the first headline and the paragraph after it. A live report or a forum, whose entries
+    lie inside it, keeps them.
+    """
+    elements = iter(body.subtree())
+    headline = next((element for element in elements if element.tag == "h1"), None)
+    paragraph = next((element for element in elements if element.tag == "p"), None)
+    if paragraph is None:
+        return
+    above = set(headline.path_to_body())
+    shared = [element for element in paragraph.path_to_body() if element in above]
+    story = set(next((element for element in shared if element.tag == "article"), shared[0]).subtree())
+    for element in elements:
+        remarks = [] if element in story else list(filter(_is_signed_remark, element.children))
+        if len(remarks) >= THREAD_REMARKS:
+            for remark in remarks:
+                remark.content = []
+
+
+def _is_signed_remark(element: Element) -> bool:
+    """Whether it opens with a short line that has a link or a time, and goes on with a block."""
+    parts = [part for part in element.content if not isinstance(part, str) or part.strip()]
+    if len(parts) < 2 or isinstance(parts[0], str) or parts[0].tag in HEADINGS:
+        return False
+    byline = [parts[0], *parts[0].children]
+    chars = sum(len(part.strip()) for inner in byline for part in inner.content if isinstance(part, str))
+    is_signed = chars <= BYLINE_CHARS and any(inner.tag in ("a", "cite", "time") for inner in byline)
+    return is_signed and any(child.tag in ("div", "p") for child in element.children[1:])
+
+
 def _is_container(element: Element) -> bool:
     """Whether it lays out blocks, as opposed to being a paragraph, a list or part of a line."""
     return element.tag not in PROSE_TAGS and (

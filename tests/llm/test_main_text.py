@@ -35,6 +35,9 @@ LAYOUTS = {
     f"<div class='y'><p>Sign up now</p></div></div><div>{LINKS}</div>",
     "long thread after an article": f"<article>{STORY}</article><div>{REMARKS * 200}</div>",
     "thread after a div": f"<div>{LINKS * 9}</div><div>{STORY}</div><div>{REMARKS * 12}</div>",
+    "long thread after a div": f"<div>{LINKS}</div><div>{STORY}</div><div>{REMARKS * 200}</div>",
+    "long thread as a list": f"<div><div>{STORY}</div><div><h3>Readers say</h3>"
+    f"<ol>{REMARKS.replace('div>', 'li>') * 50}</ol></div></div>",
     "paragraphs as divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{STORY_TEXT.replace(chr(10), '<br><br>')}</div>",
     "no end tags": f"<article>{STORY.replace('</p>', '').replace('<p>', '<p><b>')}</article><footer>End",
@@ -62,6 +65,12 @@ def test_a_long_quotation_or_table_does_not_displace_its_article():
     assert main_text(f"<div>{LINKS}</div>{page}") == f"Before.\n{A}\n{B}\n{C}\n2"
 
 
+def test_signed_entries_under_the_headline_are_the_article():
+    entries = "".join(f"<div><time>{i}:00</time><p>{text}</p></div>" for i, text in enumerate((A, B, C)))
+    page = f"<div>{LINKS}</div><div><h1>Live</h1><div>{entries}</div></div>"
+    assert main_text(page) == f"Live\n0:00\n{A}\n1:00\n{B}\n2:00\n{C}"
+
+
 def test_composite_density_follows_its_formula():
     base = math.log(200 / 160 * 40 + 0.25 * 200 + math.e)
     found = composite_density(Measures(chars=200, link_chars=40, tags=4, link_tags=2), 0.25)
