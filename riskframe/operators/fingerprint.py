@@ -2,6 +2,8 @@
 
 import hashlib
 import json
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -25,4 +27,10 @@ def content_sum(columns: list[str]) -> str:
 
 def fingerprint(rows: DataFrame) -> str:
     """A hash of a table's content, taken in one scan and blind to row order and partitioning."""
-    return digest(sorted(rows.dtypes), *rows.selectExpr("count(*)", content_sum(rows.columns)).first())
+    return fingerprint_of_parts(rows, [rows.selectExpr("count(*)", content_sum(rows.columns)).first()])
+
+
+def fingerprint_of_parts(rows: DataFrame, parts: Sequence[tuple[int, Decimal | None]]) -> str:
+    """The table's ``fingerprint``, from the row count and the ``content_sum`` of each of its parts."""
+    sums = [int(total) for _, total in parts if total is not None]
+    return digest(sorted(rows.dtypes), sum(n_rows for n_rows, _ in parts), str(sum(sums)) if sums else None)

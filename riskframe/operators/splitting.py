@@ -48,10 +48,10 @@ class TemporalSplit:
         later = " ".join(f"WHEN {self.holds(name)} THEN '{name}'" for name in (TEST, VALID))
         return rows.selectExpr("*", f"CASE {later} ELSE '{TRAIN}' END AS dataset_type")
 
-    def summary(self, rows: DataFrame, label: str, copies: str = "1") -> DataFrame:
+    def summary(self, rows: DataFrame, label: str, copies: str = "1", **sums: str) -> DataFrame:
         """Bounds, size, prevalence and usability of each split, also of an empty one.
 
-        ``rows`` are distinct; ``copies`` says how often each arrived.
+        ``rows`` are distinct; ``copies`` says how often each arrived. ``sums`` are further aggregates.
         """
         counts = (
             self.assign(rows.drop("dataset_type"))
@@ -61,6 +61,7 @@ class TemporalSplit:
                     n_rows="count(*)",
                     n_frauds=f"count_if({quoted(label)} = 1)",
                     n_duplicates=f"sum({copies} - 1)",
+                    **sums,
                 )
             )
         )

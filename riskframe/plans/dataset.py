@@ -13,7 +13,7 @@ from riskframe.config import DataContract
 from riskframe.errors import MissingArtifact, UnfitData
 from riskframe.functions.sql import named, quoted
 from riskframe.operators.contract import VIOLATION, WARNING, contract_findings, distinct_rows, tally_rows
-from riskframe.operators.fingerprint import digest, fingerprint, row_hash
+from riskframe.operators.fingerprint import content_sum, digest, fingerprint, fingerprint_of_parts, row_hash
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.reshape import constant_table
 from riskframe.operators.splitting import TemporalSplit
@@ -31,6 +31,8 @@ from riskframe.sources.storage import (
 
 log = logging.getLogger(__name__)
 
+_PART_FIGURES = ("dataset_type", "n_rows", "prevalence")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -85,7 +87,7 @@ def build_dataset(workspace: Workspace, extracts: Extracts, *, force: bool = Fal
     findings = materialize(contract_findings(tally, extracts.layouts, contract))
     refused = findings.where(f"severity = '{VIOLATION}'").select("file_name").distinct()
     accepted = Lookup(refused, ["file_name"], stored=True).join(distinct_rows(tally), "left_anti")
-    verdicts, split = in_parallel(
+    verdicts, (split, n_source_rows) = in_parallel(
         spark, [lambda: _report(findings, folder), lambda: _usable_split(accepted, contract)]
     )
 
@@ -93,14 +95,9 @@ def build_dataset(workspace: Workspace, extracts: Extracts, *, force: bool = Fal
         quoted(contract.timestamp), quoted(contract.row_key)
     )
     table = write_table(split.assign(in_time_order), f"{folder}/table")
-    output_hash, splits, (n_source_rows,) = in_parallel(
-        spark,
-        [
-            lambda: fingerprint(table),
-            split.summary(table, contract.target).select("dataset_type", "n_rows", "prevalence").collect,
-            accepted.selectExpr("sum(copies)").first,
-        ],
-    )
+    summary = split.summary(table, contract.target, content=content_sum(table.columns))
+    splits = summary.select(*_PART_FIGURES, "content").collect()
+    output_hash = fingerprint_of_parts(table, [(part.n_rows, part.content) for part in splits])
     n_duplicates = n_source_rows - sum(part.n_rows for part in splits)
     manifest = {
         "build": build,
@@ -112,7 +109,7 @@ def build_dataset(workspace: Workspace, extracts: Extracts, *, force: bool = Fal
         "column_types": dict(table.dtypes),
         "contract": verdicts,
         "cleaning": {"n_source_rows": n_source_rows, "n_duplicates": n_duplicates},
-        "split": asdict(split) | {"parts": [part.asDict() for part in splits]},
+        "split": asdict(split) | {"parts": [dict(zip(_PART_FIGURES, part, strict=False)) for part in splits]},
     }
     publish_json(spark, f"{workspace.dataset_folder}/manifest", manifest)
     return True
@@ -147,12 +144,13 @@ def _report(findings: DataFrame, folder: str) -> dict:
     return {"n_files_refused": refused, "n_files_with_warnings": warned, "findings": by_rule}
 
 
-def _usable_split(rows: DataFrame, contract: DataContract) -> TemporalSplit:
+def _usable_split(rows: DataFrame, contract: DataContract) -> tuple[TemporalSplit, int]:
+    """The split, once every part proves usable, and the number of rows that arrived."""
     split = TemporalSplit.of(rows, contract)
-    unusable = split.summary(rows, contract.target).where("verdict <> 'ok'").collect()
-    if unusable:
+    parts = split.summary(rows, contract.target, n_arrived="sum(copies)").collect()
+    if unusable := [part for part in parts if part.verdict != "ok"]:
         raise UnfitData(", ".join(f"{part.dataset_type} is {part.verdict}" for part in unusable))
-    return split
+    return split, sum(part.n_arrived for part in parts)
 
 
 def _distinct_with_keys(rows: DataFrame, contract: DataContract) -> DataFrame:
