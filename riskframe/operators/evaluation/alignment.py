@@ -18,11 +18,15 @@ def with_payment(
     contract: DataContract,
     facts: Sequence[str],
     how: str = "inner",
+    **further: str,
 ) -> DataFrame:
-    """Add some of ``amount``, ``paid_at`` and ``label``; a repeated payment multiplies no row."""
+    """Add some of ``amount``, ``paid_at`` and ``label``; a repeated payment multiplies no row.
+
+    ``further`` names expressions on the payment that come along in the same join.
+    """
     sources = {"amount": contract.amount, "paid_at": contract.timestamp, "label": contract.target}
     columns = {"payment_id": contract.row_key} | {fact: sources[fact] for fact in facts}
-    distinct = payments.select(named(**{k: quoted(v) for k, v in columns.items()})).distinct()
+    distinct = payments.select(named(**{k: quoted(v) for k, v in columns.items()}, **further)).distinct()
     return scores.join(distinct, "payment_id", how)
 
 

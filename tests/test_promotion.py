@@ -73,6 +73,18 @@ def test_the_figures_equal_a_row_by_row_promotion(spark, tmp_path):
         assert result[4:] == pytest.approx((threshold, len(part), *quality, *money))
 
 
+def test_segments_count_each_validation_payment_once(workspace, tmp_path):
+    promoted = promote(workspace, catalog(tmp_path))
+    parts = Path(promoted.folder, "segment_support").glob("*.csv")
+    found = pd.concat(pd.read_csv(part, dtype={"segment": str}, keep_default_na=False) for part in parts)
+    rows = pd.DataFrame(ordinary_payments())
+    assert found.set_index(["column_name", "segment"])["n_rows"].to_dict() == {
+        (column, value): (rows.loc[SPLITS["valid"], column] == value).sum()
+        for column in POLICY.segment_columns
+        for value in rows[column].dropna().unique()
+    }
+
+
 def test_reruns_show_the_stored_test_metrics(spark, tmp_path):
     attempts = promotion_rerun(spark, catalog(tmp_path)).orderBy("attempt").collect()
     assert [attempt.reused for attempt in attempts] == [False, True, False, False]
