@@ -222,13 +222,20 @@ def _flag_counts(
     sample: DataFrame, toxic: Codec, ordinary: Codec, window_words: int, grid: list[Thresholds]
 ) -> DataFrame:
     """Each document's ``n`` windows, and how many are ``flagged`` under each pair of thresholds."""
-    lengths = Memo(lambda window: (toxic.length(window), ordinary.length(window)))
     most, saving = np.array(grid).T
+    loosest = int(most.max())
+
+    def lengths_if_suspect(window: bytes) -> tuple[int, int] | None:
+        as_toxic = toxic.length(window)
+        return (as_toxic, ordinary.length(window)) if as_toxic <= loosest else None
+
+    lengths = Memo(lengths_if_suspect)
 
     def count_flags(text: bytes) -> tuple[int, np.ndarray]:
-        both = np.array([lengths[window] for window in windows(text, window_words)], np.int32).reshape(-1, 2)
+        own = windows(text, window_words)
+        both = np.array(list(filter(None, map(lengths.__getitem__, own))), np.int32).reshape(-1, 2)
         as_toxic, as_ordinary = both[:, :1], both[:, 1:]
-        return len(both), ((as_toxic <= most) & (as_ordinary - as_toxic >= saving)).sum(axis=0)
+        return len(own), ((as_toxic <= most) & (as_ordinary - as_toxic >= saving)).sum(axis=0)
 
     return map_texts(sample, count_flags, "n bigint, flagged array<bigint>", ["doc_id", "label"])
 
@@ -241,16 +248,20 @@ def _evidence(flagged: np.ndarray | int, n_windows: np.ndarray | int) -> np.ndar
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """Logistic regression that is drawn towards the prior curve, by Newton steps of the best length."""
+    # Most documents have no flag, and so the same evidence.
+    cases, copies = np.unique(np.column_stack([evidence, labels]), axis=0, return_counts=True)
+    evidence, labels = cases[:, :-1], cases[:, -1]
 
     def loss(curve: np.ndarray) -> float:
-        misfit = np.logaddexp(0, (1 - 2 * labels) * (evidence @ curve)).sum()
+        misfit = copies @ np.logaddexp(0, (1 - 2 * labels) * (evidence @ curve))
         return misfit + _PRIOR_STRENGTH / 2 * np.sum((curve - _PRIOR_CURVE) ** 2)
 
     curve = _PRIOR_CURVE
     for _ in range(20):
         chance = _sigmoid(evidence @ curve)
-        slope = evidence.T @ (chance - labels) + _PRIOR_STRENGTH * (curve - _PRIOR_CURVE)
-        curvature = evidence.T * (chance * (1 - chance)) @ evidence + _PRIOR_STRENGTH * np.eye(len(curve))
+        slope = evidence.T @ (copies * (chance - labels)) + _PRIOR_STRENGTH * (curve - _PRIOR_CURVE)
+        spread = copies * chance * (1 - chance)
+        curvature = evidence.T * spread @ evidence + _PRIOR_STRENGTH * np.eye(len(curve))
         step = np.linalg.solve(curvature, slope)
         curve = min((curve - share * step for share in 0.25 ** np.arange(12)), key=loss)
     return loss(curve), curve
