@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
@@ -107,16 +107,15 @@ def build_feature_cache(
         raise UnfitData("TRAIN is empty")
     fitted = fit_features(dataset.split(TRAIN), features.enabled, contract)
     fold = f"if(dataset_type = '{TRAIN}', {fold_of(contract.row_key)}, NULL)"
-    table = fitted.transform(dataset.rows, [contract.row_key, contract.target, "dataset_type"], fold)
-
     build = unique_name("build")
-    in_parallel(
-        spark,
-        [
-            lambda: write_table(table, f"{home}/{build}/matrix", "dataset_type"),
-            lambda: fitted.save(spark, f"{home}/{build}/features"),
-        ],
-    )
+
+    def write_split(split: str) -> None:
+        # One partitioned write would first sort, and at size spill, all of the wide rows.
+        table = fitted.transform(dataset.split(split), [contract.row_key, contract.target], fold)
+        write_table(table, f"{home}/{build}/matrix/dataset_type={split}")
+
+    save_state = partial(fitted.save, spark, f"{home}/{build}/features")
+    in_parallel(spark, [*(partial(write_split, split) for split in SPLITS), save_state])
     inputs = {f.name: {"type": contract.column(f.name).type, "role": f.role} for f in features.enabled}
     metadata = {
         "cache_id": cache_id,
