@@ -117,4 +117,5 @@ def test_the_report_digests_what_is_left_without_any_copy(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     left = [(402, 400, 1, "<>"), (802, 800, 2, "[]"), (399, 0, 0, shared[1:]), (0, 0, 0, "")]
     expected = {i: (i, *row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for i, row in enumerate(left)}
+    expected = {i: (*expected[i], text) for i, text in enumerate(["<>", "[]", shared[1:], None])}
     assert by_id(repeated_passages(spark, str(tmp_path))) == expected
