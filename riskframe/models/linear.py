@@ -1,7 +1,9 @@
 """The no-skill baseline and the logistic regression."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +19,9 @@ from riskframe.operators.runs.importance import COEFFICIENT
 
 NEGLIGIBLE_RANGE = 1e-9
 
+# MLlib caches its partitions uncompressed, where one split of a Parquet table can grow to gigabytes.
+MOST_ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class PriorSettings:
@@ -69,7 +74,7 @@ class LogisticModel(Model):
         balance.require(1, "TRAIN")
         weight = balance.balanced_weight() if settings.balanced else "1D"
         vector = array_to_vector(F.expr(_without_constants(data))).alias("features")
-        rows = data.train.select(vector, *named(label="y_true", weight=weight))
+        rows = _in_bounded_partitions(data).select(vector, *named(label="y_true", weight=weight))
         # MLlib penalises the mean loss, and the weights add up to the number of rows.
         fitted = LogisticRegression(
             weightCol="weight",
@@ -103,6 +108,19 @@ class LogisticModel(Model):
         return cls(**state)
 
 
+def _in_bounded_partitions(data: TrainingData) -> DataFrame:
+    """TRAIN with every partition cut into as many slices as the largest needs.
+
+    Each slice scans for its own rows, as MLlib would run a shuffle three times over.
+    """
+    if data.train_balance.n_rows <= MOST_ROWS_PER_TASK:
+        return data.train
+    (largest,) = data.train.groupBy(F.spark_partition_id()).count().selectExpr("max(count)").first()
+    n_slices = math.ceil(largest / MOST_ROWS_PER_TASK)
+    slices = (data.train.where(f"pmod(xxhash64(payment_id), {n_slices}) = {i}") for i in range(n_slices))
+    return reduce(DataFrame.union, slices)
+
+
 def _without_constants(data: TrainingData) -> str:
     """The features with those that do not vary set to zero, which is also their best coefficient.
 
