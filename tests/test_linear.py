@@ -41,3 +41,9 @@ def test_a_large_partition_gives_the_same_model_from_bounded_slices(rows, partit
     monkeypatch.setattr(linear, "MOST_ROWS_PER_TASK", 100)
     assert fitted(rows) == pytest.approx(whole, abs=1e-6)
     assert sum(partition_sizes) == 500 and max(partition_sizes) < 150
+
+
+def test_the_largest_of_uneven_partitions_decides_the_slices(rows, partition_sizes, monkeypatch):
+    monkeypatch.setattr(linear, "MOST_ROWS_PER_TASK", 300)
+    fitted(rows.where("payment_id < 10").union(rows.where("payment_id >= 10")))
+    assert sum(partition_sizes) == 500 and max(partition_sizes) <= 300
