@@ -8,6 +8,8 @@ import pytest
 from riskframe.models import binned, boosting
 from riskframe.models.base import TrainingData
 from riskframe.models.boosting import BoostedTrees, BoostingSettings
+from riskframe.models.trees import Tree
+from riskframe.serving.export import _padded
 from riskframe.sources.scratch import materialize
 from tests.support import frame, sigmoid
 
@@ -69,3 +71,12 @@ def test_shards_blocks_and_checkpoints_change_no_tree(data, model, monkeypatch):
 def test_a_subsample_gives_other_trees_that_repeat(data, model):
     once, again = (BoostedTrees.fit(data, replace(SETTINGS, max_trees=1, subsample=0.5)) for _ in range(2))
     assert once.trees == again.trees != model.trees[:1]
+
+
+def test_an_uneven_tree_reaches_the_same_leaves_when_padded_for_export():
+    tree = Tree([(0, 0, 0.0), (1, 1, 0.5), (0, 3, 0.5), (2, 2, -0.5)], [1.0, 2.0, 3.0, 4.0, 5.0])
+    table, nodes = _padded(tree, 0, list(range(5))), np.ones(len(X), int)
+    for _ in range(3):
+        values = X[np.arange(len(X)), np.take(table["node_features"], nodes - 1)]
+        nodes = 2 * nodes + (values > np.take(table["node_cuts"], nodes - 1))
+    assert (np.take(table["leaf_margins"], nodes - 8) == np.take(tree.margins, leaves_by_hand(tree))).all()
