@@ -1,5 +1,6 @@
 """Boosting grows the right trees from all rows, in about one job per tree."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -80,3 +81,24 @@ def test_an_uneven_tree_reaches_the_same_leaves_when_padded_for_export():
         values = X[np.arange(len(X)), np.take(table["node_features"], nodes - 1)]
         nodes = 2 * nodes + (values > np.take(table["node_cuts"], nodes - 1))
     assert (np.take(table["leaf_margins"], nodes - 8) == np.take(tree.margins, leaves_by_hand(tree))).all()
+
+
+def test_histograms_of_many_features_are_exact_and_built_one_code_at_a_time():
+    bins = np.random.default_rng(1).integers(0, 32, (100, 500), np.int16)
+    places = binned._places([list(range(31))] * len(bins))
+    codes = np.zeros((50, 500), np.int16)
+    for own, (code, lowest, _) in zip(bins, places, strict=True):
+        codes[code] |= own << lowest
+    leaf_per_bin = Tree([(leaf, 0, leaf) for leaf in range(31)], [0.0] * 32)
+    block = (1, codes, np.zeros(500, np.float32), np.empty(0, np.uint64))
+    tracemalloc.start()
+    try:
+        (packed,) = binned._histograms(iter([block]), places, [], [leaf_per_bin], 0, 1.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    counts, errors = binned._unpacked(packed)
+    expected = np.hstack([np.bincount(32 * bins[0] + own, minlength=32 * 32).reshape(32, 32) for own in bins])
+    np.testing.assert_array_equal(counts, [0 * expected, expected])
+    np.testing.assert_array_equal(errors, counts * binned.ERROR_UNITS // 2)
+    assert peak < 2 * packed.nbytes
