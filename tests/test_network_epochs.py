@@ -63,3 +63,16 @@ def test_averaging_in_pieces_changes_no_parameter(data, monkeypatch):
         found.append(Network.fit(data, NetworkSettings((4,), max_epochs=2), lambda at: int(at.best_epoch)))
     np.testing.assert_array_equal(found[0].parameters, found[1].parameters)
     assert (found[0].best_epoch, found[0].figures["n_train_rows"]) == ("2", len(X))
+
+
+def test_an_epoch_reads_a_few_blocks_whose_size_changes_no_parameter(spark, data):
+    option, settings = "spark.sql.execution.arrow.maxRecordsPerBatch", NetworkSettings((4,), 1, dropout=0.1)
+    whole, usual = network._Descent(data, settings), spark.conf.get(option)
+    spark.conf.set(option, 250)
+    try:
+        cut = network._Descent(data, settings)
+    finally:
+        spark.conf.set(option, usual)
+    assert (whole.shards.count(), cut.shards.count()) == (1, 3)
+    assert [descent.run_epoch(0.01)["n_train_rows"] for descent in (whole, cut)] == [len(X)] * 2
+    np.testing.assert_array_equal(whole.state, cut.state)
