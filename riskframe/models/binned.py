@@ -40,6 +40,9 @@ Place = tuple[int, int, int]
 # A feature within its code: its lowest bit, its number of bits and its first column in the sums.
 Field = tuple[int, int, int]
 
+# Packed sums on their way from a task: their shape and their compressed bytes.
+Parcel = tuple[tuple[int, ...], bytes]
+
 _CODED_ROW = "fraud boolean, draw long, codes array<short>"
 _STORED_BLOCK = "label int, n int, codes binary, draws binary"
 
@@ -86,7 +89,7 @@ class BinnedRows:
         shared_root(rows.sparkSession)
         self._places, self._shards, self._subsample = _places(cuts), shards, subsample
         self.columns = [(i, b) for i, (_, _, bits) in enumerate(self._places) for b in range(2**bits)]
-        self._features = np.array([feature for feature, _ in self.columns])
+        self._later_starts = [i for i, (feature, b) in enumerate(self.columns) if feature and not b]
         places, edges = self._places, [np.array(own) for own in cuts]
         blocks = (
             rows.selectExpr("y_true = 1 AS fraud", f"xxhash64({seed}, payment_id) AS draw", "features")
@@ -125,15 +128,15 @@ class BinnedRows:
         The axes are: count or error, class, leaf and column.
         """
         job = (self._places, self._recent, list(trees), self._n_trees, self._subsample)
-        packed = self._blocks.mapPartitions(lambda blocks: _histograms(iter(blocks), *job))
+        parcels = self._blocks.mapPartitions(partial(_parcels, job))
         if self._shards <= MOST_SHARDS_ADDED_AT_ONCE:
-            in_bins = sum(map(_unpacked, packed.collect()))
+            in_bins = _added_up(parcels.collect())
         else:
-            in_bins = packed.map(_unpacked).treeReduce(np.add, depth=3)
+            in_bins = parcels.map(lambda parcel: _added_up([parcel])).treeReduce(np.add, depth=3)
         self._free_replaced()
-        # Every feature holds each row once, so a running sum gains a leaf's total per earlier feature.
-        running = in_bins.cumsum(axis=-1)
-        running -= running[..., -1:] // len(self._places) * self._features
+        # Every feature holds each row once, so taking off a leaf's total starts its running sum anew.
+        in_bins[..., self._later_starts] -= in_bins[..., : 2 ** self._places[0][2]].sum(-1, keepdims=True)
+        running = in_bins.cumsum(axis=-1, out=in_bins)
         return np.split(running, np.cumsum([len(tree.margins) for tree in trees])[:-1], axis=2)
 
     def losses(self, trees: Sequence[Tree], fraud_weight: float) -> list[float]:
@@ -202,7 +205,7 @@ def _cut_tests(codes: np.ndarray, places: list[Place]) -> Above:
     @lru_cache(REMEMBERED_CUTS)
     def above(feature: int, last_bin: int) -> np.ndarray:
         code, lowest, bits = places[feature]
-        return (codes[code] & ((2**bits - 1) << lowest)) > (last_bin << lowest)
+        return np.packbits((codes[code] & ((2**bits - 1) << lowest)) > (last_bin << lowest))
 
     return above
 
@@ -289,6 +292,26 @@ def _add_rows(
             sums[:, column : column + 2**bits] += in_bins
 
 
+def _parcels(job: tuple, blocks: Iterable[Block]) -> Iterator[Parcel]:
+    """A shard's sums, compressed, as a leaf's rows miss many bins."""
+    for packed in _histograms(iter(blocks), *job):
+        yield packed.shape, pa.compress(packed, "lz4", asbytes=True)
+
+
+def _added_up(parcels: list[Parcel]) -> np.ndarray:
+    """The counts and errors of all parcels, which stay packed for as long as no count can overflow."""
+    shape = parcels[0][0]
+    total, packed, n_rows = 0, np.zeros(shape, np.int64), 0
+    for _, content in parcels:
+        more = np.frombuffer(pa.decompress(content, packed.nbytes, "lz4"), np.int64).reshape(shape)
+        fullest = (more.astype(np.uint32) & (2**COUNT_BITS - 1)).max().item()
+        if n_rows + fullest >= 2**COUNT_BITS:
+            total, packed, n_rows = total + _unpacked(packed), np.zeros_like(packed), 0
+        packed += more
+        n_rows += fullest
+    return total + _unpacked(packed)
+
+
 def _unpacked(packed: np.ndarray) -> np.ndarray:
     return np.stack([packed & (2**COUNT_BITS - 1), packed >> COUNT_BITS])
 

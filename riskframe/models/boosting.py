@@ -113,7 +113,7 @@ class BoostedTrees(Model):
         @F.arrow_udf("double")
         def boosted_score(features: pa.Array) -> pa.Array:
             columns = np.ascontiguousarray(as_matrix(features).T)
-            above = cache(lambda feature, cut: ~(columns[feature] <= cut))
+            above = cache(lambda feature, cut: ~np.packbits(columns[feature] <= cut))
             log_odds = sum(tree.margins.take(leaves_of(tree, len(features), above)) for tree in trees)
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 

@@ -1,11 +1,11 @@
-"""One regression tree of a boosted model, evaluated on many rows at once."""
+"""The regression trees of a boosted model, evaluated on many rows at once."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# Tells which rows lie above a cut of a feature.
+# Tells which rows lie above a cut of a feature, in one bit per row.
 Above = Callable[[int, float], np.ndarray]
 
 
@@ -21,8 +21,18 @@ class Tree(NamedTuple):
 
 def leaves_of(tree: Tree, n_rows: int, above: Above) -> np.ndarray:
     """Each row's leaf, in the narrowest type that holds it."""
-    leaves = np.zeros(n_rows, np.min_scalar_type(len(tree.splits)))
+    in_leaf = np.full((len(tree.splits) + 1, (n_rows + 7) // 8), 255, np.uint8)
     for new, (leaf, feature, cut) in enumerate(tree.splits, start=1):
-        moved = (leaves == leaf) & above(feature, cut)
-        leaves += moved.view(np.uint8) * leaves.dtype.type(new - leaf)
+        in_leaf[leaf] ^= np.bitwise_and(in_leaf[leaf], above(feature, cut), out=in_leaf[new])
+    return _numbered(in_leaf, n_rows)
+
+
+def _numbered(in_leaf: np.ndarray, n_rows: int) -> np.ndarray:
+    """Leaf numbers from the bits that mark each leaf's rows. The leaves are the first axis."""
+    numbers, last = np.arange(len(in_leaf)), len(in_leaf) - 1
+    leaves = np.zeros((*in_leaf.shape[1:-1], n_rows), np.min_scalar_type(last))
+    for bit in reversed(range(last.bit_length())):
+        with_bit = np.bitwise_or.reduce(in_leaf[(numbers >> bit) % 2 == 1])
+        leaves += leaves
+        leaves += np.unpackbits(with_bit, axis=-1, count=n_rows)
     return leaves

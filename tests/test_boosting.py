@@ -9,7 +9,7 @@ import pytest
 from riskframe.models import binned, boosting
 from riskframe.models.base import TrainingData
 from riskframe.models.boosting import BoostedTrees, BoostingSettings
-from riskframe.models.trees import Tree
+from riskframe.models.trees import Tree, leaves_of
 from riskframe.serving.export import _padded
 from riskframe.sources.scratch import materialize
 from tests.support import frame, sigmoid
@@ -102,3 +102,21 @@ def test_histograms_of_many_features_are_exact_and_built_one_code_at_a_time():
     np.testing.assert_array_equal(counts, [0 * expected, expected])
     np.testing.assert_array_equal(errors, counts * binned.ERROR_UNITS // 2)
     assert peak < 2 * packed.nbytes
+
+
+def test_a_remembered_cut_takes_one_bit_per_row():
+    bins = np.random.default_rng(2).integers(0, 32, (1, 1001), np.int16)
+    above = binned._cut_tests(bins, binned._places([list(range(31))]))
+    leaf_per_bin = Tree([(leaf, 0, leaf) for leaf in range(31)], [0.0] * 32)
+    np.testing.assert_array_equal(leaves_of(leaf_per_bin, 1001, above), bins[0])
+    assert above(0, 7).nbytes == 126
+
+
+def test_sums_travel_compressed_and_add_up_beyond_what_a_packed_count_holds():
+    n_rows, n_shards = binned.BLOCK_ROWS, 20
+    block = (1, np.full((1, n_rows), 9, np.int16), np.zeros(n_rows, np.float32), np.empty(0, np.uint64))
+    (parcel,) = binned._parcels((binned._places([list(range(254))]), [], [Tree()], 0, 1.0), [block])
+    expected = np.zeros((2, 2, 1, 256), np.int64)
+    expected[:, 1, 0, 9] = n_shards * n_rows, n_shards * n_rows * binned.ERROR_UNITS // 2
+    np.testing.assert_array_equal(binned._added_up([parcel] * n_shards), expected)
+    assert len(parcel[1]) < expected[0].nbytes / 10
